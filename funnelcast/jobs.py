@@ -443,3 +443,15 @@ def check_accepted_values(spark, root):
 
 def quality_report(spark, root):
     return Q.quality_report(relations(spark, root))
+
+
+# --- day-by-day monitoring -------------------------------------------------------------------
+
+def daily_srm_check(spark, root):
+    from funnelcast.plans.daily import daily_srm_check as run
+    return run(_first(spark, root))
+
+
+def cumulative_daily_readout(spark, root):
+    from funnelcast.plans.daily import cumulative_daily_readout as run
+    return run(staged_exposures(spark, root))

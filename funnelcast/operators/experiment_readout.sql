@@ -1,0 +1,73 @@
+-- The experiment recommendation in one row, unrounded.
+WITH valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+),
+totals AS (
+    SELECT count(*) FILTER (WHERE experiment_group = 'control')::BIGINT AS nc,
+           count(*) FILTER (WHERE experiment_group = 'treatment')::BIGINT AS nt,
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'control'), 0)::BIGINT AS xc,
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'treatment'), 0)::BIGINT AS xt
+    FROM results
+),
+span AS (
+    SELECT CASE WHEN min("timestamp") IS NULL THEN 22
+                ELSE greatest(date_diff('microsecond', min("timestamp"), max("timestamp")) // 86400000000, 1)
+           END::INTEGER AS days_in_test
+    FROM ab_exposures
+),
+rates AS (
+    SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt,
+           (xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q, (nc + nt) / 2.0 AS e
+    FROM totals, span
+),
+stats AS (
+    SELECT *,
+           ((nc - e) ^ 2 + (nt - e) ^ 2) / nullif(e, 0) AS chi2,
+           (pt - pc) / nullif(sqrt(q * (1 - q) * (1.0 / nullif(nt, 0) + 1.0 / nullif(nc, 0))), 0) AS z,
+           (pt - pc) * 100 AS abs_lift_pp,
+           (pt - pc) / nullif(pc, 0) * 100 AS rel_lift_pct,
+           sqrt(pc * (1 - pc) / nc + pt * (1 - pt) / nt) AS se
+    FROM rates
+),
+tests AS (
+    SELECT *, (SELECT CASE WHEN sqrt(chi2) IS NULL THEN NULL WHEN sqrt(chi2) * sqrt(chi2) / 2 = 0 THEN 1.0 WHEN sqrt(chi2) * sqrt(chi2) / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(sqrt(chi2) * sqrt(chi2) / 2) - sqrt(chi2) * sqrt(chi2) / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) AS p_srm, (SELECT CASE WHEN z IS NULL THEN NULL WHEN z * z / 2 = 0 THEN 1.0 WHEN z * z / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(z * z / 2) - z * z / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) AS p_value,
+           (nc + nt)::DOUBLE / days_in_test * 30 AS monthly_users
+    FROM stats
+)
+SELECT nc, nt, xc, xt, pc AS rate_control, pt AS rate_treatment, chi2, p_srm,
+       coalesce(p_srm < 0.05, FALSE) AS srm_detected, z, p_value,
+       coalesce(p_value < 0.05, FALSE) AS significant, abs_lift_pp, rel_lift_pct,
+       abs_lift_pp - 1.96 * se * 100 AS ci_low_pp, abs_lift_pp + 1.96 * se * 100 AS ci_high_pp,
+       CASE WHEN abs_lift_pp IS NULL THEN NULL WHEN abs(abs_lift_pp) < 1.0 THEN 'below_threshold'
+            WHEN abs_lift_pp > 0 THEN 'meaningful' ELSE 'harmful' END AS practical,
+       days_in_test, monthly_users, abs_lift_pp / 100 * monthly_users AS monthly_delta,
+       CASE WHEN p_value < 0.05 AND abs_lift_pp > 0 THEN 'GO' ELSE 'NO-GO' END AS verdict
+FROM tests
