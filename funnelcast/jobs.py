@@ -455,3 +455,35 @@ def daily_srm_check(spark, root):
 def cumulative_daily_readout(spark, root):
     from funnelcast.plans.daily import cumulative_daily_readout as run
     return run(staged_exposures(spark, root))
+
+
+# --- builds -----------------------------------------------------------------------------------
+
+def _warehouse(spark, root):
+    from funnelcast.session import work_dir
+    return work_dir(spark, "warehouse", root)
+
+
+def warehouse_build(spark, root):
+    from funnelcast.plans import builds
+    return builds.warehouse_build(spark, root, _warehouse(spark, root))
+
+
+def funnel_mart_build(spark, root):
+    from funnelcast.plans import builds
+    return builds.funnel_mart_build(spark, root, _warehouse(spark, root))
+
+
+def experiment_mart_build(spark, root):
+    from funnelcast.plans import builds
+    return builds.experiment_mart_build(spark, root, _warehouse(spark, root))
+
+
+def funnel_analysis_report(spark, root):
+    from funnelcast.plans import builds
+    return builds.funnel_analysis_report(spark, root, _warehouse(spark, root))
+
+
+def layered_views(spark, root):
+    from funnelcast.plans import builds
+    return builds.layered_views(spark, root)
