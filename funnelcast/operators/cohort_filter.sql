@@ -1,0 +1,29 @@
+-- Clean treatment users in the US.
+WITH valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+)
+SELECT * FROM results WHERE experiment_group = 'treatment' AND country = 'US'
