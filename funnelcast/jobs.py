@@ -257,6 +257,19 @@ def cleaning_attrition(spark, root):
     return A.cleaning_attrition(_full_summary(spark, root))
 
 
+def daily_exposures(spark, root):
+    """Raw exposures and distinct non-NULL users per calendar day and raw arm label, no cleaning.
+
+    NULL timestamps form their own day and label variants their own groups. Distinct
+    users per (day, label) come from a grouped distinct over (day, label, user), which
+    partial aggregation keeps compact for a hot user.
+    """
+    raw = read_table(spark, root, "ab_exposures").select(F.to_date("timestamp").alias("day"), "group", "user_id")
+    per_user = raw.groupBy("day", "group", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_user.groupBy("day", "group").agg(F.sum("rows").cast("bigint").alias("exposures"),
+                                                F.count("user_id").cast("bigint").alias("users"))
+
+
 def approx_exposed_users(spark, root, lg_entries: int = 16):
     """Approximate distinct users per raw arm label, before any cleaning (theta sketch)."""
     return (read_table(spark, root, "ab_exposures").where(F.col("user_id").isNotNull())

@@ -1,0 +1,49 @@
+-- Per listed country with at least 100 users in each arm, judged at 0.05 / 3.
+WITH valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+),
+totals AS (
+    SELECT country,
+           count(*) FILTER (WHERE experiment_group = 'control')::BIGINT AS nc,
+           count(*) FILTER (WHERE experiment_group = 'treatment')::BIGINT AS nt,
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'control'), 0)::BIGINT AS xc,
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'treatment'), 0)::BIGINT AS xt
+    FROM results WHERE country IN ('US', 'UK', 'CA') GROUP BY country
+),
+stats AS (
+    SELECT *, xc::DOUBLE / nc AS pc, xt::DOUBLE / nt AS pt, (xc + xt)::DOUBLE / (nc + nt) AS q
+    FROM totals WHERE nc >= 100 AND nt >= 100
+),
+z AS (SELECT *, (pt - pc) / nullif(sqrt(q * (1 - q) * (1.0 / nt + 1.0 / nc)), 0) AS z FROM stats),
+p AS (SELECT *, (SELECT CASE WHEN z IS NULL THEN NULL WHEN z * z / 2 = 0 THEN 1.0 WHEN z * z / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(z * z / 2) - z * z / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) AS p FROM z)
+SELECT country, nc AS n_control, nt AS n_treatment,
+       round(100.0 * xc / nc, 3) + 0.0 AS cr_control_pct, round(100.0 * xt / nt, 3) + 0.0 AS cr_treatment_pct,
+       round((pt - pc) * 100, 3) + 0.0 AS lift_pp, round(p, 4) + 0.0 AS p_value,
+       CASE WHEN p < 0.05 / 3 THEN 'Yes' ELSE 'No' END AS significant
+FROM p

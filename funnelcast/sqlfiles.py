@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("funnelcast.operators", "funnelcast.plans")
+PACKAGES = ("funnelcast.operators", "funnelcast.plans", "funnelcast.streaming", "funnelcast.sources")
 
 
 def _files():
