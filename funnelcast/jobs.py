@@ -423,12 +423,20 @@ def opportunity_sizing(spark, root, lift_pp: float = 2.0):
 
 # --- quality ----------------------------------------------------------------------------------
 
-def relations(spark, root) -> dict[str, DataFrame]:
-    """The project's named relations (staging, intermediate, marts) as lazy DataFrames."""
+def relations(spark, root, materialize: bool = False) -> dict[str, DataFrame]:
+    """The project's named relations (staging, intermediate, marts) as DataFrames.
+
+    With ``materialize`` the journey and the cleaned experiment, which several checks
+    and marts share, are computed once and checkpointed to the shared folder.
+    """
     steps = step_tables(spark, root)
     rels = {f"stg_funnel_{name}": ST.stage_step(steps[name]) for name in STEP_NAMES}
     journey = _journey(spark, root)
     enriched = _enriched(spark, root)
+    if materialize:
+        from funnelcast.session import shared_dir
+        shared_dir(spark)
+        journey, enriched = journey.checkpoint(), enriched.checkpoint()
     rels.update({
         "stg_users": staged_users(spark, root),
         "stg_experiment": staged_exposures(spark, root),
@@ -455,7 +463,7 @@ def check_accepted_values(spark, root):
 
 
 def quality_report(spark, root):
-    return Q.quality_report(relations(spark, root))
+    return Q.quality_report(relations(spark, root, materialize=True))
 
 
 # --- day-by-day monitoring -------------------------------------------------------------------

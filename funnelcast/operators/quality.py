@@ -6,9 +6,10 @@ Three kinds of check are declared per relation and column:
 * ``unique``          - distinct non-NULL values that occur in more than one row
 * ``accepted_values`` - distinct non-NULL values outside an allowed list (exact match)
 
-All not-null and accepted-value checks of one relation run in a single aggregate;
-each unique check is one grouped count. The report is one union, so every check is
-reported even when others fail.
+The report reads each relation once for its not-null and unique checks: one
+``groupBy`` on the unique column counts rows and NULLs per value, and the not-null
+failures are sums over those groups. Each accepted-value check is one distinct over its
+column. The report is one union, so every check is reported even when others fail.
 """
 
 from __future__ import annotations
@@ -107,13 +108,34 @@ def check_accepted_values(relations: Mapping[str, DataFrame],
     return _stack(parts)
 
 
-def quality_report(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Every declared check with its failure count and ``passed = failures == 0``."""
-    tagged = [check_not_null(relations).withColumn("check", F.lit("not_null")),
-              check_unique(relations).withColumn("check", F.lit("unique")),
-              check_accepted_values(relations).withColumn("check", F.lit("accepted_values"))]
-    return _stack(tagged).select("relation", "column_name", "check", "failures",
-                                 (F.col("failures") == 0).alias("passed"))
+def _fused_checks(rel: str, df: DataFrame, not_null: Sequence[str], unique: Sequence[str]) -> list[DataFrame]:
+    """Not-null and unique checks of one relation in one grouped pass per unique column."""
+    if not unique:
+        return [_per_relation(rel, df, [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null])]
+    key = unique[0]
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                 *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(not_null)])
+    checks = [("not_null", c, F.coalesce(F.sum(f"_null{i}"), F.lit(0))) for i, c in enumerate(not_null)]
+    checks.append(("unique", key, F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))))
+    parts = [_per_relation(rel, groups, checks)]
+    if len(unique) > 1:
+        parts.append(check_unique({rel: df}, {rel: unique[1:]}).withColumn("check", F.lit("unique")))
+    return parts
+
+
+def quality_report(relations: Mapping[str, DataFrame], not_null: Mapping[str, Sequence[str]] = NOT_NULL,
+                   unique: Mapping[str, Sequence[str]] = UNIQUE,
+                   accepted: Mapping[tuple[str, str], Sequence[str]] = ACCEPTED_VALUES) -> DataFrame:
+    """Every declared check on the given relations with its failures and ``passed = failures == 0``."""
+    parts = []
+    for rel, df in relations.items():
+        if rel in not_null or rel in unique:
+            parts += _fused_checks(rel, df, not_null.get(rel, ()), unique.get(rel, ()))
+    rules = {k: v for k, v in accepted.items() if k[0] in relations}
+    if rules:
+        parts.append(check_accepted_values(relations, rules).withColumn("check", F.lit("accepted_values")))
+    return _stack(parts).select("relation", "column_name", "check", F.col("failures").cast("bigint").alias("failures"),
+                                (F.col("failures") == 0).alias("passed"))
 
 
 def declared_checks(relations: Sequence[str] | None = None) -> list[tuple[str, str, str]]:

@@ -119,7 +119,8 @@ def warehouse_build(spark: SparkSession, raw_root: str, warehouse: str) -> DataF
             rels[mart] = built[mart]
             status.append((mart, failures, "skipped", None))
 
-    write_table(Q.quality_report(rels), warehouse, "quality_report")
+    mart_checks = Q.quality_report({m: rels[m] for m in MARTS})
+    write_table(upstream.unionByName(mart_checks), warehouse, "quality_report")
     return spark.createDataFrame(status, BUILD_STATUS_SCHEMA)
 
 
