@@ -257,6 +257,29 @@ def cleaning_attrition(spark, root):
     return A.cleaning_attrition(_full_summary(spark, root))
 
 
+def srm_by_country(spark, root):
+    """Split check per country value of the clean experiment (``Unknown`` and off-list values included).
+
+    A market whose assignment broke shows up here even when the overall split looks fine.
+    """
+    return (I.arm_totals(_results(spark, root), by=("country",))
+            .select("country", "nc", "nt", *I.srm_columns()))
+
+
+def funnel_by_signup_cohort(spark, root):
+    """The four-step funnel mart per sign-up month of the visitor's profile.
+
+    Visitors without a profile or without a sign-up date form the NULL cohort. One
+    journey pass and one profile pass; the month is attached by the same per-user join
+    as the segment mart.
+    """
+    flags = _flags(spark, root)
+    months = (staged_users(spark, root).groupBy("user_id")
+              .agg(F.min(F.date_trunc("month", "signup_date").cast("date")).alias("signup_month")))
+    journey = flags.join(months, "user_id", "left")
+    return FN.funnel_metrics(FN.funnel_step_counts(journey, by=("signup_month",)), by=("signup_month",))
+
+
 def daily_exposures(spark, root):
     """Raw exposures and distinct non-NULL users per calendar day and raw arm label, no cleaning.
 

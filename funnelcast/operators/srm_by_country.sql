@@ -1,0 +1,39 @@
+-- Split check per country value of the clean experiment.
+WITH valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+),
+t AS (
+    SELECT country, count(*) FILTER (WHERE experiment_group = 'control')::BIGINT AS nc,
+           count(*) FILTER (WHERE experiment_group = 'treatment')::BIGINT AS nt
+    FROM results GROUP BY country
+),
+c AS (SELECT *, ((nc - (nc + nt) / 2.0) ^ 2 + (nt - (nc + nt) / 2.0) ^ 2) / ((nc + nt) / 2.0) AS chi2 FROM t)
+SELECT country, nc, nt, chi2, (SELECT CASE WHEN sqrt(chi2) IS NULL THEN NULL WHEN sqrt(chi2) * sqrt(chi2) / 2 = 0 THEN 1.0 WHEN sqrt(chi2) * sqrt(chi2) / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(sqrt(chi2) * sqrt(chi2) / 2) - sqrt(chi2) * sqrt(chi2) / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) AS p_srm, coalesce((SELECT CASE WHEN sqrt(chi2) IS NULL THEN NULL WHEN sqrt(chi2) * sqrt(chi2) / 2 = 0 THEN 1.0 WHEN sqrt(chi2) * sqrt(chi2) / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(sqrt(chi2) * sqrt(chi2) / 2) - sqrt(chi2) * sqrt(chi2) / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) < 0.05, FALSE) AS srm_detected FROM c
