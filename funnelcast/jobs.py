@@ -141,6 +141,10 @@ def funnel_metrics_by_segment(spark, root):
     return FN.funnel_metrics_by_segment(_journey(spark, root))
 
 
+def dropoff_summary(spark, root):
+    return FN.dropoff_summary(_metrics(spark, root))
+
+
 def funnel_transitions(spark, root):
     return FN.funnel_transitions(_metrics(spark, root))
 
@@ -450,16 +454,19 @@ def relations(spark, root, materialize: bool = False) -> dict[str, DataFrame]:
     """The project's named relations (staging, intermediate, marts) as DataFrames.
 
     With ``materialize`` the journey and the cleaned experiment, which several checks
-    and marts share, are computed once and checkpointed to the shared folder.
+    and marts share, are computed once, written as tables under the shared folder and
+    read back, so the checks start from files instead of recomputing them.
     """
     steps = step_tables(spark, root)
     rels = {f"stg_funnel_{name}": ST.stage_step(steps[name]) for name in STEP_NAMES}
     journey = _journey(spark, root)
     enriched = _enriched(spark, root)
     if materialize:
-        from funnelcast.session import shared_dir
-        shared_dir(spark)
-        journey, enriched = journey.checkpoint(), enriched.checkpoint()
+        from funnelcast.session import work_dir
+        from funnelcast.sources.marts import write_and_reload
+        scratch = work_dir(spark, "relations", root)
+        journey = write_and_reload(spark, journey, scratch, "int_user_journey")
+        enriched = write_and_reload(spark, enriched, scratch, "int_experiment")
     rels.update({
         "stg_users": staged_users(spark, root),
         "stg_experiment": staged_exposures(spark, root),

@@ -25,6 +25,14 @@ SEGMENT_DIMS = ("device", "gender")
 COUNT_COLUMNS = ("home_users", "search_users", "payment_users", "confirmation_users")
 # Short step names used in transition labels, e.g. 'Home → Search'.
 TRANSITION_NAMES = ("Home", "Search", "Payment", "Confirm")
+# Display labels of the drop-off summary table, mart column -> label, in table order.
+DROPOFF_SUMMARY_LABELS = (
+    ("step", "Step"),
+    ("users", "Users"),
+    ("drop_off_count", "Drop-off Count"),
+    ("drop_off_pct", "Drop-off % (from prev step)"),
+    ("conversion_from_home_pct", "Cumulative % (from home)"),
+)
 
 
 def journey_flags(steps_long: DataFrame, steps: Sequence[str] = STEP_NAMES,
@@ -128,6 +136,12 @@ def funnel_metrics_by_segment(journey: DataFrame, dims: Sequence[str] = SEGMENT_
     return funnel_metrics(funnel_step_counts(labelled, by=dims), by=dims)
 
 
+def dropoff_summary(metrics: DataFrame, labels=DROPOFF_SUMMARY_LABELS) -> DataFrame:
+    """The step mart's five report columns under their display labels, in step order."""
+    return (metrics.orderBy("step_order")
+            .select(*[F.col(c).alias(label) for c, label in labels]))
+
+
 def funnel_transitions(metrics: DataFrame, names: Sequence[str] = TRANSITION_NAMES) -> DataFrame:
     """Step-to-step transitions (rows 2..n of the step mart) with users lost and drop-off."""
     short = F.array(*[F.lit(n) for n in names])
