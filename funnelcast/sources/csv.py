@@ -1,4 +1,4 @@
-"""The raw exposure log as headed CSV text under a configurable root.
+"""Raw tables as headed CSV text under a configurable root (one folder per table).
 
 The declared schema is applied by name: with ``enforceSchema`` off, Spark compares
 each file's header with the declared column names and fails on a mismatch, and
@@ -26,11 +26,17 @@ def csv_options(timestamp_format: str = TIMESTAMP_FORMAT) -> dict[str, str]:
     }
 
 
+def read_csv_table(spark: SparkSession, raw_root: str, name: str, folder: str | None = None,
+                   timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
+    """Read every CSV file under ``raw_root/folder`` (default: the table name) with ``name``'s declared schema."""
+    return (spark.read.schema(SCHEMAS[name]).options(**csv_options(timestamp_format))
+            .csv(f"{raw_root.rstrip('/')}/{folder or name}"))
+
+
 def read_exposures_csv(spark: SparkSession, raw_root: str, folder: str = "ab_exposures",
                        timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
-    """Read every CSV file under ``raw_root/folder`` with the declared exposure schema."""
-    return (spark.read.schema(SCHEMAS["ab_exposures"]).options(**csv_options(timestamp_format))
-            .csv(f"{raw_root.rstrip('/')}/{folder}"))
+    """The exposure log from CSV: user_id bigint, timestamp without zone, group, landing_page, converted int."""
+    return read_csv_table(spark, raw_root, "ab_exposures", folder, timestamp_format)
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:

@@ -92,6 +92,17 @@ def test_csv_round_trip_and_failures(spark):
         read_exposures_csv(spark, bad_value).collect()
 
 
+def test_csv_tables_of_every_kind(spark):
+    from funnelcast.sources.csv import read_csv_table
+    from funnelcast.sources.tables import RAW_TABLES
+    root = write_root(spark, {**funnel_tables(), "ab_exposures": EXPOSURES, "user_countries": COUNTRIES})
+    raw = tempfile.mkdtemp(prefix="csv-")
+    for name in RAW_TABLES:
+        src = jobs.read_table(spark, root, name)
+        write_csv(src, f"{raw}/{name}")
+        assert sorted(map(repr, read_csv_table(spark, raw, name).collect())) == sorted(map(repr, src.collect()))
+
+
 def test_strict_casts(spark):
     ok = spark.createDataFrame([("1", "2026-03-02 10:00:00.5", "0"), (None, None, "1")], "a string, b string, c string")
     got = strict_casts(ok, {"a": "bigint", "b": "timestamp_ntz", "c": "int"}).collect()
