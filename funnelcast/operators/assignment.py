@@ -98,15 +98,28 @@ def contaminated_users(summary: DataFrame) -> DataFrame:
     return summary.where(is_contaminated()).select("user_id", F.col("valid_rows").cast("bigint"))
 
 
-def exclude_contaminated(valid: DataFrame, summary: DataFrame) -> DataFrame:
+# Users with more valid rows than this are handled without a shuffle on their id.
+HOT_USER_ROWS = 10_000_000
+
+
+def exclude_contaminated(valid: DataFrame, summary: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     """Valid rows of users seen in one arm only, repeats kept.
 
-    An anti join on the contaminated ids; adaptive execution sizes the join at run time
-    (broadcasting the id list only when it is small) and splits a skewed user's rows
-    across tasks.
+    Users with more than ``hot_rows`` valid rows (a crawler, say) number at most
+    ``total rows / hot_rows``, so their ids form a list of proven size that is broadcast:
+    their rows are kept or dropped map-side and never meet in one task. The other rows
+    are anti-joined with the remaining contaminated ids by a shuffle on ``user_id`` in
+    which no key is hot.
     """
-    bad = contaminated_users(summary).select("user_id")
-    return valid.join(bad, "user_id", "left_anti").select(*EXPOSURE_COLUMNS)
+    hot = summary.where(F.col("valid_rows") > hot_rows).select(
+        "user_id", is_contaminated().alias("contaminated"))
+    hot_ids = F.broadcast(hot)
+    hot_rows_kept = (valid.join(hot_ids, "user_id", "inner").where(~F.col("contaminated"))
+                     .select(*EXPOSURE_COLUMNS))
+    cold_bad = summary.where(is_contaminated() & (F.col("valid_rows") <= hot_rows)).select("user_id")
+    cold_rows_kept = (valid.join(hot_ids, "user_id", "left_anti")
+                      .join(cold_bad, "user_id", "left_anti").select(*EXPOSURE_COLUMNS))
+    return cold_rows_kept.unionByName(hot_rows_kept)
 
 
 def first_exposure(summary: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelcast import jobs
 from funnelcast.functions import expressions as X
 from funnelcast.operators import assignment as A
+from funnelcast.operators.assignment import ARM_PAGES
 from funnelcast.operators import inference as I
 from funnelcast.plans import daily
 from tests.builders import COUNTRIES, EXPOSURES, ts, write_root
@@ -26,6 +27,18 @@ def test_cleaning_keeps_expected_users(spark, exp_root):
     assert kept == {1, 2, 5, 6}
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1, 10_000_000])
+def test_exclusion_same_whichever_users_count_as_hot(spark, hot_rows):
+    # made-up heavy users for the test: 50 has one arm only, 51 appears in both arms
+    rows = EXPOSURES + [(50, ts("2017-01-03 10:00:00"), "control", "old_page", i % 2) for i in range(6)] + \
+        [(51, ts("2017-01-03 10:00:00"), arm, page, 0) for arm, page in ARM_PAGES for _ in range(3)]
+    root = write_root(spark, {"ab_exposures": rows})
+    valid = A.valid_assignments(jobs.staged_exposures(spark, root))
+    got = A.exclude_contaminated(valid, A.exposure_summary(valid), hot_rows=hot_rows)
+    ids = [r.user_id for r in got.collect()]
+    assert sorted(set(ids)) == [1, 2, 5, 6, 50] and ids.count(50) == 6 and ids.count(5) == 2
+
+
 def test_readout_of_fixture(spark, exp_root):
     r = jobs.experiment_readout(spark, exp_root).collect()[0]
     assert (r.nc, r.nt, r.xc, r.xt) == (2, 2, 1, 1)
