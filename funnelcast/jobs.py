@@ -17,6 +17,9 @@ from funnelcast.operators import inference as I
 from funnelcast.operators import quality as Q
 from funnelcast.operators import segments as SG
 from funnelcast.operators import staging as ST
+from funnelcast.plans import builds, daily
+from funnelcast.session import work_dir
+from funnelcast.sources.marts import write_and_reload
 from funnelcast.sources.tables import STEP_NAMES, read_table, step_tables
 
 # --- shared inputs ---------------------------------------------------------------------------
@@ -462,8 +465,6 @@ def relations(spark, root, materialize: bool = False) -> dict[str, DataFrame]:
     journey = _journey(spark, root)
     enriched = _enriched(spark, root)
     if materialize:
-        from funnelcast.session import work_dir
-        from funnelcast.sources.marts import write_and_reload
         scratch = work_dir(spark, "relations", root)
         journey = write_and_reload(spark, journey, scratch, "int_user_journey")
         enriched = write_and_reload(spark, enriched, scratch, "int_experiment")
@@ -499,42 +500,34 @@ def quality_report(spark, root):
 # --- day-by-day monitoring -------------------------------------------------------------------
 
 def daily_srm_check(spark, root):
-    from funnelcast.plans.daily import daily_srm_check as run
-    return run(_first(spark, root))
+    return daily.daily_srm_check(_first(spark, root))
 
 
 def cumulative_daily_readout(spark, root):
-    from funnelcast.plans.daily import cumulative_daily_readout as run
-    return run(staged_exposures(spark, root))
+    return daily.cumulative_daily_readout(staged_exposures(spark, root))
 
 
 # --- builds -----------------------------------------------------------------------------------
 
 def _warehouse(spark, root):
-    from funnelcast.session import work_dir
     return work_dir(spark, "warehouse", root)
 
 
 def warehouse_build(spark, root):
-    from funnelcast.plans import builds
     return builds.warehouse_build(spark, root, _warehouse(spark, root))
 
 
 def funnel_mart_build(spark, root):
-    from funnelcast.plans import builds
     return builds.funnel_mart_build(spark, root, _warehouse(spark, root))
 
 
 def experiment_mart_build(spark, root):
-    from funnelcast.plans import builds
     return builds.experiment_mart_build(spark, root, _warehouse(spark, root))
 
 
 def funnel_analysis_report(spark, root):
-    from funnelcast.plans import builds
     return builds.funnel_analysis_report(spark, root, _warehouse(spark, root))
 
 
 def layered_views(spark, root):
-    from funnelcast.plans import builds
     return builds.layered_views(spark, root)

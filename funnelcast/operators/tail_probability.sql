@@ -1,0 +1,53 @@
+-- z and chi2 of the clean experiment with their tail probabilities, overall and per country value.
+WITH valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+),
+t AS (
+    SELECT 'overall' AS scope, NULL::VARCHAR AS country,
+           count(*) FILTER (WHERE experiment_group = 'control')::BIGINT AS nc,
+           count(*) FILTER (WHERE experiment_group = 'treatment')::BIGINT AS nt,
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'control'), 0)::BIGINT AS xc,
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'treatment'), 0)::BIGINT AS xt
+    FROM results
+    UNION ALL
+    SELECT 'country', country,
+           count(*) FILTER (WHERE experiment_group = 'control'), count(*) FILTER (WHERE experiment_group = 'treatment'),
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'control'), 0),
+           coalesce(sum(converted) FILTER (WHERE experiment_group = 'treatment'), 0)
+    FROM results GROUP BY country
+),
+r AS (SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt, (xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q FROM t),
+s AS (
+    SELECT *, (pt - pc) / nullif(sqrt(q * (1 - q) * (1.0 / nullif(nt, 0) + 1.0 / nullif(nc, 0))), 0) AS z,
+           ((nc - (nc + nt) / 2.0) ^ 2 + (nt - (nc + nt) / 2.0) ^ 2) / nullif((nc + nt) / 2.0, 0) AS chi2
+    FROM r
+)
+SELECT scope, country, z, (SELECT CASE WHEN z IS NULL THEN NULL WHEN z * z / 2 = 0 THEN 1.0 WHEN z * z / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(z * z / 2) - z * z / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) AS p_normal_two_sided, chi2, (SELECT CASE WHEN sqrt(chi2) IS NULL THEN NULL WHEN sqrt(chi2) * sqrt(chi2) / 2 = 0 THEN 1.0 WHEN sqrt(chi2) * sqrt(chi2) / 2 > 100 THEN 0.0
+             ELSE 1 - sum(exp((0.5 + n) * ln(sqrt(chi2) * sqrt(chi2) / 2) - sqrt(chi2) * sqrt(chi2) / 2 - lgamma(0.5 + n + 1))) END
+        FROM range(400) t(n)) AS p_chi2_df1 FROM s

@@ -1,0 +1,57 @@
+-- Row counts of the seven staging and two intermediate relations.
+WITH home AS (SELECT DISTINCT user_id FROM home_page_visits),
+search AS (SELECT DISTINCT user_id FROM search_page_visits),
+payment AS (SELECT DISTINCT user_id FROM payment_page_visits),
+confirmation AS (SELECT DISTINCT user_id FROM confirmation_page_visits),
+flags AS (
+    SELECT h.user_id,
+           TRUE AS visited_home,
+           s.user_id IS NOT NULL AS visited_search,
+           p.user_id IS NOT NULL AS visited_payment,
+           c.user_id IS NOT NULL AS completed_purchase
+    FROM home h
+    LEFT JOIN search s ON s.user_id = h.user_id
+    LEFT JOIN payment p ON p.user_id = h.user_id
+    LEFT JOIN confirmation c ON c.user_id = h.user_id
+),
+profiles AS (SELECT DISTINCT user_id, lower(device) AS device, lower(sex) AS gender FROM user_profiles),
+journey AS (
+    SELECT f.user_id, pr.device, pr.gender, f.visited_home, f.visited_search, f.visited_payment, f.completed_purchase
+    FROM flags f LEFT JOIN profiles pr ON pr.user_id = f.user_id
+),
+valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+)
+SELECT 'stg_funnel_home' AS view_name, (SELECT count(*) FROM home_page_visits) AS row_count
+UNION ALL SELECT 'stg_funnel_search', (SELECT count(*) FROM search_page_visits)
+UNION ALL SELECT 'stg_funnel_payment', (SELECT count(*) FROM payment_page_visits)
+UNION ALL SELECT 'stg_funnel_confirmation', (SELECT count(*) FROM confirmation_page_visits)
+UNION ALL SELECT 'stg_users', (SELECT count(*) FROM user_profiles)
+UNION ALL SELECT 'stg_experiment', (SELECT count(*) FROM ab_exposures)
+UNION ALL SELECT 'stg_countries', (SELECT count(*) FROM user_countries)
+UNION ALL SELECT 'int_user_journey', (SELECT count(*) FROM journey)
+UNION ALL SELECT 'int_experiment', (SELECT count(*) FROM first_exposure)

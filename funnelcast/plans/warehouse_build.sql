@@ -1,0 +1,136 @@
+-- Per mart: failed checks on the relations it is built from, written or skipped, rows written.
+WITH home AS (SELECT DISTINCT user_id FROM home_page_visits),
+search AS (SELECT DISTINCT user_id FROM search_page_visits),
+payment AS (SELECT DISTINCT user_id FROM payment_page_visits),
+confirmation AS (SELECT DISTINCT user_id FROM confirmation_page_visits),
+flags AS (
+    SELECT h.user_id,
+           TRUE AS visited_home,
+           s.user_id IS NOT NULL AS visited_search,
+           p.user_id IS NOT NULL AS visited_payment,
+           c.user_id IS NOT NULL AS completed_purchase
+    FROM home h
+    LEFT JOIN search s ON s.user_id = h.user_id
+    LEFT JOIN payment p ON p.user_id = h.user_id
+    LEFT JOIN confirmation c ON c.user_id = h.user_id
+),
+profiles AS (SELECT DISTINCT user_id, lower(device) AS device, lower(sex) AS gender FROM user_profiles),
+journey AS (
+    SELECT f.user_id, pr.device, pr.gender, f.visited_home, f.visited_search, f.visited_payment, f.completed_purchase
+    FROM flags f LEFT JOIN profiles pr ON pr.user_id = f.user_id
+),
+labelled AS (
+    SELECT coalesce(device, 'unknown') AS device, coalesce(gender, 'unknown') AS gender,
+           visited_search, visited_payment, completed_purchase
+    FROM journey
+),
+seg AS (
+    SELECT device, gender,
+           count(*)::BIGINT AS home_users,
+           count(*) FILTER (WHERE visited_search)::BIGINT AS search_users,
+           count(*) FILTER (WHERE visited_payment)::BIGINT AS payment_users,
+           count(*) FILTER (WHERE completed_purchase)::BIGINT AS confirmation_users
+    FROM labelled GROUP BY device, gender
+),
+segments AS (
+    SELECT *, (round(100.0 * (payment_users - confirmation_users) / nullif(payment_users, 0), 2) + 0.0)::DOUBLE AS payment_dropoff_pct
+    FROM seg
+),
+valid AS (
+    SELECT user_id, "timestamp" AS event_timestamp, "group" AS experiment_group, landing_page, converted
+    FROM ab_exposures
+    WHERE user_id IS NOT NULL
+      AND (("group" = 'control' AND landing_page = 'old_page')
+        OR ("group" = 'treatment' AND landing_page = 'new_page'))
+),
+contaminated AS (
+    SELECT user_id, count(*)::BIGINT AS valid_rows
+    FROM valid GROUP BY user_id HAVING count(DISTINCT experiment_group) > 1
+),
+ranked AS (
+    SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp ASC NULLS LAST, converted ASC) AS rn
+    FROM valid v
+    WHERE user_id NOT IN (SELECT user_id FROM contaminated)
+),
+first_exposure AS (
+    SELECT user_id, event_timestamp, experiment_group, landing_page, converted FROM ranked WHERE rn = 1
+),
+country_one AS (
+    SELECT user_id, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country
+    FROM user_countries WHERE country IS NOT NULL GROUP BY user_id
+),
+results AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, coalesce(c.country, 'Unknown') AS country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+),
+metrics AS (
+    SELECT 'Home Page' AS step, 1 AS step_order, count(*)::BIGINT AS users FROM flags
+    UNION ALL SELECT 'Search Page', 2, count(*) FILTER (WHERE visited_search) FROM flags
+    UNION ALL SELECT 'Payment Page', 3, count(*) FILTER (WHERE visited_payment) FROM flags
+    UNION ALL SELECT 'Confirmation Page', 4, count(*) FILTER (WHERE completed_purchase) FROM flags
+),
+int_experiment AS (
+    SELECT f.user_id, f.experiment_group, f.landing_page, f.converted, c.country
+    FROM first_exposure f LEFT JOIN country_one c ON c.user_id = f.user_id
+),
+stg_users AS (SELECT user_id, lower(device) AS device, lower(sex) AS gender FROM user_profiles),
+stg_experiment AS (SELECT user_id, "group" AS experiment_group, converted FROM ab_exposures),
+checks AS (
+SELECT *, 'not_null' AS "check" FROM (SELECT 'stg_funnel_home' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM home_page_visits WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_funnel_search' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM search_page_visits WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_funnel_payment' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM payment_page_visits WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_funnel_confirmation' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM confirmation_page_visits WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_users' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM stg_users WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_users' AS relation, 'device' AS column_name, (SELECT count(*) FROM stg_users WHERE device IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_users' AS relation, 'gender' AS column_name, (SELECT count(*) FROM stg_users WHERE gender IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_experiment' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM stg_experiment WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_experiment' AS relation, 'experiment_group' AS column_name, (SELECT count(*) FROM stg_experiment WHERE experiment_group IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_experiment' AS relation, 'converted' AS column_name, (SELECT count(*) FROM stg_experiment WHERE converted IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_countries' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM user_countries WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'stg_countries' AS relation, 'country' AS column_name, (SELECT count(*) FROM user_countries WHERE country IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_user_journey' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM journey WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_user_journey' AS relation, 'visited_home' AS column_name, (SELECT count(*) FROM journey WHERE visited_home IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_user_journey' AS relation, 'visited_search' AS column_name, (SELECT count(*) FROM journey WHERE visited_search IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_user_journey' AS relation, 'visited_payment' AS column_name, (SELECT count(*) FROM journey WHERE visited_payment IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_user_journey' AS relation, 'completed_purchase' AS column_name, (SELECT count(*) FROM journey WHERE completed_purchase IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_experiment' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM int_experiment WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_experiment' AS relation, 'experiment_group' AS column_name, (SELECT count(*) FROM int_experiment WHERE experiment_group IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'int_experiment' AS relation, 'converted' AS column_name, (SELECT count(*) FROM int_experiment WHERE converted IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_metrics' AS relation, 'step' AS column_name, (SELECT count(*) FROM metrics WHERE step IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_metrics' AS relation, 'step_order' AS column_name, (SELECT count(*) FROM metrics WHERE step_order IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_metrics' AS relation, 'users' AS column_name, (SELECT count(*) FROM metrics WHERE users IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_segments' AS relation, 'device' AS column_name, (SELECT count(*) FROM segments WHERE device IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_segments' AS relation, 'gender' AS column_name, (SELECT count(*) FROM segments WHERE gender IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_segments' AS relation, 'home_users' AS column_name, (SELECT count(*) FROM segments WHERE home_users IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_experiment_results' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM results WHERE user_id IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_experiment_results' AS relation, 'experiment_group' AS column_name, (SELECT count(*) FROM results WHERE experiment_group IS NULL)::BIGINT AS failures
+UNION ALL SELECT 'mart_experiment_results' AS relation, 'converted' AS column_name, (SELECT count(*) FROM results WHERE converted IS NULL)::BIGINT AS failures)
+UNION ALL SELECT *, 'unique' FROM (SELECT 'stg_funnel_home' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM home_page_visits WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'stg_funnel_search' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM search_page_visits WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'stg_funnel_payment' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM payment_page_visits WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'stg_funnel_confirmation' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM confirmation_page_visits WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'stg_users' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'stg_countries' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM user_countries WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'int_user_journey' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM journey WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'int_experiment' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM int_experiment WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'mart_experiment_results' AS relation, 'user_id' AS column_name, (SELECT count(*) FROM (SELECT user_id FROM results WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))::BIGINT AS failures
+UNION ALL SELECT 'mart_funnel_metrics' AS relation, 'step' AS column_name, (SELECT count(*) FROM (SELECT step FROM metrics WHERE step IS NOT NULL GROUP BY step HAVING count(*) > 1))::BIGINT AS failures)
+UNION ALL SELECT *, 'accepted_values' FROM (SELECT 'stg_users' AS relation, 'device' AS column_name, (SELECT count(DISTINCT device) FROM stg_users WHERE device IS NOT NULL AND device NOT IN ('mobile', 'desktop'))::BIGINT AS failures
+UNION ALL SELECT 'stg_experiment' AS relation, 'experiment_group' AS column_name, (SELECT count(DISTINCT experiment_group) FROM stg_experiment WHERE experiment_group IS NOT NULL AND experiment_group NOT IN ('control', 'treatment'))::BIGINT AS failures
+UNION ALL SELECT 'stg_countries' AS relation, 'country' AS column_name, (SELECT count(DISTINCT country) FROM user_countries WHERE country IS NOT NULL AND country NOT IN ('US', 'UK', 'CA'))::BIGINT AS failures
+UNION ALL SELECT 'mart_experiment_results' AS relation, 'experiment_group' AS column_name, (SELECT count(DISTINCT experiment_group) FROM results WHERE experiment_group IS NOT NULL AND experiment_group NOT IN ('control', 'treatment'))::BIGINT AS failures)
+),
+failed AS (SELECT relation, count(*) FILTER (WHERE failures > 0) AS n FROM checks GROUP BY relation),
+funnel_up AS (
+    SELECT coalesce(sum(n), 0) AS f FROM failed
+    WHERE relation IN ('stg_funnel_home', 'stg_funnel_search', 'stg_funnel_payment', 'stg_funnel_confirmation', 'stg_users', 'int_user_journey')
+),
+experiment_up AS (SELECT coalesce(sum(n), 0) AS f FROM failed WHERE relation IN ('stg_experiment', 'stg_countries', 'int_experiment')),
+marts AS (
+    SELECT 'mart_funnel_metrics' AS mart, (SELECT f FROM funnel_up) AS f, (SELECT count(*) FROM metrics) AS n
+    UNION ALL SELECT 'mart_funnel_segments', (SELECT f FROM funnel_up), (SELECT count(*) FROM segments)
+    UNION ALL SELECT 'mart_experiment_results', (SELECT f FROM experiment_up), (SELECT count(*) FROM results)
+)
+SELECT mart, f::BIGINT AS upstream_failures, CASE WHEN f = 0 THEN 'written' ELSE 'skipped' END AS status,
+       CASE WHEN f = 0 THEN n END::BIGINT AS rows_written
+FROM marts
