@@ -1,0 +1,98 @@
+-- The funnel analysis as long rows: transitions, rollups, long-form rates and the bottleneck.
+WITH home AS (SELECT DISTINCT user_id FROM home_page_visits),
+search AS (SELECT DISTINCT user_id FROM search_page_visits),
+payment AS (SELECT DISTINCT user_id FROM payment_page_visits),
+confirmation AS (SELECT DISTINCT user_id FROM confirmation_page_visits),
+flags AS (
+    SELECT h.user_id,
+           TRUE AS visited_home,
+           s.user_id IS NOT NULL AS visited_search,
+           p.user_id IS NOT NULL AS visited_payment,
+           c.user_id IS NOT NULL AS completed_purchase
+    FROM home h
+    LEFT JOIN search s ON s.user_id = h.user_id
+    LEFT JOIN payment p ON p.user_id = h.user_id
+    LEFT JOIN confirmation c ON c.user_id = h.user_id
+),
+profiles AS (SELECT DISTINCT user_id, lower(device) AS device, lower(sex) AS gender FROM user_profiles),
+journey AS (
+    SELECT f.user_id, pr.device, pr.gender, f.visited_home, f.visited_search, f.visited_payment, f.completed_purchase
+    FROM flags f LEFT JOIN profiles pr ON pr.user_id = f.user_id
+),
+labelled AS (
+    SELECT coalesce(device, 'unknown') AS device, coalesce(gender, 'unknown') AS gender,
+           visited_search, visited_payment, completed_purchase
+    FROM journey
+),
+seg AS (
+    SELECT device, gender,
+           count(*)::BIGINT AS home_users,
+           count(*) FILTER (WHERE visited_search)::BIGINT AS search_users,
+           count(*) FILTER (WHERE visited_payment)::BIGINT AS payment_users,
+           count(*) FILTER (WHERE completed_purchase)::BIGINT AS confirmation_users
+    FROM labelled GROUP BY device, gender
+),
+segments AS (
+    SELECT *, (round(100.0 * (payment_users - confirmation_users) / nullif(payment_users, 0), 2) + 0.0)::DOUBLE AS payment_dropoff_pct
+    FROM seg
+),
+rolled_device AS (
+    SELECT device, sum(home_users)::BIGINT AS home_users, sum(search_users)::BIGINT AS search_users, sum(payment_users)::BIGINT AS payment_users, sum(confirmation_users)::BIGINT AS confirmation_users
+    FROM segments WHERE device <> 'unknown' GROUP BY device
+),
+rollup_device AS (
+    SELECT *, (round(100.0 * payment_users / nullif(home_users, 0), 2) + 0.0)::DOUBLE AS payment_reach_pct,
+           (round(100.0 * confirmation_users / nullif(home_users, 0), 2) + 0.0)::DOUBLE AS purchase_rate_pct,
+           (round(100.0 * (payment_users - confirmation_users) / nullif(payment_users, 0), 2) + 0.0)::DOUBLE AS payment_dropoff_pct
+    FROM rolled_device
+),
+rolled_gender AS (
+    SELECT gender, sum(home_users)::BIGINT AS home_users, sum(payment_users)::BIGINT AS payment_users, sum(confirmation_users)::BIGINT AS confirmation_users
+    FROM segments WHERE gender <> 'unknown' GROUP BY gender
+),
+rollup_gender AS (
+    SELECT *, (round(100.0 * payment_users / nullif(home_users, 0), 2) + 0.0)::DOUBLE AS payment_reach_pct,
+           (round(100.0 * confirmation_users / nullif(home_users, 0), 2) + 0.0)::DOUBLE AS purchase_rate_pct,
+           (round(100.0 * (payment_users - confirmation_users) / nullif(payment_users, 0), 2) + 0.0)::DOUBLE AS payment_dropoff_pct
+    FROM rolled_gender
+),
+counts AS (
+    SELECT count(*)::BIGINT AS h, count(*) FILTER (WHERE visited_search)::BIGINT AS s,
+           count(*) FILTER (WHERE visited_payment)::BIGINT AS p, count(*) FILTER (WHERE completed_purchase)::BIGINT AS c
+    FROM flags
+),
+steps AS (
+    SELECT 2 AS step_order, s AS users, h AS prev FROM counts
+    UNION ALL SELECT 3, p, s FROM counts
+    UNION ALL SELECT 4, c, p FROM counts
+),
+transitions AS (
+    SELECT CASE step_order WHEN 2 THEN 'Home → Search' WHEN 3 THEN 'Search → Payment' ELSE 'Payment → Confirm' END AS transition,
+           step_order::INTEGER AS step_order, (prev - users)::BIGINT AS users_lost,
+           (round(100.0 * (prev - users) / nullif(prev, 0), 2) + 0.0)::DOUBLE AS drop_off_pct
+    FROM steps
+),
+bottleneck AS (SELECT * FROM transitions WHERE drop_off_pct IS NOT NULL ORDER BY drop_off_pct DESC, step_order LIMIT 1)
+SELECT 'transition' AS section, transition AS segment, 'users_lost' AS variable, users_lost::DOUBLE AS value FROM transitions
+UNION ALL SELECT 'transition', transition, 'drop_off_pct', drop_off_pct FROM transitions
+UNION ALL SELECT 'device_rollup', device, 'home_users', home_users::DOUBLE FROM rollup_device
+UNION ALL SELECT 'device_rollup', device, 'search_users', search_users::DOUBLE FROM rollup_device
+UNION ALL SELECT 'device_rollup', device, 'payment_users', payment_users::DOUBLE FROM rollup_device
+UNION ALL SELECT 'device_rollup', device, 'confirmation_users', confirmation_users::DOUBLE FROM rollup_device
+UNION ALL SELECT 'device_rollup', device, 'payment_reach_pct', payment_reach_pct::DOUBLE FROM rollup_device
+UNION ALL SELECT 'device_rollup', device, 'purchase_rate_pct', purchase_rate_pct::DOUBLE FROM rollup_device
+UNION ALL SELECT 'device_rollup', device, 'payment_dropoff_pct', payment_dropoff_pct::DOUBLE FROM rollup_device
+UNION ALL SELECT 'gender_rollup', gender, 'home_users', home_users::DOUBLE FROM rollup_gender
+UNION ALL SELECT 'gender_rollup', gender, 'payment_users', payment_users::DOUBLE FROM rollup_gender
+UNION ALL SELECT 'gender_rollup', gender, 'confirmation_users', confirmation_users::DOUBLE FROM rollup_gender
+UNION ALL SELECT 'gender_rollup', gender, 'payment_reach_pct', payment_reach_pct::DOUBLE FROM rollup_gender
+UNION ALL SELECT 'gender_rollup', gender, 'purchase_rate_pct', purchase_rate_pct::DOUBLE FROM rollup_gender
+UNION ALL SELECT 'gender_rollup', gender, 'payment_dropoff_pct', payment_dropoff_pct::DOUBLE FROM rollup_gender
+UNION ALL SELECT 'metrics_long', 'device:' || device, 'payment_reach_pct', payment_reach_pct FROM rollup_device
+UNION ALL SELECT 'metrics_long', 'device:' || device, 'purchase_rate_pct', purchase_rate_pct FROM rollup_device
+UNION ALL SELECT 'metrics_long', 'device:' || device, 'payment_dropoff_pct', payment_dropoff_pct FROM rollup_device
+UNION ALL SELECT 'metrics_long', 'gender:' || gender, 'payment_reach_pct', payment_reach_pct FROM rollup_gender
+UNION ALL SELECT 'metrics_long', 'gender:' || gender, 'purchase_rate_pct', purchase_rate_pct FROM rollup_gender
+UNION ALL SELECT 'metrics_long', 'gender:' || gender, 'payment_dropoff_pct', payment_dropoff_pct FROM rollup_gender
+UNION ALL SELECT 'bottleneck', transition, 'users_lost', users_lost::DOUBLE FROM bottleneck
+UNION ALL SELECT 'bottleneck', transition, 'drop_off_pct', drop_off_pct FROM bottleneck
