@@ -140,14 +140,19 @@ def country_per_user(countries: DataFrame) -> DataFrame:
             .select("user_id", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("country")))
 
 
+def attach_country(first: DataFrame, lookup: DataFrame) -> DataFrame:
+    """First exposures joined with a one-row-per-user ``(user_id, country)`` lookup."""
+    return (first.join(lookup, "user_id", "left")
+            .select("user_id", "experiment_group", "landing_page", "converted", "country"))
+
+
 def country_enrichment(first: DataFrame, countries: DataFrame) -> DataFrame:
     """First exposures with the user's country attached and the timestamp dropped.
 
     Both sides are grouped by ``user_id`` already, so the left join needs no further
     shuffle; no user gains or loses a row.
     """
-    return (first.join(country_per_user(countries), "user_id", "left")
-            .select("user_id", "experiment_group", "landing_page", "converted", "country"))
+    return attach_country(first, country_per_user(countries))
 
 
 def experiment_results(enriched: DataFrame, unknown: str = UNKNOWN_COUNTRY) -> DataFrame:

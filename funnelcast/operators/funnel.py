@@ -54,13 +54,17 @@ def profile_per_user(users: DataFrame) -> DataFrame:
                                          F.min("gender").alias("gender"))
 
 
+def attach_profile(flags: DataFrame, profiles: DataFrame, flag_cols: Sequence[str] = STEP_FLAGS) -> DataFrame:
+    """Journeys joined with a one-row-per-user ``(user_id, device, gender)`` lookup."""
+    return flags.join(profiles, "user_id", "left").select("user_id", "device", "gender", *flag_cols)
+
+
 def user_journey(flags: DataFrame, users: DataFrame, flag_cols: Sequence[str] = STEP_FLAGS) -> DataFrame:
     """Journeys with device and gender from the staged profiles; no profile gives NULLs.
 
     Both sides are grouped by ``user_id`` first, so the join reuses that partitioning.
     """
-    return (flags.join(profile_per_user(users), "user_id", "left")
-            .select("user_id", "device", "gender", *flag_cols))
+    return attach_profile(flags, profile_per_user(users), flag_cols)
 
 
 def step_count_aggs(flag_cols: Sequence[str] = STEP_FLAGS,

@@ -9,7 +9,9 @@ and contaminated users, who must stay out when a later batch repeats one arm.
 
 Each merge writes the next state version as its own folder (``state/b=NNNNN``) from
 the previous version and the batch, so a re-run of batch ``b`` rewrites the same
-folder from the same inputs.
+folder from the same inputs. The profile and country lookups, read whole, are reduced
+to one row per user once per run and stored beside the state, so a batch costs a
+pass over the state and the batch, not over the lookups.
 """
 
 from __future__ import annotations
@@ -40,9 +42,9 @@ def merge_journey_state(state: DataFrame, batch_steps: DataFrame) -> DataFrame:
             .agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS]))
 
 
-def journey_from_state(state: DataFrame, users: DataFrame) -> DataFrame:
-    """The journey table: visitors whose entry step has arrived, with their profile."""
-    return FN.user_journey(state.where(F.col(STEP_FLAGS[0])), users)
+def journey_from_state(state: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The journey table: visitors whose entry step has arrived, with their profile lookup."""
+    return FN.attach_profile(state.where(F.col(STEP_FLAGS[0])), profiles)
 
 
 def exposure_state(exposures: DataFrame) -> DataFrame:
@@ -55,10 +57,10 @@ def merge_exposure_state(state: DataFrame, batch: DataFrame) -> DataFrame:
             .agg(F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"), F.min("first").alias("first")))
 
 
-def results_from_state(state: DataFrame, countries: DataFrame) -> DataFrame:
-    """The experiment results mart from the merged state and the country lookup."""
+def results_from_state(state: DataFrame, country_lookup: DataFrame) -> DataFrame:
+    """The experiment results mart from the merged state and the one-row-per-user country lookup."""
     clean = state.select("user_id", F.lit(1).alias("valid_rows"), "arm_lo", "arm_hi", "first")
-    return A.experiment_results(A.country_enrichment(A.first_exposure(clean), countries))
+    return A.experiment_results(A.attach_country(A.first_exposure(clean), country_lookup))
 
 
 def _version(b: int) -> str:
@@ -69,35 +71,53 @@ def _previous(spark: SparkSession, store: str, b: int, schema: str) -> DataFrame
     return spark.createDataFrame([], schema) if b == 0 else read_stored(spark, store, _version(b - 1))
 
 
+def store_profile_lookup(spark: SparkSession, store: str, users: DataFrame) -> DataFrame:
+    return write_and_reload(spark, FN.profile_per_user(users), store, "profile_lookup")
+
+
+def store_country_lookup(spark: SparkSession, store: str, countries: DataFrame) -> DataFrame:
+    return write_and_reload(spark, A.country_per_user(countries), store, "country_lookup")
+
+
 def merge_journey_batch(spark: SparkSession, store: str, b: int, batch_steps: DataFrame,
-                        users: DataFrame) -> DataFrame:
-    """Merge batch ``b`` of ``(step, user_id)`` rows and rewrite the stored journey."""
+                        profiles: DataFrame) -> DataFrame:
+    """Merge batch ``b`` of ``(step, user_id)`` rows and rewrite the stored journey.
+
+    ``profiles`` is the one-row-per-user lookup from ``store_profile_lookup``.
+    """
     state = write_and_reload(spark, merge_journey_state(_previous(spark, store, b, JOURNEY_STATE_SCHEMA), batch_steps),
                              store, _version(b))
-    write_table(journey_from_state(state, users), store, "user_journey")
+    write_table(journey_from_state(state, profiles), store, "user_journey")
     return read_stored(spark, store, "user_journey")
 
 
 def merge_exposure_batch(spark: SparkSession, store: str, b: int, batch: DataFrame,
-                         countries: DataFrame) -> DataFrame:
-    """Merge batch ``b`` of staged exposures and rewrite the stored experiment results."""
+                         country_lookup: DataFrame) -> DataFrame:
+    """Merge batch ``b`` of staged exposures and rewrite the stored experiment results.
+
+    ``country_lookup`` is the one-row-per-user lookup from ``store_country_lookup``.
+    """
     state = write_and_reload(spark, merge_exposure_state(_previous(spark, store, b, EXPOSURE_STATE_SCHEMA), batch),
                              store, _version(b))
-    write_table(results_from_state(state, countries), store, "experiment_results")
+    write_table(results_from_state(state, country_lookup), store, "experiment_results")
     return read_stored(spark, store, "experiment_results")
 
 
 def apply_journey_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
                           users: DataFrame) -> DataFrame:
+    """Merge every batch in order, starting from an empty journey; ``users`` are staged profiles."""
+    profiles = store_profile_lookup(spark, store, users)
     out = None
     for b, batch in enumerate(batches):
-        out = merge_journey_batch(spark, store, b, batch, users)
+        out = merge_journey_batch(spark, store, b, batch, profiles)
     return out
 
 
 def apply_exposure_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
                            countries: DataFrame) -> DataFrame:
+    """Merge every batch in order, starting from an empty mart; ``countries`` is the staged lookup."""
+    lookup = store_country_lookup(spark, store, countries)
     out = None
     for b, batch in enumerate(batches):
-        out = merge_exposure_batch(spark, store, b, batch, countries)
+        out = merge_exposure_batch(spark, store, b, batch, lookup)
     return out

@@ -33,7 +33,8 @@ def test_exposure_merge_removes_new_contamination_and_takes_earlier_rows(spark):
     late_first = staged.where(F.col("event_timestamp") >= F.lit(ts("2017-01-06 00:00:00")))
     early = staged.where(F.col("event_timestamp") < F.lit(ts("2017-01-06 00:00:00")))
     store = tempfile.mkdtemp(prefix="exp-")
-    after_first = {r.user_id for r in upserts.merge_exposure_batch(spark, store, 0, late_first, countries).collect()}
+    lookup = upserts.store_country_lookup(spark, store, countries)
+    after_first = {r.user_id for r in upserts.merge_exposure_batch(spark, store, 0, late_first, lookup).collect()}
     assert 4 in after_first  # only the treatment row of user 4 seen so far
     out = upserts.apply_exposure_batches(spark, store, [late_first, early, early], countries)
     assert rows(out) == rows(jobs.experiment_results(spark, root))
