@@ -26,18 +26,22 @@ from funnelcast.sources.tables import STEP_NAMES, read_table, step_tables
 
 
 def staged_steps(spark: SparkSession, root: str) -> DataFrame:
+    """The four step tables under root, staged and stacked."""
     return ST.stage_steps(step_tables(spark, root))
 
 
 def staged_users(spark: SparkSession, root: str) -> DataFrame:
+    """The profile table under root, staged."""
     return ST.stage_users(read_table(spark, root, "user_profiles"))
 
 
 def staged_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """The exposure log under root, staged."""
     return ST.stage_exposures(read_table(spark, root, "ab_exposures"))
 
 
 def staged_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The country lookup under root, staged."""
     return ST.stage_countries(read_table(spark, root, "user_countries"))
 
 
@@ -95,101 +99,125 @@ def _totals_with_span(spark, root):
 # --- staging ----------------------------------------------------------------------------------
 
 def stage_steps(spark, root):
+    """Every step-table row as (step, user_id), repeats kept."""
     return staged_steps(spark, root)
 
 
 def stage_users(spark, root):
+    """Profiles renamed, with device and sex lower-cased."""
     return staged_users(spark, root)
 
 
 def stage_exposures(spark, root):
+    """The exposure log renamed, values exactly as logged."""
     return staged_exposures(spark, root)
 
 
 def stage_countries(spark, root):
+    """The country lookup as given."""
     return staged_countries(spark, root)
 
 
 def label_case(spark, root):
+    """Each raw device and sex spelling with its key and display label."""
     return SG.label_case(read_table(spark, root, "user_profiles"))
 
 
 # --- funnel -----------------------------------------------------------------------------------
 
 def journey_flags(spark, root):
+    """One row per home visitor with one flag per step table."""
     return _flags(spark, root)
 
 
 def user_journey(spark, root):
+    """Journeys with device and gender from the visitor's profile."""
     return _journey(spark, root)
 
 
 def funnel_step_counts(spark, root):
+    """Journeys and journeys reaching each later step, one row."""
     return _counts(spark, root)
 
 
 def step_rows(spark, root):
+    """The step counts as one (step, step_order, users) row per step."""
     return FN.step_rows(_counts(spark, root))
 
 
 def funnel_metrics(spark, root):
+    """The step mart: users, loss since the previous step and 2 dp percentages."""
     return _metrics(spark, root)
 
 
 def funnel_segments(spark, root):
+    """The segment mart: counts and rates per (device, gender)."""
     return _segments(spark, root)
 
 
 def funnel_metrics_by_segment(spark, root):
+    """The step mart computed separately for every (device, gender) segment."""
     return FN.funnel_metrics_by_segment(_journey(spark, root))
 
 
 def dropoff_summary(spark, root):
+    """The step mart's five report columns under their display labels."""
     return FN.dropoff_summary(_metrics(spark, root))
 
 
 def funnel_transitions(spark, root):
+    """The three step-to-step transitions with users lost and drop-off."""
     return FN.funnel_transitions(_metrics(spark, root))
 
 
 def funnel_bottleneck(spark, root):
+    """The transition that loses the largest share of users."""
     return FN.funnel_bottleneck(FN.funnel_transitions(_metrics(spark, root)))
 
 
 def ordered_report(spark, root):
+    """Segment rows with their place in (device, gender) order."""
     return SG.ordered_report(_segments(spark, root))
 
 
 def known_segments(spark, root):
+    """Segment rows without the 'unknown' device."""
     return SG.known_segments(_segments(spark, root), "device")
 
 
 def device_rollup(spark, root):
+    """Counts and recomputed rates per known device."""
     return SG.device_rollup(_segments(spark, root))
 
 
 def gender_rollup(spark, root):
+    """Counts and recomputed rates per known gender, without search."""
     return SG.gender_rollup(_segments(spark, root))
 
 
 def selected_segment_counts(spark, root):
+    """Users per step for every known device, in long form."""
     return SG.selected_segment_counts(_segments(spark, root), "device")
 
 
 def segment_values(spark, root):
+    """Known values of each segment dimension with their sorted place."""
     return SG.segment_values(_segments(spark, root))
 
 
 def dropoff_matrix(spark, root):
+    """Device by gender matrix of payment drop-off."""
     return SG.dropoff_matrix(_segments(spark, root))
 
 
 def segment_metrics_long(spark, root):
+    """The rollup rates of each known device and gender in long form."""
     seg = _segments(spark, root)
     return SG.segment_metrics_long(SG.device_rollup(seg), SG.gender_rollup(seg))
 
 
 def segment_share_gap(spark, root):
+    """Each known device's traffic share and drop-off gap to the best device."""
     return SG.segment_share_gap(SG.device_rollup(_segments(spark, root)))
 
 
@@ -232,35 +260,43 @@ def approx_step_visitors(spark, root, lg_entries: int = 16):
 # --- experiment cleaning ----------------------------------------------------------------------
 
 def valid_assignments(spark, root):
+    """Exposure rows whose arm matches the page shown."""
     return A.valid_assignments(staged_exposures(spark, root))
 
 
 def contaminated_users(spark, root):
+    """Users with valid rows in both arms and their valid-row counts."""
     return A.contaminated_users(_valid_summary(spark, root))
 
 
 def exclude_contaminated(spark, root):
+    """Valid rows of users seen in one arm only, repeats kept."""
     valid = A.valid_assignments(staged_exposures(spark, root))
     return A.exclude_contaminated(valid, A.exposure_summary(valid))
 
 
 def first_exposure(spark, root):
+    """Each clean user's first valid exposure."""
     return _first(spark, root)
 
 
 def country_enrichment(spark, root):
+    """First exposures with the user's single distinct country, else NULL."""
     return _enriched(spark, root)
 
 
 def experiment_results(spark, root):
+    """One row per clean user with arm, page, outcome and labelled country."""
     return _results(spark, root)
 
 
 def cohort_filter(spark, root):
+    """Clean treatment users in the US."""
     return A.cohort_filter(_results(spark, root), arm="treatment", country="US")
 
 
 def cleaning_attrition(spark, root):
+    """Rows and users lost at each cleaning stage."""
     return A.cleaning_attrition(_full_summary(spark, root))
 
 
@@ -310,6 +346,7 @@ def approx_exposed_users(spark, root, lg_entries: int = 16):
 # --- statistics -------------------------------------------------------------------------------
 
 def arm_counts(spark, root):
+    """Users per arm and each arm's share of all clean users."""
     everything = Window.partitionBy()
     return (_results(spark, root).groupBy("experiment_group").agg(F.count(F.lit(1)).alias("n"))
             .select("experiment_group", "n", F.sum("n").over(everything).cast("bigint").alias("total"))
@@ -317,36 +354,44 @@ def arm_counts(spark, root):
 
 
 def arm_conversion(spark, root):
+    """Users, conversions and conversion rate per arm."""
     return (_results(spark, root).groupBy("experiment_group")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("converted").cast("bigint").alias("conversions"))
             .select("experiment_group", "n", "conversions", X.ratio("conversions", "n").alias("rate")))
 
 
 def test_duration(spark, root):
+    """Whole days between the first and last raw timestamp."""
     return I.test_duration(staged_exposures(spark, root))
 
 
 def srm_check(spark, root):
+    """Split check of the clean experiment against 50/50."""
     return I.srm_check(_totals(spark, root))
 
 
 def two_proportion_ztest(spark, root):
+    """Pooled two-proportion z-test of treatment against control."""
     return I.two_proportion_ztest(_totals(spark, root))
 
 
 def lift(spark, root):
+    """Absolute lift in points and relative lift in percent."""
     return I.lift(_totals(spark, root))
 
 
 def lift_interval(spark, root):
+    """95% interval of the absolute lift from unpooled errors."""
     return I.lift_interval(_totals(spark, root))
 
 
 def practical_significance(spark, root):
+    """The lift labelled against the 1 pp threshold."""
     return I.practical_significance(_totals(spark, root))
 
 
 def rate_arithmetic(spark, root):
+    """Pooled and unpooled standard errors per country value."""
     return I.rate_arithmetic(_results(spark, root))
 
 
@@ -361,34 +406,42 @@ def tail_probability(spark, root):
 
 
 def subgroup_effects(spark, root):
+    """Per-country effect at the uncorrected 0.05 level."""
     return I.subgroup_effects(_results(spark, root))
 
 
 def subgroup_bonferroni(spark, root):
+    """Per-country effect at the Bonferroni level 0.05 / 3."""
     return I.subgroup_bonferroni(_results(spark, root))
 
 
 def familywise_error(spark, root):
+    """Family-wise error rate and corrected level of the country tests."""
     return I.familywise_error(_results(spark, root))
 
 
 def monthly_impact(spark, root):
+    """Monthly traffic and extra conversions over the measured test length."""
     return I.monthly_impact(_totals_with_span(spark, root))
 
 
 def monthly_impact_fixed(spark, root):
+    """Monthly traffic and extra conversions over a fixed 21-day window."""
     return I.monthly_impact_fixed(_totals(spark, root))
 
 
 def ship_decision(spark, root):
+    """GO or NO-GO, with the split and threshold checks beside it."""
     return I.ship_decision(_totals(spark, root))
 
 
 def experiment_readout(spark, root):
+    """The whole experiment recommendation in one row."""
     return I.experiment_readout(_totals_with_span(spark, root))
 
 
 def dashboard_experiment_readout(spark, root):
+    """The dashboard experiment summary with a fixed 21-day window."""
     return I.dashboard_readout(_totals(spark, root))
 
 
@@ -482,28 +535,34 @@ def relations(spark, root, materialize: bool = False) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark, root):
+    """NULL counts of the 29 declared not-null columns."""
     return Q.check_not_null(relations(spark, root))
 
 
 def check_unique(spark, root):
+    """Repeated-value counts of the 10 declared unique columns."""
     return Q.check_unique(relations(spark, root))
 
 
 def check_accepted_values(spark, root):
+    """Off-list value counts of the 4 declared accepted-value checks."""
     return Q.check_accepted_values(relations(spark, root))
 
 
 def quality_report(spark, root):
+    """All 43 declared checks with failures and pass flags."""
     return Q.quality_report(relations(spark, root, materialize=True))
 
 
 # --- day-by-day monitoring -------------------------------------------------------------------
 
 def daily_srm_check(spark, root):
+    """Split check per calendar day of first exposure."""
     return daily.daily_srm_check(_first(spark, root))
 
 
 def cumulative_daily_readout(spark, root):
+    """The readout as of the end of each logged day."""
     return daily.cumulative_daily_readout(staged_exposures(spark, root))
 
 
@@ -514,20 +573,25 @@ def _warehouse(spark, root):
 
 
 def warehouse_build(spark, root):
+    """All checks, then each mart whose upstream checks pass; one status row per mart."""
     return builds.warehouse_build(spark, root, _warehouse(spark, root))
 
 
 def funnel_mart_build(spark, root):
+    """Builds and stores the journey and both funnel marts; returns the step mart."""
     return builds.funnel_mart_build(spark, root, _warehouse(spark, root))
 
 
 def experiment_mart_build(spark, root):
+    """Builds and stores the experiment results mart; returns it as written."""
     return builds.experiment_mart_build(spark, root, _warehouse(spark, root))
 
 
 def funnel_analysis_report(spark, root):
+    """The funnel analysis in long rows, read from freshly built marts."""
     return builds.funnel_analysis_report(spark, root, _warehouse(spark, root))
 
 
 def layered_views(spark, root):
+    """Registers the nine named relations as views; returns their row counts."""
     return builds.layered_views(spark, root)
