@@ -10,6 +10,7 @@ the plan is small at any corpus size; the pieces themselves are placed by Spark.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -23,28 +24,58 @@ from funnelcast.llm.tasks import durable, map_batches
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Distinct words whose ids a task keeps before it starts afresh.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 400_000
+
+
+# A word of Latin letters, then marks: the tokenizer always parts these two and nothing else.
+_PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!#$%&*,.:;?|-]*)")
 
 
 class WordEncoder:
-    """Token ids of texts under a tokenizer that never joins across spaces or line breaks."""
+    """Token ids of texts under a tokenizer that never joins across spaces or line breaks.
+
+    Each distinct word is encoded once. Plain words are taken apart into letters and marks,
+    which recur more often, and new parts are encoded together as one text: the last token of
+    each part is marked as a word's end in the vocabulary.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.ids: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        plain = []
+        for word in words:
+            if found := _PLAIN_WORD.fullmatch(word.lower()):
+                plain.append((word, *found.groups()))
+            else:
+                self.ids[word] = self._ids(word).tobytes()
+        new = list({part for _, *parts in plain for part in parts}.difference(self.parts))
+        if new:
+            ids = self._ids(" ".join(new))
+            stops = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            data = ids.tobytes()
+            self.parts.update((part, data[a:b]) for part, a, b in zip(new, stops[:-1], stops[1:], strict=True))
+        self.ids.update((word, self.parts[letters] + self.parts[marks]) for word, letters, marks in plain)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        for kept in (self.ids, self.parts):
+            if len(kept) > KEPT_WORDS:
+                kept.clear()
+        self.parts[""] = b""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-        new = list(set().union(*words).difference(self.ids))
-        for i in range(0, len(new), 10_000):
-            encoded = self.tokenizer.encode_batch(new[i:i + 10_000], add_special_tokens=False)
-            self.ids.update((word, np.array(e.ids, dtype="<u4").tobytes())
-                            for word, e in zip(new[i:i + 10_000], encoded, strict=True))
+        self._learn(list(set().union(*words).difference(self.ids)))
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
 
 
@@ -61,10 +92,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         if tokenizer not in _encoders:
             _encoders[tokenizer] = WordEncoder(tokenizer)
-        texts = [text or "" for text in batch.column("text").to_pylist()]
         rows, numbers, lengths, sums = [], [], [], []
-        for first in range(0, len(texts), 500):
-            for row, ids in enumerate(_encoders[tokenizer].encode(texts[first:first + 500]), first):
+        for first in range(0, batch.num_rows, 100):
+            texts = [text or "" for text in batch.column("text").slice(first, 100).to_pylist()]
+            for row, ids in enumerate(_encoders[tokenizer].encode(texts), first):
                 ids += end
                 for number, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
