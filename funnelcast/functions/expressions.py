@@ -27,12 +27,10 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def round_half_away(x: ColumnOrName, digits: int) -> Column:
     """Round to ``digits`` decimals, halves away from zero.
 
-    Scaling first and rounding to an integer agrees with SQL engines that round the
-    decimal value of the product; rounding the double directly to ``digits`` places
-    can differ in the last digit.
+    The shortest decimal that stands for the double is rounded, so 23 of 4000, exactly
+    0.575%, becomes 0.58.
     """
-    scale = float(10 ** digits)
-    return F.round(col(x) * F.lit(scale), 0) / F.lit(scale)
+    return F.round(col(x), digits)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -18,7 +18,7 @@ from funnelcast.operators import quality as Q
 from funnelcast.operators import segments as SG
 from funnelcast.operators import staging as ST
 from funnelcast.plans import builds, daily
-from funnelcast.session import work_dir
+from funnelcast.session import warehouse_dir, work_dir
 from funnelcast.sources.marts import write_and_reload
 from funnelcast.sources.tables import STEP_NAMES, read_table, step_tables
 
@@ -246,6 +246,12 @@ def null_labels(spark, root):
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _approx_distinct(column: str, lg_entries: int):
+    """Approximate distinct non-NULL values by theta sketch; 0 where there are none."""
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)).cast("double")
+    return F.when(F.count(column) > 0, estimate).otherwise(F.lit(0.0))
+
+
 def approx_step_visitors(spark, root, lg_entries: int = 16):
     """Approximate distinct visitors per step table with a theta sketch.
 
@@ -253,8 +259,11 @@ def approx_step_visitors(spark, root, lg_entries: int = 16):
     relative standard error near 0.4% above; sketches merge across tasks, so repeats,
     order and hot ids do not matter.
     """
-    return (staged_steps(spark, root).groupBy("step")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries)).cast("double").alias("approx_visitors")))
+    # One row without a visitor per step, so that an empty table is reported as 0.
+    every_step = spark.range(1).select(F.explode(F.array(*map(F.lit, STEP_NAMES))).alias("step"),
+                                       F.lit(None).cast("bigint").alias("user_id"))
+    return (staged_steps(spark, root).select("step", "user_id").unionByName(every_step).groupBy("step")
+            .agg(_approx_distinct("user_id", lg_entries).alias("approx_visitors")))
 
 
 # --- experiment cleaning ----------------------------------------------------------------------
@@ -338,9 +347,8 @@ def daily_exposures(spark, root):
 
 def approx_exposed_users(spark, root, lg_entries: int = 16):
     """Approximate distinct users per raw arm label, before any cleaning (theta sketch)."""
-    return (read_table(spark, root, "ab_exposures").where(F.col("user_id").isNotNull())
-            .groupBy("group")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries)).cast("double").alias("approx_users")))
+    return (read_table(spark, root, "ab_exposures").groupBy("group")
+            .agg(_approx_distinct("user_id", lg_entries).alias("approx_users")))
 
 
 # --- statistics -------------------------------------------------------------------------------
@@ -472,7 +480,7 @@ def report_labels(spark, root):
         X.signed("abs_lift_pp", 2, " pp").alias("lift_label"),
         F.concat(F.lit("["), X.signed("ci_low_pp", 2, " pp"), F.lit(", "),
                  X.signed("ci_high_pp", 2, " pp"), F.lit("]")).alias("interval_label"),
-        F.format_string("%.4f", "p_value").alias("p_value_label"),
+        F.when(F.col("p_value").isNotNull(), F.format_string("%.4f", "p_value")).alias("p_value_label"),
         X.thousands("monthly_users").alias("monthly_users_label"),
         X.signed("monthly_delta", 0).alias("monthly_delta_label"),
         X.yes_no("significant").alias("significant_label"),
@@ -568,28 +576,25 @@ def cumulative_daily_readout(spark, root):
 
 # --- builds -----------------------------------------------------------------------------------
 
-def _warehouse(spark, root):
-    return work_dir(spark, "warehouse", root)
-
-
 def warehouse_build(spark, root):
     """All checks, then each mart whose upstream checks pass; one status row per mart."""
-    return builds.warehouse_build(spark, root, _warehouse(spark, root))
+    return builds.warehouse_build(spark, root, warehouse_dir(spark, root))
 
 
 def funnel_mart_build(spark, root):
     """Builds and stores the journey and both funnel marts; returns the step mart."""
-    return builds.funnel_mart_build(spark, root, _warehouse(spark, root))
+    return builds.funnel_mart_build(spark, root, warehouse_dir(spark, root))
 
 
 def experiment_mart_build(spark, root):
     """Builds and stores the experiment results mart; returns it as written."""
-    return builds.experiment_mart_build(spark, root, _warehouse(spark, root))
+    return builds.experiment_mart_build(spark, root, warehouse_dir(spark, root))
 
 
 def funnel_analysis_report(spark, root):
-    """The funnel analysis in long rows, read from freshly built marts."""
-    return builds.funnel_analysis_report(spark, root, _warehouse(spark, root))
+    """Builds the funnel marts, then gives the funnel analysis in long rows from the stored tables."""
+    builds.funnel_mart_build(spark, root, warehouse_dir(spark, root))
+    return builds.funnel_analysis_report(spark, warehouse_dir(spark, root))
 
 
 def layered_views(spark, root):

@@ -98,28 +98,21 @@ def contaminated_users(summary: DataFrame) -> DataFrame:
     return summary.where(is_contaminated()).select("user_id", F.col("valid_rows").cast("bigint"))
 
 
-# Users with more valid rows than this are handled without a shuffle on their id.
-HOT_USER_ROWS = 10_000_000
+# Parts into which the rows of each user are dealt when contaminated users are removed.
+USER_PARTS = 32
 
 
-def exclude_contaminated(valid: DataFrame, summary: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def exclude_contaminated(valid: DataFrame, summary: DataFrame, parts: int = USER_PARTS) -> DataFrame:
     """Valid rows of users seen in one arm only, repeats kept.
 
-    Users with more than ``hot_rows`` valid rows (a crawler, say) number at most
-    ``total rows / hot_rows``, so their ids form a list of proven size that is broadcast:
-    their rows are kept or dropped map-side and never meet in one task. The other rows
-    are anti-joined with the remaining contaminated ids by a shuffle on ``user_id`` in
-    which no key is hot.
+    An anti-join on the user and a part number taken from the row: a user who holds a large
+    share of the log (a crawler, say) is spread over ``parts`` tasks. Only the ids of
+    contaminated users are repeated, once per part.
     """
-    hot = summary.where(F.col("valid_rows") > hot_rows).select(
-        "user_id", is_contaminated().alias("contaminated"))
-    hot_ids = F.broadcast(hot)
-    hot_rows_kept = (valid.join(hot_ids, "user_id", "inner").where(~F.col("contaminated"))
-                     .select(*EXPOSURE_COLUMNS))
-    cold_bad = summary.where(is_contaminated() & (F.col("valid_rows") <= hot_rows)).select("user_id")
-    cold_rows_kept = (valid.join(hot_ids, "user_id", "left_anti")
-                      .join(cold_bad, "user_id", "left_anti").select(*EXPOSURE_COLUMNS))
-    return cold_rows_kept.unionByName(hot_rows_kept)
+    part = F.pmod(F.xxhash64("event_timestamp", "converted"), F.lit(parts)).cast("int")
+    removed = summary.where(is_contaminated()).select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return valid.withColumn("part", part).join(removed, ["user_id", "part"], "left_anti").select(*EXPOSURE_COLUMNS)
 
 
 def first_exposure(summary: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
@@ -161,13 +154,6 @@ def experiment_results(enriched: DataFrame, unknown: str = UNKNOWN_COUNTRY) -> D
                            F.coalesce(F.col("country"), F.lit(unknown)).alias("country"))
 
 
-def clean_experiment(exposures: DataFrame, countries: DataFrame,
-                     pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
-    """Staged exposures and countries -> experiment results, in one plan."""
-    summary = exposure_summary(exposures.where(is_valid(pairs)), pairs)
-    return experiment_results(country_enrichment(first_exposure(summary, pairs), countries))
-
-
 def cohort_filter(results: DataFrame, arm: str = "treatment", country: str | None = "US") -> DataFrame:
     """Clean users of one arm, optionally within one country (exact match)."""
     cond = F.col("experiment_group") == F.lit(arm)

@@ -138,15 +138,15 @@ def layered_views(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def funnel_analysis_report(spark: SparkSession, raw_root: str, warehouse: str) -> DataFrame:
-    """The funnel analysis as one long table, read from freshly built marts.
+def funnel_analysis_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The funnel analysis as one long table, read from the stored marts without rebuilding them.
 
     Sections: ``transition`` (users lost and drop-off per step change), ``device_rollup``
     and ``gender_rollup`` (summed counts and recomputed rates), ``metrics_long`` (the
     rollup rates in long form) and ``bottleneck`` (the worst transition).
     Columns: ``section, segment, variable, value``.
     """
-    metrics = funnel_mart_build(spark, raw_root, warehouse)
+    metrics = read_stored(spark, warehouse, "mart_funnel_metrics")
     segments = read_stored(spark, warehouse, "mart_funnel_segments")
     transitions = FN.funnel_transitions(metrics)
     dev, gen = SG.device_rollup(segments), SG.gender_rollup(segments)

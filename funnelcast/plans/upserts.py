@@ -7,9 +7,8 @@ batch merged twice, or re-merged after a stop, changes nothing. The state keeps
 keys the mart does not show: visitors seen on later steps before their home row,
 and contaminated users, who must stay out when a later batch repeats one arm.
 
-Each merge writes the next state version as its own folder (``state/b=NNNNN``) from
-the previous version and the batch, so a re-run of batch ``b`` rewrites the same
-folder from the same inputs. The profile and country lookups, read whole, are reduced
+Each merge starts from the newest complete state and stores the next, so a batch that is
+merged again, however old, finds its rows already counted. The profile and country lookups, read whole, are reduced
 to one row per user once per run and stored beside the state, so a batch costs a
 pass over the state and the batch, not over the lookups.
 """
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
-from funnelcast.sources.marts import read_stored, write_and_reload, write_table
+from funnelcast.sources.marts import is_stored, read_stored, write_and_reload
 from funnelcast.sources.tables import STEP_FLAGS, STEP_NAMES
 
 JOURNEY_STATE_SCHEMA = "user_id bigint, " + ", ".join(f"{f} boolean" for f in STEP_FLAGS)
@@ -63,12 +62,8 @@ def results_from_state(state: DataFrame, country_lookup: DataFrame) -> DataFrame
     return A.experiment_results(A.attach_country(A.first_exposure(clean), country_lookup))
 
 
-def _version(b: int) -> str:
-    return f"state/b={b:05d}"
-
-
-def _previous(spark: SparkSession, store: str, b: int, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema) if b == 0 else read_stored(spark, store, _version(b - 1))
+def _latest(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    return read_stored(spark, store, "state") if is_stored(spark, store, "state") else spark.createDataFrame([], schema)
 
 
 def store_profile_lookup(spark: SparkSession, store: str, users: DataFrame) -> DataFrame:
@@ -79,28 +74,26 @@ def store_country_lookup(spark: SparkSession, store: str, countries: DataFrame)
     return write_and_reload(spark, A.country_per_user(countries), store, "country_lookup")
 
 
-def merge_journey_batch(spark: SparkSession, store: str, b: int, batch_steps: DataFrame,
+def merge_journey_batch(spark: SparkSession, store: str, batch_steps: DataFrame,
                         profiles: DataFrame) -> DataFrame:
-    """Merge batch ``b`` of ``(step, user_id)`` rows and rewrite the stored journey.
+    """Merge a batch of ``(step, user_id)`` rows and rewrite the stored journey.
 
     ``profiles`` is the one-row-per-user lookup from ``store_profile_lookup``.
     """
-    state = write_and_reload(spark, merge_journey_state(_previous(spark, store, b, JOURNEY_STATE_SCHEMA), batch_steps),
-                             store, _version(b))
-    write_table(journey_from_state(state, profiles), store, "user_journey")
-    return read_stored(spark, store, "user_journey")
+    state = write_and_reload(spark, merge_journey_state(_latest(spark, store, JOURNEY_STATE_SCHEMA), batch_steps),
+                             store, "state")
+    return write_and_reload(spark, journey_from_state(state, profiles), store, "user_journey")
 
 
-def merge_exposure_batch(spark: SparkSession, store: str, b: int, batch: DataFrame,
+def merge_exposure_batch(spark: SparkSession, store: str, batch: DataFrame,
                          country_lookup: DataFrame) -> DataFrame:
-    """Merge batch ``b`` of staged exposures and rewrite the stored experiment results.
+    """Merge a batch of staged exposures and rewrite the stored experiment results.
 
     ``country_lookup`` is the one-row-per-user lookup from ``store_country_lookup``.
     """
-    state = write_and_reload(spark, merge_exposure_state(_previous(spark, store, b, EXPOSURE_STATE_SCHEMA), batch),
-                             store, _version(b))
-    write_table(results_from_state(state, country_lookup), store, "experiment_results")
-    return read_stored(spark, store, "experiment_results")
+    state = write_and_reload(spark, merge_exposure_state(_latest(spark, store, EXPOSURE_STATE_SCHEMA), batch),
+                             store, "state")
+    return write_and_reload(spark, results_from_state(state, country_lookup), store, "experiment_results")
 
 
 def apply_journey_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
@@ -108,8 +101,8 @@ def apply_journey_batches(spark: SparkSession, store: str, batches: Sequence[Dat
     """Merge every batch in order, starting from an empty journey; ``users`` are staged profiles."""
     profiles = store_profile_lookup(spark, store, users)
     out = None
-    for b, batch in enumerate(batches):
-        out = merge_journey_batch(spark, store, b, batch, profiles)
+    for batch in batches:
+        out = merge_journey_batch(spark, store, batch, profiles)
     return out
 
 
@@ -118,6 +111,6 @@ def apply_exposure_batches(spark: SparkSession, store: str, batches: Sequence[Da
     """Merge every batch in order, starting from an empty mart; ``countries`` is the staged lookup."""
     lookup = store_country_lookup(spark, store, countries)
     out = None
-    for b, batch in enumerate(batches):
-        out = merge_exposure_batch(spark, store, b, batch, lookup)
+    for batch in batches:
+        out = merge_exposure_batch(spark, store, batch, lookup)
     return out

@@ -38,7 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     visible to executors.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # The setting itself: the session's own checkpoint folder has another name in every session.
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
@@ -55,3 +56,15 @@ def work_dir(spark: SparkSession, job: str, key: str) -> str:
     """
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}/{digest}"
+
+
+WAREHOUSE_SETTING = "spark.funnelcast.warehouse"
+
+
+def warehouse_dir(spark: SparkSession, root: str) -> str:
+    """Where the marts built from ``root`` are stored, the same in every session.
+
+    The setting ``spark.funnelcast.warehouse`` is used exactly as given; without it the marts
+    lie in a folder of their own under the shared folder.
+    """
+    return spark.conf.get(WAREHOUSE_SETTING, None) or work_dir(spark, "warehouse", root)

@@ -1,14 +1,18 @@
 """Raw tables as headed CSV text under a configurable root (one folder per table).
 
-The declared schema is applied by name: with ``enforceSchema`` off, Spark compares
-each file's header with the declared column names and fails on a mismatch, and
-``FAILFAST`` turns any value that does not parse as its type into a job failure
-instead of a NULL. Empty fields are NULL; strings keep case and white space.
+Columns are matched by header name, in whatever order the files have them; all files of a
+folder must share one order. With ``enforceSchema`` off, Spark compares each file's header
+with the expected names and fails on a mismatch, and ``FAILFAST`` turns any value that does
+not parse as its type into a job failure instead of a NULL. Every value is checked whatever a
+query selects. Empty fields are NULL; strings keep case and
+white space.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelcast.sources.tables import SCHEMAS
 
@@ -29,8 +33,16 @@ def csv_options(timestamp_format: str = TIMESTAMP_FORMAT) -> dict[str, str]:
 def read_csv_table(spark: SparkSession, raw_root: str, name: str, folder: str | None = None,
                    timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """Read every CSV file under ``raw_root/folder`` (default: the table name) with ``name``'s declared schema."""
-    return (spark.read.schema(SCHEMAS[name]).options(**csv_options(timestamp_format))
-            .csv(f"{raw_root.rstrip('/')}/{folder or name}"))
+    path = f"{raw_root.rstrip('/')}/{folder or name}"
+    declared = T.StructType.fromDDL(SCHEMAS[name])
+    header = spark.read.option("header", "true").csv(path).columns
+    if sorted(header) != sorted(declared.names):
+        raise ValueError(f"{path} has columns {header}, expected {declared.names}")
+    ordered = T.StructType([declared[column] for column in header])
+    rows = spark.read.schema(ordered).options(**csv_options(timestamp_format)).csv(path)
+    columns = [F.col(f"`{column}`") for column in declared.names]
+    # Always true, but it needs every value, so that a bad one fails a query that selects no column.
+    return rows.select(*columns).where(F.pmod(F.xxhash64(*columns), F.lit(2)) < 2)
 
 
 def read_exposures_csv(spark: SparkSession, raw_root: str, folder: str = "ab_exposures",

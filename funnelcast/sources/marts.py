@@ -1,32 +1,59 @@
-"""Stored tables: marts and intermediate relations written as Parquet datasets.
+"""Stored tables: marts and intermediate relations as complete Parquet versions.
 
-A build replaces a table's content in full (``overwrite``); nothing is ever appended
-to a mart. Re-running a stopped build therefore leaves the tables of one clean build.
-Reading a table back after writing it also cuts the lineage, so later steps start
-from durable files rather than recomputing (or losing, with an executor) upstream work.
+Every write makes a new version folder, and a table's content is its newest version that was
+written to the end. A failed write therefore leaves the earlier content in place, and results
+that were read from an earlier version stay readable after a rebuild. Versions that nobody
+reads any more can be deleted at any time. Reading a table back after writing it also cuts
+the lineage, so later steps start from durable files.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+_VERSION = re.compile(r"v(\d{8})-\w+")
+
 
 def table_dir(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
+def _versions(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """Version folders in the order of writing, each with whether it is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in store.listStatus(path))
+    return [(name, store.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")))
+            for name in names if _VERSION.fullmatch(name)]
+
+
 def write_table(df: DataFrame, warehouse: str, name: str) -> str:
-    """Replace table ``name`` under ``warehouse`` with ``df``; returns its folder."""
-    path = table_dir(warehouse, name)
-    df.write.mode("overwrite").parquet(path)
+    """Replace table ``name`` under ``warehouse`` with ``df``; returns the new version's folder."""
+    folder = table_dir(warehouse, name)
+    versions = _versions(df.sparkSession, folder)
+    number = int(_VERSION.fullmatch(versions[-1][0])[1]) + 1 if versions else 1
+    path = f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     return path
 
 
+def is_stored(spark: SparkSession, warehouse: str, name: str) -> bool:
+    return any(complete for _, complete in _versions(spark, table_dir(warehouse, name)))
+
+
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a stored table back (the mart scan)."""
-    return spark.read.parquet(table_dir(warehouse, name))
+    """Read the newest complete version of a stored table."""
+    folder = table_dir(warehouse, name)
+    complete = [version for version, done in _versions(spark, folder) if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete version of {name} in {folder}")
+    return spark.read.parquet(f"{folder}/{complete[-1]}")
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> DataFrame:
-    write_table(df, warehouse, name)
-    return read_stored(spark, warehouse, name)
+    return spark.read.parquet(write_table(df, warehouse, name))

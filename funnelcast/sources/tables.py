@@ -9,6 +9,7 @@ into the scan, and fails loudly when a file's types drift.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # The four funnel steps in order: short step tag, raw table, journey flag, report label.
 STEPS = (
@@ -43,8 +44,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table under ``root`` with its declared schema; a missing column is an error."""
+    path, declared = table_path(root, name), T.StructType.fromDDL(SCHEMAS[name])
+    if missing := set(declared.names) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> dict[str, DataFrame]:

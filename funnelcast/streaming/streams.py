@@ -2,18 +2,20 @@
 
 Pattern: a streaming ``groupBy(key).agg(...)`` with combinable aggregates keeps the
 per-key state in Spark's checkpointed state store. Each micro-batch emits, in update
-mode, the keys whose state changed; ``foreachBatch`` writes them to
-``<changes>/batch_id=N``, overwriting that folder, so a batch replayed after a restart
-rewrites the same files. The current table is the latest change per key. No
+mode, the keys whose state changed; ``foreachBatch`` merges them into the stored ``state``
+table, which always holds each key once, and stores the tables derived from it. A batch
+replayed after a restart carries whole states, so merging it again changes nothing. No
 watermark is set: rows count however late they arrive, NULL timestamps included.
 
+Each micro-batch rewrites the state table; set the trigger interval accordingly.
+
 At scale, use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so per-user state lives off-heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import staging as ST
+from funnelcast.sources.marts import is_stored, read_stored, write_and_reload, write_table
 from funnelcast.sources.tables import SCHEMAS, STEP_FLAGS, STEP_NAMES
 
 
@@ -33,31 +36,33 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trig
     return reader.parquet(source_dir)
 
 
-def keyed_state_stream(updates: DataFrame, keys: Sequence[str], aggs: Sequence[Column], changes_dir: str,
-                       checkpoint_dir: str, name: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Start a query keeping ``aggs`` per ``keys`` and logging changed keys per batch."""
-    state = updates.groupBy(*keys).agg(*aggs)
+def keyed_state_stream(updates: DataFrame, keys: Sequence[str], aggs: Sequence[Column], store: str,
+                       checkpoint_dir: str, available_now: bool = False,
+                       derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> StreamingQuery:
+    """Start a query keeping ``aggs`` per ``keys`` in the table ``state`` under ``store``.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir.rstrip('/')}/batch_id={batch_id}")
+    ``derived`` names further tables that are stored after every micro-batch, each made from
+    the state.
+    """
+    changes = updates.groupBy(*keys).agg(*aggs)
 
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(sink))
-    if name:
-        writer = writer.queryName(name)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_new", F.lit(True))
+        if is_stored(spark, store, "state"):
+            rows = rows.unionByName(read_stored(spark, store, "state").withColumn("_new", F.lit(False)))
+        values = [c for c in batch.columns if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_state"))
+        state = write_and_reload(spark, latest.select(*keys, "_state.*"), store, "state")
+        for name, table in (derived or {}).items():
+            write_table(table(state), store, name)
+
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_state(spark: SparkSession, changes_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The latest logged state of every key: the change with the highest batch id."""
-    changes = spark.read.parquet(changes_dir)
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("s"))
-    return latest.select(*keys, *[F.col(f"s.{v}").alias(v) for v in values])
-
-
 # --- experiment results ---------------------------------------------------------------------
 
 def exposure_state_aggs() -> list[Column]:
@@ -67,26 +72,29 @@ def exposure_state_aggs() -> list[Column]:
                            F.col("converted").alias("converted"))).alias("first")]
 
 
-def start_exposure_state(spark: SparkSession, source_dir: str, changes_dir: str, checkpoint_dir: str,
-                         files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
-    """Keep, per user, the arms seen on valid rows and the first valid exposure."""
+def start_exposure_state(spark: SparkSession, source_dir: str, store: str, checkpoint_dir: str,
+                         files_per_trigger: int | None = None, available_now: bool = False,
+                         countries: DataFrame | None = None) -> StreamingQuery:
+    """Keep, per user, the arms seen on valid rows and the first valid exposure.
+
+    With ``countries`` the table ``experiment_results`` is stored too and equals, after every
+    micro-batch, the results of all rows so far.
+    """
     valid = A.valid_assignments(ST.stage_exposures(read_stream(spark, source_dir, "ab_exposures", files_per_trigger)))
-    return keyed_state_stream(valid, ["user_id"], exposure_state_aggs(), changes_dir, checkpoint_dir,
-                              available_now=available_now)
+    derived = {} if countries is None else {
+        "experiment_results": lambda state: A.experiment_results(A.country_enrichment(_first(state), countries))}
+    return keyed_state_stream(valid, ["user_id"], exposure_state_aggs(), store, checkpoint_dir,
+                              available_now=available_now, derived=derived)
 
 
-def experiment_results_from_changes(spark: SparkSession, changes_dir: str, countries: DataFrame) -> DataFrame:
-    """The current experiment results: clean users' first exposures with country."""
-    state = current_state(spark, changes_dir, ["user_id"]).select("user_id", F.lit(1).alias("valid_rows"),
-                                                                   "arm_lo", "arm_hi", "first")
-    return A.experiment_results(A.country_enrichment(A.first_exposure(state), countries))
+def _first(state: DataFrame) -> DataFrame:
+    """The first exposures of the users whose stored state is clean."""
+    return A.first_exposure(state.withColumn("valid_rows", F.lit(1)))
 
 
-def arm_conversion_from_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
+def arm_conversion_from_state(spark: SparkSession, store: str) -> DataFrame:
     """Current clean users, conversions and rate per arm."""
-    state = current_state(spark, changes_dir, ["user_id"]).select("user_id", F.lit(1).alias("valid_rows"),
-                                                                   "arm_lo", "arm_hi", "first")
-    return (A.first_exposure(state).groupBy("experiment_group")
+    return (_first(read_stored(spark, store, "state")).groupBy("experiment_group")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("converted").cast("bigint").alias("conversions"))
             .select("experiment_group", "n", "conversions",
                     F.try_divide(F.col("conversions").cast("double"), F.col("n")).alias("rate")))
@@ -94,7 +102,7 @@ def arm_conversion_from_changes(spark: SparkSession, changes_dir: str) -> DataFr
 
 # --- funnel counts -------------------------------------------------------------------------
 
-def start_journey_state(spark: SparkSession, step_dirs: dict[str, str], changes_dir: str, checkpoint_dir: str,
+def start_journey_state(spark: SparkSession, step_dirs: dict[str, str], store: str, checkpoint_dir: str,
                         files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Keep, per visitor, one flag per step table seen, whichever stream delivers first."""
     streams = [read_stream(spark, step_dirs[s], f"{s}_page_visits", files_per_trigger)
@@ -103,27 +111,27 @@ def start_journey_state(spark: SparkSession, step_dirs: dict[str, str], changes_
     for s in streams[1:]:
         union = union.unionByName(s)
     aggs = [F.max(F.col("step") == F.lit(s)).alias(f) for s, f in zip(STEP_NAMES, STEP_FLAGS)]
-    return keyed_state_stream(union, ["user_id"], aggs, changes_dir, checkpoint_dir, available_now=available_now)
+    return keyed_state_stream(union, ["user_id"], aggs, store, checkpoint_dir, available_now=available_now)
 
 
-def funnel_counts_from_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
-    state = current_state(spark, changes_dir, ["user_id"])
+def funnel_counts_from_state(spark: SparkSession, store: str) -> DataFrame:
+    state = read_stored(spark, store, "state")
     return FN.funnel_step_counts(state.where(F.col(STEP_FLAGS[0])))
 
 
 # --- daily exposures -----------------------------------------------------------------------
 
-def start_daily_exposures(spark: SparkSession, source_dir: str, changes_dir: str, checkpoint_dir: str,
+def start_daily_exposures(spark: SparkSession, source_dir: str, store: str, checkpoint_dir: str,
                           files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Keep raw row counts per (day, group label, user); late rows land in their own day."""
     raw = read_stream(spark, source_dir, "ab_exposures", files_per_trigger).select(
         F.to_date("timestamp").alias("day"), F.col("group"), F.col("user_id"))
     return keyed_state_stream(raw, ["day", "group", "user_id"], [F.count(F.lit(1)).alias("rows")],
-                              changes_dir, checkpoint_dir, available_now=available_now)
+                              store, checkpoint_dir, available_now=available_now)
 
 
-def daily_exposures_from_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
+def daily_exposures_from_state(spark: SparkSession, store: str) -> DataFrame:
     """Exposures (repeats counted) and distinct non-NULL users per (day, group)."""
-    state = current_state(spark, changes_dir, ["day", "group", "user_id"])
+    state = read_stored(spark, store, "state")
     return state.groupBy("day", "group").agg(F.sum("rows").cast("bigint").alias("exposures"),
                                              F.count("user_id").cast("bigint").alias("users"))

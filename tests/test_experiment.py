@@ -27,14 +27,14 @@ def test_cleaning_keeps_expected_users(spark, exp_root):
     assert kept == {1, 2, 5, 6}
 
 
-@pytest.mark.parametrize("hot_rows", [0, 1, 10_000_000])
-def test_exclusion_same_whichever_users_count_as_hot(spark, hot_rows):
+@pytest.mark.parametrize("parts", [1, 32])
+def test_exclusion_with_heavy_users(spark, parts):
     # made-up heavy users for the test: 50 has one arm only, 51 appears in both arms
     rows = EXPOSURES + [(50, ts("2017-01-03 10:00:00"), "control", "old_page", i % 2) for i in range(6)] + \
         [(51, ts("2017-01-03 10:00:00"), arm, page, 0) for arm, page in ARM_PAGES for _ in range(3)]
     root = write_root(spark, {"ab_exposures": rows})
     valid = A.valid_assignments(jobs.staged_exposures(spark, root))
-    got = A.exclude_contaminated(valid, A.exposure_summary(valid), hot_rows=hot_rows)
+    got = A.exclude_contaminated(valid, A.exposure_summary(valid), parts=parts)
     ids = [r.user_id for r in got.collect()]
     assert sorted(set(ids)) == [1, 2, 5, 6, 50] and ids.count(50) == 6 and ids.count(5) == 2
 
@@ -148,9 +148,10 @@ def test_rounding_halves_away_from_zero(spark):
         X.round_half_away("x", 2).alias("r2"), X.safe_percent(F.lit(23), F.lit(4000)).alias("p"),
         X.safe_percent(F.lit(1), F.lit(0)).alias("z"))
     got = [tuple(r) for r in df.collect()]
-    # 2.675 and -0.125 round away from zero; the double nearest 0.575 lies just below the half.
-    assert [g[0] for g in got] == [2.68, -0.13, 0.57, 0.33]
-    assert got[0][1] == 0.57 and got[0][2] is None
+    assert [g[0] for g in got] == [2.68, -0.13, 0.58, 0.33]
+    assert got[0][1] == 0.58 and got[0][2] is None
+    eighths = spark.range(1).select(X.safe_percent(F.lit(323), F.lit(8000), 3).alias("p"))
+    assert eighths.first().p == 4.038
 
 
 def test_subgroups_skip_small_arms_and_use_corrected_level(spark):
@@ -167,8 +168,8 @@ def test_subgroups_skip_small_arms_and_use_corrected_level(spark):
     bon = {r.country: r for r in jobs.subgroup_bonferroni(spark, root).collect()}
     assert set(eff) == {"US", "UK"} == set(bon)
     assert eff["US"].significant == "Yes" and bon["US"].significant == "Yes"
-    p_uk = eff["UK"].p_value
-    assert 0.05 / 3 < p_uk < 0.05 or eff["UK"].significant == bon["UK"].significant
+    # 10% against 18% of 150 users each: p is about 0.046, below 0.05 but above a third of it.
+    assert eff["UK"].significant == "Yes" and bon["UK"].significant == "No"
     assert eff["US"].lift_pp == 10.0 and eff["US"].cr_control_pct == 10.0
     assert jobs.familywise_error(spark, root).collect()[0].tested == 2
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from funnelcast import jobs
 from funnelcast.operators.staging import stage_countries, stage_exposures, stage_steps, stage_users
 from funnelcast.plans import upserts
+from funnelcast.sources.marts import read_stored
 from funnelcast.sources.tables import read_table, step_tables
 from funnelcast.streaming import streams
 from tests.builders import COUNTRIES, EXPOSURES, funnel_tables, ts, write_root
@@ -34,26 +35,28 @@ def test_exposure_merge_removes_new_contamination_and_takes_earlier_rows(spark):
     early = staged.where(F.col("event_timestamp") < F.lit(ts("2017-01-06 00:00:00")))
     store = tempfile.mkdtemp(prefix="exp-")
     lookup = upserts.store_country_lookup(spark, store, countries)
-    after_first = {r.user_id for r in upserts.merge_exposure_batch(spark, store, 0, late_first, lookup).collect()}
+    after_first = {r.user_id for r in upserts.merge_exposure_batch(spark, store, late_first, lookup).collect()}
     assert 4 in after_first  # only the treatment row of user 4 seen so far
     out = upserts.apply_exposure_batches(spark, store, [late_first, early, early], countries)
     assert rows(out) == rows(jobs.experiment_results(spark, root))
+    again = upserts.merge_exposure_batch(spark, store, late_first, lookup)
+    assert rows(again) == rows(out)
 
 
 def test_streams_survive_restart(spark):
     root = write_root(spark, {**funnel_tables(), "ab_exposures": EXPOSURES, "user_countries": COUNTRIES})
     run = tempfile.mkdtemp(prefix="stream-")
     exposures = read_table(spark, root, "ab_exposures")
-    exposures.where(F.col("user_id") <= 4).write.parquet(f"{run}/src/a")
-    q = streams.start_exposure_state(spark, f"{run}/src/*", f"{run}/changes", f"{run}/ckpt", 1, available_now=True)
-    q.awaitTermination()
-    exposures.where(F.col("user_id") > 4).write.parquet(f"{run}/src/b")
-    q = streams.start_exposure_state(spark, f"{run}/src/*", f"{run}/changes", f"{run}/ckpt", 1, available_now=True)
-    q.awaitTermination()
     countries = stage_countries(read_table(spark, root, "user_countries"))
-    assert rows(streams.experiment_results_from_changes(spark, f"{run}/changes", countries)) == \
-        rows(jobs.experiment_results(spark, root))
-    assert rows(streams.arm_conversion_from_changes(spark, f"{run}/changes")) == rows(jobs.arm_conversion(spark, root))
+    so_far = {"a": F.col("user_id") <= 4, "b": F.col("user_id") > 4}
+    for part, users in so_far.items():
+        exposures.where(users).write.parquet(f"{run}/src/{part}")
+        streams.start_exposure_state(spark, f"{run}/src/*", f"{run}/changes", f"{run}/ckpt", 1, available_now=True,
+                                     countries=countries).awaitTermination()
+        seen = write_root(spark, {"user_countries": COUNTRIES, "ab_exposures": [
+            tuple(r) for r in spark.read.parquet(f"{run}/src/*").collect()]})
+        assert rows(read_stored(spark, f"{run}/changes", "experiment_results")) == rows(jobs.experiment_results(spark, seen))
+    assert rows(streams.arm_conversion_from_state(spark, f"{run}/changes")) == rows(jobs.arm_conversion(spark, root))
 
     dirs = {}
     for step, table in (("home", "home_page_visits"), ("search", "search_page_visits"),
@@ -61,10 +64,10 @@ def test_streams_survive_restart(spark):
         read_table(spark, root, table).write.parquet(f"{run}/steps_{step}/a")
         dirs[step] = f"{run}/steps_{step}/*"
     streams.start_journey_state(spark, dirs, f"{run}/jchanges", f"{run}/jckpt", 1, available_now=True).awaitTermination()
-    assert rows(streams.funnel_counts_from_changes(spark, f"{run}/jchanges")) == rows(jobs.funnel_step_counts(spark, root))
+    assert rows(streams.funnel_counts_from_state(spark, f"{run}/jchanges")) == rows(jobs.funnel_step_counts(spark, root))
 
     streams.start_daily_exposures(spark, f"{run}/src/*", f"{run}/dchanges", f"{run}/dckpt", 1,
                                   available_now=True).awaitTermination()
-    daily = {(r.day, r.group): (r.exposures, r.users) for r in streams.daily_exposures_from_changes(spark, f"{run}/dchanges").collect()}
+    daily = {(r.day, r.group): (r.exposures, r.users) for r in streams.daily_exposures_from_state(spark, f"{run}/dchanges").collect()}
     assert sum(e for e, _ in daily.values()) == len(EXPOSURES)
     assert daily[(ts("2017-01-08 00:00:00").date(), "treatment")] == (1, 1)

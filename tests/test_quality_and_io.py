@@ -8,8 +8,8 @@ from funnelcast import jobs
 from funnelcast.functions.casts import strict_casts
 from funnelcast.operators import quality as Q
 from funnelcast.plans import builds
-from funnelcast.sources.csv import read_exposures_csv, write_csv
-from funnelcast.sources.marts import read_stored
+from funnelcast.sources.csv import read_csv_table, read_exposures_csv, write_csv
+from funnelcast.sources.marts import read_stored, write_table
 from tests.builders import COUNTRIES, EXPOSURES, funnel_tables, ts, write_root
 
 
@@ -34,7 +34,6 @@ def test_quality_counts_on_failing_input(spark):
     assert report[("stg_countries", "user_id", "unique")] == 3
     assert report[("stg_countries", "country", "accepted_values")] == 2      # GB, us
     assert report[("mart_funnel_metrics", "step", "unique")] == 0
-    assert report[("int_experiment", "country", "not_null")] if ("int_experiment", "country", "not_null") in report else True
     assert report[("mart_experiment_results", "experiment_group", "accepted_values")] == 0
 
 
@@ -82,18 +81,55 @@ def test_csv_round_trip_and_failures(spark):
     with open(f"{bad_header}/ab_exposures/part.csv", "w") as f:
         f.write("user_id,ts,group,landing_page,converted\n1,2026-03-02 00:00:00.000000,control,old_page,0\n")
     with pytest.raises(Exception):
-        read_exposures_csv(spark, bad_header).collect()
+        read_exposures_csv(spark, bad_header).count()
 
     bad_value = tempfile.mkdtemp(prefix="csv-")
     os.makedirs(f"{bad_value}/ab_exposures")
     with open(f"{bad_value}/ab_exposures/part.csv", "w") as f:
         f.write("user_id,timestamp,group,landing_page,converted\nabc,2026-03-02 00:00:00.000000,control,old_page,0\n")
     with pytest.raises(Exception):
-        read_exposures_csv(spark, bad_value).collect()
+        read_exposures_csv(spark, bad_value).count()
+    with pytest.raises(Exception):
+        read_exposures_csv(spark, bad_value).select("group").collect()
+
+
+def test_csv_columns_in_another_order(spark):
+    raw = tempfile.mkdtemp(prefix="csv-")
+    os.makedirs(f"{raw}/user_countries")
+    with open(f"{raw}/user_countries/part.csv", "w") as f:
+        f.write("country,user_id\nUS,7\n")
+    assert [tuple(r) for r in read_csv_table(spark, raw, "user_countries").collect()] == [(7, "US")]
+
+
+def test_parquet_without_a_column_fails(spark):
+    root = tempfile.mkdtemp(prefix="renamed-")
+    spark.range(3).selectExpr("id AS user_id", "'US' AS land").write.parquet(f"{root}/user_countries.parquet")
+    with pytest.raises(ValueError, match="country"):
+        jobs.read_table(spark, root, "user_countries")
+
+
+def test_stored_tables_survive_sessions_failures_and_rebuilds(spark):
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    write_table(spark.range(3), warehouse, "mart")
+    before = read_stored(spark.newSession(), warehouse, "mart")
+    with pytest.raises(Exception):
+        write_table(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).alias("id")), warehouse, "mart")
+    assert read_stored(spark, warehouse, "mart").count() == 3
+    write_table(spark.range(5), warehouse, "mart")
+    assert before.count() == 3 and read_stored(spark, warehouse, "mart").count() == 5
+
+
+def test_analysis_reads_stored_marts_only(spark):
+    root = write_root(spark, funnel_tables())
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    with pytest.raises(FileNotFoundError):
+        builds.funnel_analysis_report(spark, warehouse)
+    builds.funnel_mart_build(spark, root, warehouse)
+    sections = {r.section for r in builds.funnel_analysis_report(spark, warehouse).collect()}
+    assert sections == {"transition", "device_rollup", "gender_rollup", "metrics_long", "bottleneck"}
 
 
 def test_csv_tables_of_every_kind(spark):
-    from funnelcast.sources.csv import read_csv_table
     from funnelcast.sources.tables import RAW_TABLES
     root = write_root(spark, {**funnel_tables(), "ab_exposures": EXPOSURES, "user_countries": COUNTRIES})
     raw = tempfile.mkdtemp(prefix="csv-")
@@ -121,6 +157,9 @@ def test_approximate_counts_exact_when_small(spark):
     assert approx == {"home": 8.0, "search": 3.0, "payment": 3.0, "confirmation": 1.0}
     users = {r.group: r.approx_users for r in jobs.approx_exposed_users(spark, root).collect()}
     assert users == {"control": 4.0, "treatment": 5.0}
+    empty = write_root(spark, {**funnel_tables(search=()), "ab_exposures": [(None, None, "lost", "old_page", 0)]})
+    assert {r.step: r.approx_visitors for r in jobs.approx_step_visitors(spark, empty).collect()}["search"] == 0.0
+    assert [tuple(r) for r in jobs.approx_exposed_users(spark, empty).collect()] == [("lost", 0.0)]
 
 
 def test_approximate_counts_within_two_percent(spark):
