@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
 Card numbers, phone numbers, social security numbers, IPv4 addresses, dates, e-mail
-addresses and access tokens are found by pattern and checked (Luhn sum and issuer, octet
+addresses, access keys and tokens are found by pattern and checked (Luhn sum and issuer, octet
 and calendar ranges), so look-alikes stay as they are. Each value is then permuted within
 its own format by a keyed Feistel network: half of the value is shifted by a hash of the
 other half, in turns. That is one-to-one, so equal values stay equal across documents and
@@ -24,7 +24,11 @@ SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PHONE = r"(?<![\w+])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?!\w)"
 TOKEN = (r"(?<![\w+/-])(?=[\w+/-]{16})"
          r"(?<=(?:token|secret|password|passwd|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\w+/-]++")
-_ALL = "|".join((EMAIL, IPV4, DATE, CARD, SSN, PHONE, TOKEN))
+# Access keys that their first four characters give away.
+ACCESS_KEY = r"(?<!\w)(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36})(?!\w)"
+_ALL = "|".join((EMAIL, IPV4, DATE, CARD, SSN, PHONE, ACCESS_KEY, TOKEN))
+# Every text with a value to replace has one of these.
+_HINT = "[0-9@=:]|A[KS]IA|gh[oprsu]_"
 # Leading digits of card issuers.
 ISSUER = r"^(?:4|5[1-5]|2(?:22[1-9]|2[3-9]|[3-6]|7[01]|720)|3[47]|3(?:0[0-5]|[68])|35|6(?:011|4[4-9]|5|2))"
 
@@ -137,7 +141,9 @@ def pseudonym(key: str, value: Column) -> Column:
     return (F.when(value.contains("@"), F.concat(_any_symbols(key, "email", name), F.lit("@"), host))
             .when(whole(IPV4), _ipv4(key, value)).when(whole(DATE), _date(key, value))
             .when(whole(CARD), _card(key, value)).when(whole(SSN), _any_symbols(key, "ssn", value))
-            .when(whole(PHONE), _phone(key, value)).otherwise(_any_symbols(key, "token", value)))
+            .when(whole(PHONE), _phone(key, value))
+            .when(whole(ACCESS_KEY), F.concat(F.substr(value, F.lit(1), F.lit(4)), _any_symbols(key, "access", F.substr(value, F.lit(5)))))
+            .otherwise(_any_symbols(key, "token", value)))
 
 
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
@@ -147,7 +153,7 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     null with nothing replaced. All other columns stay, except an earlier ``n_replaced``.
     """
     columns = [c for c in documents.columns if c != "n_replaced"]
-    found = F.when(F.col("text").rlike("[0-9@=:]"), F.regexp_extract_all("text", F.lit(_ALL), F.lit(0)))
+    found = F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(_ALL), F.lit(0)))
     rows = documents.select(*columns, F.coalesce(found, F.array().cast("array<string>")).alias("_found"))
     rows = rows.withColumn("_new", F.transform("_found", lambda value: pseudonym(key, value)))
     joined = F.array_join(F.zip_with(F.split("text", _ALL, -1), F.concat("_new", F.array(F.lit(""))),
