@@ -488,28 +488,46 @@ def report_labels(spark, root):
         "verdict")
 
 
-def opportunity_sizing(spark, root, lift_pp: float = 2.0):
-    """Extra monthly conversions for a ``lift_pp`` lift in each known device segment.
+def _device_traffic(spark, root):
+    """The device rollup with each device's share of home traffic and of the experiment's monthly users.
 
-    The funnel rollup and the experiment's monthly traffic meet only as totals: the
-    one-row projection is stacked under the rollup rows and spread with a window over
-    those few rows, never joined by user id.
+    The two studies meet only as totals: the one-row projection is stacked under the rollup
+    rows and spread with a window over those few rows, never joined by user id.
     """
-    roll = SG.device_rollup(_segments(spark, root)).select("device", F.col("home_users").cast("double").alias("home"),
-                                                           F.lit(None).cast("double").alias("mu"))
-    traffic = I.monthly_impact(_totals_with_span(spark, root)).select(
-        F.lit(None).cast("string").alias("device"), F.lit(None).cast("double").alias("home"),
-        F.col("monthly_users").alias("mu"))
+    roll = SG.device_rollup(_segments(spark, root))
+    traffic = I.monthly_impact(_totals_with_span(spark, root)).select("monthly_users")
     everything = Window.partitionBy()
-    return (roll.unionByName(traffic)
-            .select("device", "home", F.max("mu").over(everything).alias("monthly_users"),
-                    F.sum("home").over(everything).alias("known_home"))
+    share = X.ratio("home_users", F.sum("home_users").over(everything))
+    return (roll.unionByName(traffic, allowMissingColumns=True)
+            .select(*roll.columns, share.alias("traffic_share"), F.max("monthly_users").over(everything).alias("monthly_users"))
             .where(F.col("device").isNotNull())
-            .select("device", X.ratio("home", "known_home").alias("traffic_share"), "monthly_users")
-            .select("device", "traffic_share", (F.col("monthly_users") * F.col("traffic_share")).alias("segment_monthly_users"),
-                    F.lit(float(lift_pp)).alias("lift_pp"))
-            .select("device", "traffic_share", "segment_monthly_users", "lift_pp",
-                    (F.col("segment_monthly_users") * F.col("lift_pp") / F.lit(100.0)).alias("extra_conversions")))
+            .withColumn("segment_monthly_users", F.col("monthly_users") * F.col("traffic_share")))
+
+
+def opportunity_sizing(spark, root, lift_pp: float = 2.0):
+    """Extra monthly conversions for a ``lift_pp`` lift in each known device segment."""
+    return (_device_traffic(spark, root)
+            .select("device", "traffic_share", "segment_monthly_users", F.lit(float(lift_pp)).alias("lift_pp"))
+            .withColumn("extra_conversions", F.col("segment_monthly_users") * F.col("lift_pp") / F.lit(100.0)))
+
+
+def followup_test_plan(spark, root, lift: float = 0.02):
+    """Per device, the users and days a next test needs to show that ``lift`` more payers confirm."""
+    return (_device_traffic(spark, root)
+            .select("device", X.ratio("confirmation_users", "payment_users").alias("base_rate"), "segment_monthly_users")
+            .select("device", "base_rate", (F.col("base_rate") + F.lit(lift)).alias("target_rate"),
+                    I.sample_size(F.col("base_rate"), lift).alias("users_per_arm"), "segment_monthly_users")
+            .withColumn("days_needed", X.ratio(F.lit(2.0 * I.MONTH_DAYS) * F.col("users_per_arm"), "segment_monthly_users")))
+
+
+def in_window_readout(spark, root):
+    """The readout over users first exposed inside the planned test window."""
+    return I.in_window_readout(_first(spark, root))
+
+
+def verdict_sensitivity(spark, root):
+    """Whether other treatments of users with several exposures would change the verdict."""
+    return I.verdict_sensitivity(A.policy_totals(valid_assignments(spark, root)))
 
 
 # --- quality ----------------------------------------------------------------------------------
@@ -574,6 +592,11 @@ def cumulative_daily_readout(spark, root):
     return daily.cumulative_daily_readout(staged_exposures(spark, root))
 
 
+def contamination_by_day(spark, root):
+    """Active and newly contaminated users per day."""
+    return daily.contamination_by_day(valid_assignments(spark, root))
+
+
 # --- builds -----------------------------------------------------------------------------------
 
 def warehouse_build(spark, root):

@@ -181,3 +181,36 @@ def cleaning_attrition(summary: DataFrame) -> DataFrame:
         total(F.when(is_clean(), F.col("valid_rows") - 1)).alias("later_rows"),
         F.count_if(is_clean()).cast("bigint").alias("clean_users"),
     )
+
+
+# Ways to treat users with several exposures: as the readout does, by the first arm seen, or
+# with conversions of later exposures counted.
+POLICIES = ("excluded", "first_touch", "ever_converted")
+
+
+def policy_totals(valid: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
+    """``policy, nc, nt, xc, xt``: users and conversions per arm under each of ``POLICIES``.
+
+    * ``excluded``: contaminated users are removed and first exposures decide.
+    * ``first_touch``: contaminated users stay, in the arm and with the outcome of their earliest
+      valid row (no time last; ties go to the smaller ``converted``, then to control).
+    * ``ever_converted``: the users of ``excluded``, converted if any of their valid rows is.
+
+    All three come from one row per user, so the log is read and shuffled once.
+    """
+    ts = F.col("event_timestamp")
+    users = valid.withColumn("arm", arm_index(pairs)).groupBy("user_id").agg(
+        F.min("arm").alias("arm_lo"), F.max("arm").alias("arm_hi"), F.max("converted").alias("ever"),
+        F.min(F.struct(ts.isNull().alias("ts_missing"), ts.alias("ts"), "converted", "arm")).alias("first"))
+    clean = F.col("arm_lo") == F.col("arm_hi")
+    counted = dict(zip(POLICIES, ((clean, F.col("first.converted")), (F.lit(True), F.col("first.converted")),
+                                  (clean, F.col("ever"))), strict=True))
+    totals = []
+    for policy, (included, converted) in counted.items():
+        for i, arm in enumerate("ct"):
+            chosen = included & (F.col("first.arm") == i)
+            totals += [F.count_if(chosen).alias(f"{policy}_n{arm}"),
+                       F.coalesce(F.sum(F.when(chosen, converted)), F.lit(0)).cast("bigint").alias(f"{policy}_x{arm}")]
+    rows = [F.struct(F.lit(policy).alias("policy"), *[F.col(f"{policy}_{n}").alias(n) for n in ("nc", "nt", "xc", "xt")])
+            for policy in POLICIES]
+    return users.agg(*totals).select(F.inline(F.array(*rows)))

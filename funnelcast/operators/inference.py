@@ -11,14 +11,15 @@ Zero denominators give NULL (``try_divide``), and a NULL p-value never passes a
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.expressions import (chi2_upper_tail_df1, normal_two_sided_p, percent, ratio,
                                               round_half_away, yes_no)
-from funnelcast.operators.assignment import ARM_PAGES, is_clean
+from funnelcast.operators.assignment import ARM_PAGES, POLICIES, is_clean
 
 ALPHA = 0.05
 Z_95 = 1.96
@@ -28,21 +29,25 @@ SUBGROUP_MIN_USERS = 100
 MONTH_DAYS = 30
 FALLBACK_DAYS = 22
 FIXED_WINDOW_DAYS = 21
-
+PLANNED_START = dt.datetime(2026, 3, 2)
 
 
 def _c(name: str) -> Column:
     return F.col(name)
 
 
-def arm_totals(results: DataFrame, by: Sequence[str] = (), control: str = ARM_PAGES[0][0],
-               treatment: str = ARM_PAGES[1][0]) -> DataFrame:
-    """``(nc, nt, xc, xt)`` per ``by`` group of a one-row-per-user table."""
+def _arm_aggregates(control: str = ARM_PAGES[0][0], treatment: str = ARM_PAGES[1][0]) -> list[Column]:
     arm = F.col("experiment_group")
-    aggs = [F.count_if(arm == F.lit(control)).cast("bigint").alias("nc"),
+    return [F.count_if(arm == F.lit(control)).cast("bigint").alias("nc"),
             F.count_if(arm == F.lit(treatment)).cast("bigint").alias("nt"),
             F.coalesce(F.sum(F.when(arm == F.lit(control), F.col("converted"))), F.lit(0)).cast("bigint").alias("xc"),
             F.coalesce(F.sum(F.when(arm == F.lit(treatment), F.col("converted"))), F.lit(0)).cast("bigint").alias("xt")]
+
+
+def arm_totals(results: DataFrame, by: Sequence[str] = (), control: str = ARM_PAGES[0][0],
+               treatment: str = ARM_PAGES[1][0]) -> DataFrame:
+    """``(nc, nt, xc, xt)`` per ``by`` group of a one-row-per-user table."""
+    aggs = _arm_aggregates(control, treatment)
     return results.groupBy(*by).agg(*aggs) if by else results.agg(*aggs)
 
 
@@ -265,19 +270,18 @@ def ship_decision(totals: DataFrame, alpha: float = ALPHA,
                     verdict(F.col("p_value"), F.col("abs_lift_pp"), alpha).alias("verdict")))
 
 
-def experiment_readout(totals_with_bounds: DataFrame, alpha: float = ALPHA, z: float = Z_95,
-                       threshold: float = PRACTICAL_THRESHOLD_PP, horizon: int = MONTH_DAYS) -> DataFrame:
-    """The whole recommendation as one row; nothing rounded."""
-    base = totals_with_bounds.select(
-        "nc", "nt", "xc", "xt", pc().alias("rate_control"), pt().alias("rate_treatment"),
+def _readout(totals: DataFrame, days: Column, also: Sequence[str] = (), alpha: float = ALPHA, z: float = Z_95,
+             threshold: float = PRACTICAL_THRESHOLD_PP, horizon: int = MONTH_DAYS) -> DataFrame:
+    """Every figure of the recommendation from arm totals and the test's length; nothing rounded."""
+    base = totals.select(
+        "nc", "nt", "xc", "xt", *also, pc().alias("rate_control"), pt().alias("rate_treatment"),
         chi2_srm().alias("chi2"), z_stat().alias("z"), abs_lift_pp().alias("abs_lift_pp"),
-        rel_lift_pct().alias("rel_lift_pct"), se_unpooled().alias("se"),
-        days_in_test(F.col("first_ts"), F.col("last_ts")).alias("days_in_test"))
+        rel_lift_pct().alias("rel_lift_pct"), se_unpooled().alias("se"), days.alias("days_in_test"))
     return (base.select(
         "*", chi2_upper_tail_df1("chi2").alias("p_srm"), normal_two_sided_p("z").alias("p_value"),
         monthly_users(F.col("days_in_test"), horizon).alias("monthly_users"))
         .select(
-            "nc", "nt", "xc", "xt", "rate_control", "rate_treatment", "chi2", "p_srm",
+            "nc", "nt", "xc", "xt", *also, "rate_control", "rate_treatment", "chi2", "p_srm",
             significant(F.col("p_srm"), alpha).alias("srm_detected"), "z", "p_value",
             significant(F.col("p_value"), alpha).alias("significant"), "abs_lift_pp", "rel_lift_pct",
             (F.col("abs_lift_pp") - F.lit(z) * F.col("se") * F.lit(100.0)).alias("ci_low_pp"),
@@ -287,6 +291,47 @@ def experiment_readout(totals_with_bounds: DataFrame, alpha: float = ALPHA, z: f
             verdict(F.col("p_value"), F.col("abs_lift_pp"), alpha).alias("verdict")))
 
 
+def experiment_readout(totals_with_bounds: DataFrame) -> DataFrame:
+    """The whole recommendation as one row, over the measured length of the test."""
+    return _readout(totals_with_bounds, days_in_test(F.col("first_ts"), F.col("last_ts")))
+
+
+def in_window_readout(first: DataFrame, start: dt.datetime = PLANNED_START, days: int = FIXED_WINDOW_DAYS) -> DataFrame:
+    """The recommendation over users first exposed in the ``days`` days from ``start``.
+
+    ``first`` holds the clean users' first exposures over the whole log. ``users_outside`` counts
+    those before or after the window or without a time.
+    """
+    ts = F.col("event_timestamp")
+    begin, end = (F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in (start, start + dt.timedelta(days=days)))
+    inside = F.coalesce((ts >= begin) & (ts < end), F.lit(False))
+    # Users outside keep their row but lose their arm, so that one aggregate counts both.
+    counted = first.select(F.when(inside, F.col("experiment_group")).alias("experiment_group"), "converted")
+    outside = F.count_if(F.col("experiment_group").isNull()).cast("bigint").alias("users_outside")
+    return _readout(counted.agg(*_arm_aggregates(), outside), F.lit(days), also=("users_outside",)).drop("days_in_test")
+
+
+def verdict_sensitivity(policies: DataFrame) -> DataFrame:
+    """The verdict under each cleaning policy, and whether it differs from the first policy's.
+
+    ``policies`` has ``policy, nc, nt, xc, xt``, as ``assignment.policy_totals`` gives them.
+    """
+    judged = _readout(policies, F.lit(FIXED_WINDOW_DAYS), also=("policy",))
+    usual = F.max(F.when(F.col("policy") == F.lit(POLICIES[0]), F.col("verdict"))).over(Window.partitionBy())
+    return judged.select("policy", "nc", "nt", "xc", "xt", "p_srm", "z", "p_value", "abs_lift_pp", "ci_low_pp",
+                         "ci_high_pp", "verdict", (F.col("verdict") != usual).alias("verdict_changed"))
+
+
+def sample_size(rate: Column, lift: float = 0.02, z_level: float = 1.959964, z_power: float = 0.841621) -> Column:
+    """Users per arm that show a rise of ``rate`` by ``lift``; NULL if that would exceed 1.
+
+    The defaults stand for a two-sided level of 0.05 and a power of 0.8.
+    """
+    target = rate + F.lit(lift)
+    spread = rate * (F.lit(1.0) - rate) + target * (F.lit(1.0) - target)
+    return F.when(target <= 1, F.lit((z_level + z_power) ** 2 / lift ** 2) * spread)
+
+
 def dashboard_readout(totals: DataFrame, alpha: float = ALPHA, z: float = Z_95,
                       days: int = FIXED_WINDOW_DAYS, horizon: int = MONTH_DAYS) -> DataFrame:
     """The dashboard's experiment summary: rates in percent and a fixed projection window."""

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.functions.expressions import percent
 from funnelcast.operators.assignment import ARM_PAGES, arm_index, is_valid
 from funnelcast.operators.inference import abs_lift_pp, p_value, srm_columns, z_stat
 
@@ -54,24 +55,17 @@ def user_timeline(exposures: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_P
 
 def cumulative_totals(exposures: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
     """``(day, nc, nt, xc, xt)`` of the clean experiment as of the end of every logged day."""
-    timeline = user_timeline(exposures, pairs)
-    c, t = F.col("arm") == 0, F.col("arm") == 1
-    conv = F.col("converted").cast("bigint")
-
-    def deltas(day_col: str, sign: int) -> DataFrame:
-        s = F.lit(sign).cast("bigint")
-        return (timeline.where(F.col(day_col).isNotNull())
-                .groupBy(F.col(day_col).alias("day"))
-                .agg(F.sum(F.when(c, s).otherwise(0)).alias("dnc"), F.sum(F.when(t, s).otherwise(0)).alias("dnt"),
-                     F.sum(F.when(c, s * conv).otherwise(0)).alias("dxc"),
-                     F.sum(F.when(t, s * conv).otherwise(0)).alias("dxt")))
-
+    c, t, conv = F.col("arm") == 0, F.col("arm") == 1, F.col("converted").cast("bigint")
+    turns = F.array(F.struct(F.col("enter_day").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(F.col("leave_day").alias("day"), F.lit(-1).alias("sign")))
+    changes = (user_timeline(exposures, pairs).select("arm", "converted", F.inline(turns)).where(F.col("day").isNotNull())
+               .groupBy("day").agg(*[F.sum(F.when(arm, F.col("sign") * n).otherwise(0)).alias(name) for name, arm, n in (
+                   ("dnc", c, F.lit(1)), ("dnt", t, F.lit(1)), ("dxc", c, conv), ("dxt", t, conv))]))
     zero = F.lit(0).cast("bigint")
     logged_days = (exposures.where(F.col("event_timestamp").isNotNull())
                    .select(F.to_date("event_timestamp").alias("day")).distinct()
                    .select("day", zero.alias("dnc"), zero.alias("dnt"), zero.alias("dxc"), zero.alias("dxt")))
-    per_day = (logged_days.unionByName(deltas("enter_day", 1)).unionByName(deltas("leave_day", -1))
-               .groupBy("day").agg(*[F.sum(d).alias(d) for d in ("dnc", "dnt", "dxc", "dxt")]))
+    per_day = logged_days.unionByName(changes).groupBy("day").agg(*[F.sum(d).alias(d) for d in ("dnc", "dnt", "dxc", "dxt")])
     # One row per calendar day: a window without a partition is fine on these few rows.
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select("day", *[F.sum(f"d{n}").over(upto).cast("bigint").alias(n) for n in ("nc", "nt", "xc", "xt")])
@@ -82,3 +76,24 @@ def cumulative_daily_readout(exposures: DataFrame, pairs: Sequence[tuple[str, st
     return (cumulative_totals(exposures, pairs)
             .select("day", "nc", "nt", "xc", "xt", z_stat().alias("z"), abs_lift_pp().alias("abs_lift_pp"))
             .select("day", "nc", "nt", "xc", "xt", "z", p_value().alias("p_value"), "abs_lift_pp"))
+
+
+def contamination_by_day(valid: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
+    """Per day of valid exposures: active users and those seen in a second arm for the first time.
+
+    A user becomes contaminated when the later of their arms first appears. Rows without a time
+    count as latest and form the NULL day. One shuffle brings each user's few distinct days together.
+    """
+    ts = F.col("event_timestamp")
+    arm_starts = [f"start_{i}" for i in range(len(pairs))]
+    users = valid.withColumn("arm", arm_index(pairs)).groupBy("user_id").agg(
+        (F.min("arm") != F.max("arm")).alias("contaminated"),
+        # Structs, since a collected set leaves out NULL itself.
+        F.collect_set(F.struct(F.to_date(ts).alias("day"))).alias("days"),
+        *[F.min(F.when(F.col("arm") == i, ts)).alias(name) for i, name in enumerate(arm_starts)])
+    all_timed = F.forall(F.array(*arm_starts), lambda t: t.isNotNull())
+    since = F.when(all_timed, F.to_date(F.greatest(*arm_starts)))
+    return (users.select("contaminated", since.alias("since"), F.inline("days"))
+            .groupBy("day").agg(F.count(F.lit(1)).alias("active_users"),
+                                F.count_if(F.col("contaminated") & F.col("day").eqNullSafe(F.col("since"))).alias("newly_contaminated"))
+            .withColumn("contaminated_pct", percent("newly_contaminated", "active_users")))

@@ -49,6 +49,14 @@ REPORTS = {
         ("gender", "male", "payment_reach_pct", 100.0), ("gender", "male", "purchase_rate_pct", 33.33)],
     "daily_srm_check": [(dt.date(2017, 1, d), c, 1 - c, 1.0, ALONE, False) for d, c in ((2, 1), (3, 0), (7, 0), (10, 1))],
     "srm_by_country": [(c, n, 1 - n, 1.0, ALONE, False) for c, n in (("CA", 0), ("UK", 0), ("US", 1), ("Unknown", 1))],
+    # User 4 enters control on the 5th and treatment on the 6th.
+    "contamination_by_day": [(dt.date(2017, 1, d), 1, int(d == 6), 100.0 * (d == 6)) for d in (2, 3, 5, 6, 7, 8, 10)],
+    # Desktop: 1 of 2 payers confirms; mobile: 0 of 1. (1.959964 + 0.841621)^2 / 0.02^2 = 19622.197
+    "followup_test_plan": [
+        ("desktop", 0.5, 0.52, pytest.approx(19622.197 * 0.4996), pytest.approx(4 / 7 * 40 / 7),
+         pytest.approx(60 * 19622.197 * 0.4996 / (4 / 7 * 40 / 7))),
+        ("mobile", 0.0, 0.02, pytest.approx(19622.197 * 0.0196), pytest.approx(3 / 7 * 40 / 7),
+         pytest.approx(60 * 19622.197 * 0.0196 / (3 / 7 * 40 / 7)))],
     "daily_exposures": [(r[1].date(), r[2], 1, 1) for r in EXPOSURES],
 }
 
@@ -98,3 +106,46 @@ def test_rate_errors_of_one_country(spark):
 def test_missing_p_value_has_no_label(spark):
     root = write_root(spark, {"ab_exposures": EXPOSURES[:1]})
     assert jobs.report_labels(spark, root).first().p_value_label is None
+
+
+def test_verdict_under_other_cleaning(spark, root):
+    """User 4 joins control unconverted by first touch; user 5 converts in a later exposure."""
+    rows = {r.policy: r for r in jobs.verdict_sensitivity(spark, root).collect()}
+    assert {p: (r.nc, r.nt, r.xc, r.xt) for p, r in rows.items()} == {
+        "excluded": (2, 2, 1, 1), "first_touch": (3, 2, 1, 1), "ever_converted": (2, 2, 1, 2)}
+    assert [r.verdict_changed for r in rows.values()] == [False] * 3
+
+
+def test_verdict_that_depends_on_later_conversions(spark):
+    """Made-up log: treatment converts only on second visits."""
+    log = [(i, ts("2026-03-03 10:00:00"), "control", "old_page", 0) for i in range(30)]
+    log += [(100 + i, ts(f"2026-03-0{day} 10:00:00"), "treatment", "new_page", day - 3) for i in range(30) for day in (3, 4)]
+    rows = {r.policy: r for r in jobs.verdict_sensitivity(spark, write_root(spark, {"ab_exposures": log})).collect()}
+    assert {p: (r.verdict, r.verdict_changed) for p, r in rows.items()} == {
+        "excluded": ("NO-GO", False), "first_touch": ("NO-GO", False), "ever_converted": ("GO", True)}
+
+
+def test_readouts_of_an_empty_log(spark):
+    root = write_root(spark, {})
+    assert [(r.nc, r.verdict, r.verdict_changed) for r in jobs.verdict_sensitivity(spark, root).collect()] == [(0, "NO-GO", False)] * 3
+    assert [(r.nc, r.users_outside, r.verdict) for r in jobs.in_window_readout(spark, root).collect()] == [(0, 0, "NO-GO")]
+    assert jobs.contamination_by_day(spark, root).collect() == []
+
+
+def test_window_of_the_planned_test(spark):
+    """The window holds its first instant but not its end; a user without a time is outside."""
+    times = ("2026-03-01 23:59:59", "2026-03-02 00:00:00", "2026-03-22 23:59:59", "2026-03-23 00:00:00", None)
+    log = [(i, ts(t), "control", "old_page", 1) for i, t in enumerate(times)]
+    log.append((9, ts("2026-03-05 00:00:00"), "treatment", "new_page", 0))
+    row = jobs.in_window_readout(spark, write_root(spark, {"ab_exposures": log})).first()
+    assert (row.nc, row.nt, row.xc, row.xt, row.users_outside) == (2, 1, 2, 0, 3)
+    assert row.monthly_users == pytest.approx(3 / 21 * 30)
+    assert row.abs_lift_pp == -100
+
+
+def test_contamination_without_a_time(spark):
+    """An arm seen only without a time comes last, so the user counts under the day without a date."""
+    log = [(1, ts("2026-03-05 08:00:00"), "control", "old_page", 0), (1, None, "treatment", "new_page", 0),
+           (2, ts("2026-03-05 09:00:00"), "control", "old_page", 0), (2, ts("2026-03-05 07:00:00"), "treatment", "new_page", 0)]
+    rows = jobs.contamination_by_day(spark, write_root(spark, {"ab_exposures": log * 2})).collect()
+    assert {tuple(r) for r in rows} == {(dt.date(2026, 3, 5), 2, 1, 50.0), (None, 1, 1, 100.0)}
