@@ -212,8 +212,7 @@ def dropoff_matrix(spark, root):
 
 def segment_metrics_long(spark, root):
     """The rollup rates of each known device and gender in long form."""
-    seg = _segments(spark, root)
-    return SG.segment_metrics_long(SG.device_rollup(seg), SG.gender_rollup(seg))
+    return SG.segment_metrics_long(_segments(spark, root))
 
 
 def segment_share_gap(spark, root):
@@ -233,17 +232,14 @@ def safe_percent(spark, root):
 
 def null_labels(spark, root):
     """How many missing segment and country values each fixed label replaces."""
-    journey = _journey(spark, root)
-    enriched = _enriched(spark, root)
-    parts = [journey.agg(F.count_if(F.col(c).isNull()).alias("labelled_rows"), F.count(F.lit(1)).alias("total_rows"))
-             .select(F.lit("int_user_journey").alias("relation"), F.lit(c).alias("column_name"),
-                     F.lit(FN.UNKNOWN_SEGMENT).alias("label"), "labelled_rows", "total_rows")
-             for c in FN.SEGMENT_DIMS]
-    parts.append(enriched.agg(F.count_if(F.col("country").isNull()).alias("labelled_rows"),
-                              F.count(F.lit(1)).alias("total_rows"))
-                 .select(F.lit("int_experiment").alias("relation"), F.lit("country").alias("column_name"),
-                         F.lit(A.UNKNOWN_COUNTRY).alias("label"), "labelled_rows", "total_rows"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    def missing(relation: DataFrame, name: str, columns, label: str) -> DataFrame:
+        counts = relation.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(label).alias("label"), F.col(c).alias("labelled_rows"),
+                         F.col("total_rows")) for c in columns]
+        return counts.select(F.lit(name).alias("relation"), F.inline(F.array(*rows)))
+
+    return (missing(_journey(spark, root), "int_user_journey", FN.SEGMENT_DIMS, FN.UNKNOWN_SEGMENT)
+            .unionByName(missing(_enriched(spark, root), "int_experiment", ("country",), A.UNKNOWN_COUNTRY)))
 
 
 def _approx_distinct(column: str, lg_entries: int):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.expressions import percent, safe_percent, title_case
@@ -25,6 +25,12 @@ def known_segments(segments: DataFrame, dim: str = "device", unknown: str = UNKN
     return segments.where(F.col(dim) != F.lit(unknown)).select(*SEGMENT_DIMS, *COUNT_COLUMNS)
 
 
+def _rollup_rates() -> list[Column]:
+    h, p, c = F.col("home_users"), F.col("payment_users"), F.col("confirmation_users")
+    return [safe_percent(p, h).alias("payment_reach_pct"), safe_percent(c, h).alias("purchase_rate_pct"),
+            safe_percent(p - c, p).alias("payment_dropoff_pct")]
+
+
 def rollup(segments: DataFrame, dim: str, with_search: bool = True,
            unknown: str = UNKNOWN_SEGMENT) -> DataFrame:
     """Counts summed over the other dimension per known value of ``dim``, rates recomputed.
@@ -34,13 +40,9 @@ def rollup(segments: DataFrame, dim: str, with_search: bool = True,
     Rates come from the summed counts, never from averaging segment rates.
     """
     counts = [c for c in COUNT_COLUMNS if with_search or c != "search_users"]
-    h, p, c = F.col("home_users"), F.col("payment_users"), F.col("confirmation_users")
     return (segments.where(F.col(dim) != F.lit(unknown))
             .groupBy(dim).agg(*[F.sum(n).cast("bigint").alias(n) for n in counts])
-            .select(dim, *counts,
-                    safe_percent(p, h).alias("payment_reach_pct"),
-                    safe_percent(c, h).alias("purchase_rate_pct"),
-                    safe_percent(p - c, p).alias("payment_dropoff_pct")))
+            .select(dim, *counts, *_rollup_rates()))
 
 
 def device_rollup(segments: DataFrame) -> DataFrame:
@@ -66,16 +68,18 @@ def selected_segment_counts(segments: DataFrame, dim: str = "device",
     return summed.select(F.col(dim).alias("segment"), F.inline(rows))
 
 
+def _by_dimension(dims: Sequence[str] = SEGMENT_DIMS) -> Column:
+    """A row's value of each dimension as ``(dimension, segment)``, so that one pass serves all dimensions."""
+    return F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in dims])
+
+
 def segment_values(segments: DataFrame, dims: Sequence[str] = SEGMENT_DIMS,
                    unknown: str = UNKNOWN_SEGMENT) -> DataFrame:
     """Known values of each dimension with their 1-based place in code-point order."""
-    parts = [segments.select(F.lit(d).alias("dimension"), F.col(d).alias("value"))
-             .where(F.col("value") != F.lit(unknown)).distinct() for d in dims]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
+    known = (segments.select(F.inline(_by_dimension(dims))).where(F.col("segment") != F.lit(unknown))
+             .select("dimension", F.col("segment").alias("value")).distinct())
     w = Window.partitionBy("dimension").orderBy("value")
-    return stacked.select("dimension", "value", F.row_number().over(w).alias("position"))
+    return known.select("dimension", "value", F.row_number().over(w).alias("position"))
 
 
 def dropoff_matrix(segments: DataFrame, genders: Sequence[str] = MATRIX_GENDERS,
@@ -90,15 +94,14 @@ def dropoff_matrix(segments: DataFrame, genders: Sequence[str] = MATRIX_GENDERS,
             .select("device", *[F.col(g).cast("double").alias(g) for g in genders]))
 
 
-def segment_metrics_long(device_roll: DataFrame, gender_roll: DataFrame,
-                         rates: Sequence[str] = ROLLUP_RATES) -> DataFrame:
+def segment_metrics_long(segments: DataFrame, rates: Sequence[str] = ROLLUP_RATES,
+                         unknown: str = UNKNOWN_SEGMENT) -> DataFrame:
     """The rollup rates of each known device and gender as ``(dimension, segment, variable, value)``."""
-    def melt(roll: DataFrame, dim: str) -> DataFrame:
-        return (roll.select(F.col(dim).alias("segment"), *rates)
-                .unpivot("segment", list(rates), "variable", "value")
-                .select(F.lit(dim).alias("dimension"), "segment", "variable",
-                        F.col("value").cast("double").alias("value")))
-    return melt(device_roll, "device").unionByName(melt(gender_roll, "gender"))
+    counts = ("home_users", "payment_users", "confirmation_users")
+    return (segments.select(*counts, F.inline(_by_dimension())).where(F.col("segment") != F.lit(unknown))
+            .groupBy("dimension", "segment").agg(*[F.sum(n).alias(n) for n in counts])
+            .select("dimension", "segment", *_rollup_rates())
+            .unpivot(["dimension", "segment"], list(rates), "variable", "value"))
 
 
 def segment_share_gap(device_roll: DataFrame) -> DataFrame:

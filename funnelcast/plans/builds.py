@@ -10,11 +10,14 @@ cleaning, and a lost executor costs at most the stage it was running.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
+from funnelcast.operators import inference as I
 from funnelcast.operators import quality as Q
 from funnelcast.operators import segments as SG
 from funnelcast.operators import staging as ST
@@ -157,7 +160,7 @@ def funnel_analysis_report(spark: SparkSession, warehouse: str) -> DataFrame:
                 .unpivot("segment", values, "variable", "value")
                 .select(F.lit(section).alias("section"), "segment", "variable", "value"))
 
-    long_rates = SG.segment_metrics_long(dev, gen).select(
+    long_rates = SG.segment_metrics_long(segments).select(
         F.lit("metrics_long").alias("section"), F.concat_ws(":", "dimension", "segment").alias("segment"),
         "variable", "value")
     return (melt(transitions, "transition", "transition")
@@ -165,3 +168,38 @@ def funnel_analysis_report(spark: SparkSession, warehouse: str) -> DataFrame:
             .unionByName(melt(gen, "gender_rollup", "gender"))
             .unionByName(long_rates)
             .unionByName(melt(FN.funnel_bottleneck(transitions), "bottleneck", "transition")))
+
+
+def _figures(report: DataFrame, section: str, item: str | None, skip: tuple[str, ...] = ()) -> DataFrame:
+    """A report's columns as rows ``section, item, metric, value, label``: numbers in value, texts in label."""
+    named = report.select(F.col(item) if item else F.lit("overall").alias("item"), *[c for c in report.columns if c != item])
+    rows = []
+    for name, kind in named.dtypes[1:]:
+        if name not in skip:
+            text = kind == "string"
+            rows.append(F.struct(F.lit(name).alias("metric"),
+                                 (F.lit(None) if text else F.col(name)).cast("double").alias("value"),
+                                 (F.col(name) if text else F.lit(None)).cast("string").alias("label")))
+    return named.select(F.lit(section).alias("section"), F.col(named.columns[0]).alias("item"), F.inline(F.array(*rows)))
+
+
+def stored_mart_dashboard(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every figure of the dashboard from the stored marts: ``section, item, metric, value, label``.
+
+    Sections: ``funnel`` per step, ``device`` and ``gender`` with users per step, ``matrix`` with
+    the payment drop-off by device and gender, ``experiment`` with the readout, and ``country``
+    with the effect per country. Nothing is rebuilt; a missing mart is an error.
+    """
+    metrics, segments, results = (read_stored(spark, warehouse, mart) for mart in MARTS)
+    totals = I.arm_totals(results)
+    sections = [_figures(metrics, "funnel", "step", skip=("step_order",))]
+    sections += [SG.selected_segment_counts(segments, dim).select(
+        F.lit(dim).alias("section"), F.col("segment").alias("item"), F.col("step").alias("metric"),
+        F.col("users").cast("double").alias("value"),
+        F.lit(None).cast("string").alias("label")) for dim in FN.SEGMENT_DIMS]
+    sections += [_figures(SG.dropoff_matrix(segments), "matrix", "device"),
+                 _figures(I.dashboard_readout(totals), "experiment", None, skip=("significant",)),
+                 _figures(I.lift(totals).select("rel_lift_pct"), "experiment", None),
+                 _figures(I.srm_check(totals).select("p_srm"), "experiment", None),
+                 _figures(I.subgroup_effects(results), "country", "country")]
+    return reduce(DataFrame.unionByName, sections)

@@ -4,8 +4,8 @@ Columns are matched by header name, in whatever order the files have them; all f
 folder must share one order. With ``enforceSchema`` off, Spark compares each file's header
 with the expected names and fails on a mismatch, and ``FAILFAST`` turns any value that does
 not parse as its type into a job failure instead of a NULL. Every value is checked whatever a
-query selects. Empty fields are NULL; strings keep case and
-white space.
+query selects. Empty fields and ``\\N`` are NULL, a quoted empty field is an empty text, and
+strings keep case and white space.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ def csv_options(timestamp_format: str = TIMESTAMP_FORMAT) -> dict[str, str]:
         "header": "true",
         "enforceSchema": "false",
         "mode": "FAILFAST",
+        "nullValue": "\\N",
         "timestampNTZFormat": timestamp_format,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -58,3 +58,13 @@ def test_results_join_reuses_user_partitioning(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert exchanges(text) == 2  # one per input table; the join adds none
+
+
+@pytest.mark.parametrize("name", ["segment_values", "segment_metrics_long", "null_labels"])
+def test_journeys_meet_profiles_once(spark, sf001, name):
+    assert len(re.findall("FileScan parquet .*device", plan(getattr(jobs, name)(spark, sf001)))) == 1
+
+
+def test_daily_readout_summarises_users_once(spark, sf001):
+    scans = re.findall("FileScan parquet .*timestamp", plan(jobs.cumulative_daily_readout(spark, sf001)))
+    assert len(scans) == 2  # users and logged days

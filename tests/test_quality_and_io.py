@@ -8,6 +8,7 @@ from funnelcast import jobs
 from funnelcast.functions.casts import strict_casts
 from funnelcast.operators import quality as Q
 from funnelcast.plans import builds
+from funnelcast.plans.csv_build import csv_warehouse_build
 from funnelcast.sources.csv import read_csv_table, read_exposures_csv, write_csv
 from funnelcast.sources.marts import read_stored, write_table
 from tests.builders import COUNTRIES, EXPOSURES, funnel_tables, ts, write_root
@@ -167,3 +168,54 @@ def test_approximate_counts_within_two_percent(spark):
     est = ids.agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 16))).collect()[0][0]
     exact = ids.distinct().count()
     assert abs(est - exact) / exact < 0.02
+
+
+def test_csv_build_sets_bad_rows_aside(spark):
+    """Exact copies count once; rows that break a check are kept apart with its name."""
+    tables = funnel_tables()
+    tables["home_page_visits"].append((1, "home_page"))
+    tables["user_profiles"] += [(8, None, "Tablet", "Male"), (1, None, "Desktop", "Female"), (2, None, "Desktop", "Male")]
+    tables |= {"ab_exposures": EXPOSURES + [EXPOSURES[0], (None, None, "", "old_page", 0), (9, None, None, "old_page", 0)],
+               "user_countries": COUNTRIES + [(5, "UK"), (2, "Uk"), (7, None)]}
+    raw, warehouse = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp(prefix="wh-")
+    root = write_root(spark, tables)
+    for name in tables:
+        write_csv(jobs.read_table(spark, root, name), f"{raw}/{name}")
+    counts = {r.relation: tuple(r)[1:] for r in csv_warehouse_build(spark, raw, warehouse).collect()}
+    assert counts == {
+        "stg_funnel_home": (9, 1, 0, 8), "stg_funnel_search": (5, 0, 0, 5), "stg_funnel_payment": (3, 0, 0, 3),
+        "stg_funnel_confirmation": (1, 0, 0, 1), "stg_users": (10, 1, 3, 6), "stg_experiment": (13, 1, 2, 10),
+        "stg_countries": (7, 0, 4, 3), "mart_funnel_metrics": (None, None, None, 4),
+        "mart_funnel_segments": (None, None, None, 5), "mart_experiment_results": (None, None, None, 4)}
+    apart = read_stored(spark, warehouse, "quarantine_stg_countries").collect()
+    assert {(r.user_id, r.country, *r.broken_checks) for r in apart} == {
+        (5, "CA", "unique user_id"), (5, "UK", "unique user_id"), (2, "Uk", "accepted_values country"), (7, None, "not_null country")}
+    apart = read_stored(spark, warehouse, "quarantine_stg_experiment").collect()
+    assert {(r.experiment_group, *r.broken_checks) for r in apart} == {
+        ("", "not_null user_id", "accepted_values experiment_group"), (None, "not_null experiment_group")}
+    report = read_stored(spark, warehouse, "quality_report")
+    assert report.count() == 43 and report.where("NOT passed").count() == 0
+
+    write_csv(spark.createDataFrame([("x", "US")], "user_id string, country string"), f"{raw}/user_countries")
+    with pytest.raises(Exception, match="user_countries"):
+        csv_warehouse_build(spark, raw, warehouse)
+    assert read_stored(spark, warehouse, "mart_experiment_results").count() == 4
+
+
+def test_dashboard_reads_stored_marts_only(spark):
+    root = write_root(spark, {**funnel_tables(), "ab_exposures": EXPOSURES, "user_countries": COUNTRIES})
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    builds.funnel_mart_build(spark, root, warehouse)
+    with pytest.raises(FileNotFoundError, match="mart_experiment_results"):
+        builds.stored_mart_dashboard(spark, warehouse)
+    builds.experiment_mart_build(spark, root, warehouse)
+    rows = builds.stored_mart_dashboard(spark.newSession(), warehouse).collect()
+    figures = {(r.section, r.item, r.metric): (r.value, r.label) for r in rows}
+    assert len(figures) == len(rows) == 4 * 4 + 2 * 2 * 4 + 2 * 3 + 14  # no country has 100 users
+    assert figures["funnel", "Payment Page", "conversion_from_home_pct"] == (37.5, None)
+    assert figures["device", "desktop", "Payment Page"] == (2.0, None)
+    assert figures["gender", "female", "Search Page"] == (2.0, None)
+    assert figures["matrix", "mobile", "female"] == (None, None)
+    assert figures["experiment", "overall", "verdict"] == (None, "NO-GO")
+    assert figures["experiment", "overall", "rel_lift_pct"] == (0.0, None)
+    assert figures["experiment", "overall", "p_srm"] == (1.0, None)
