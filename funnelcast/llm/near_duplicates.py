@@ -12,7 +12,9 @@ Jaccard similarity of at least 0.75 are linked, and links chain into components.
    them. Values that a common passage spreads over many documents are skipped this way.
 3. Members that meet in a posting list are compared on whole signatures. What agrees often
    enough forms neighbourhoods, far larger than which no component can be.
-4. Inside a neighbourhood the full shingle sets are intersected and exact links kept.
+4. Inside a neighbourhood the full shingle sets are intersected and exact links kept. In one
+   of many members, all are first compared with a single text. Those linked with it need no
+   comparing among themselves, so a large group of copies costs time in proportion to its size.
 
 Lists and neighbourhoods of any size are split into blocks, and each pair of blocks is a
 group of its own, so no task holds more than two blocks. Tasks return spanning trees of
@@ -85,16 +87,23 @@ def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         ["doc_id", "n_shingles", "set_key", "postings"])
 
 
-def _in_block_pairs(df: DataFrame, key: str, blocks: Column) -> DataFrame:
+def _in_block_pairs(df: DataFrame, key: str, blocks: Column, settled: Column | None = None,
+                    settled_blocks: Column | None = None) -> DataFrame:
     """Deal each group's rows into blocks and send every row to all pairs with its own block.
 
-    Adds ``side`` (the row's block) and ``pair``, the key of the group to compare.
+    ``settled`` rows get further blocks of their own, which are not paired with each other.
+    Adds ``pair``, the key of the rows to compare.
     """
-    dealt = df.withColumn("n_blocks", blocks.cast("int")).withColumn(
-        "side", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    return dealt.withColumn("other", other).withColumn(
-        "pair", F.xxhash64(key, F.least("side", "other"), F.greatest("side", "other"))).drop("other", "n_blocks")
+    settled = F.lit(False) if settled is None else settled
+    more = F.lit(0) if settled_blocks is None else settled_blocks
+    dealt = df.withColumns({"n_blocks": blocks.cast("int"), "n_more": more.cast("int"), "apart": settled})
+    number = F.xxhash64("doc_id")
+    side = F.when(F.col("apart"), F.col("n_blocks") + F.pmod(number, F.greatest("n_more", F.lit(1)))).otherwise(
+        F.pmod(number, F.col("n_blocks"))).cast("int")
+    last = F.col("n_blocks") - 1 + F.when(F.col("apart"), 0).otherwise(F.col("n_more"))
+    return (dealt.withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .withColumn("pair", F.xxhash64(key, F.least("side", "other"), F.greatest("side", "other")))
+            .drop("side", "other", "n_blocks", "n_more", "apart"))
 
 
 def _rarest_postings(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -170,6 +179,36 @@ def _similar_sets(group: pa.Table) -> dict | None:
     return forest.columns(ids)
 
 
+def _similar_to_leader(group: pa.Table) -> dict | None:
+    """Links of a group's leading text with the others whose full shingle sets are similar enough."""
+    leads = np.array(group.column("leads").to_pylist())
+    if leads.all() or not leads.any():
+        return None
+    sets = list(shingle_sets(group.column("text").to_pylist()))
+    ids, first = group.column("doc_id").to_numpy(), int(leads.argmax())
+    common = np.array([np.isin(s, sets[first], assume_unique=True).sum() for s in sets])
+    sizes = np.array([len(s) for s in sets])
+    linked = ids[(100 * common >= MIN_PERCENT * (sizes + sizes[first] - common)) & ~leads]
+    return {"a": np.full(len(linked), ids[first]), "b": linked}
+
+
+def _text_blocks(rows: Column) -> Column:
+    """The number of blocks that a neighbourhood's ``rows`` fill."""
+    return F.greatest(F.ceil(F.count_if(rows) / TEXT_BLOCK),
+                      F.ceil(F.sum(F.when(rows, F.col("n_shingles")).otherwise(0)) / TEXT_BLOCK_SHINGLES)).cast("int")
+
+
+def _leader_links(near: DataFrame, large: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of the first text of each ``large`` neighbourhood; the text is repeated for every block."""
+    leads = F.col("doc_id") == F.col("root")
+    parts = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+    asked = (near.join(large, "root").select("root", "doc_id", leads.alias("leads"), F.explode(parts).alias("part"))
+             .select(F.xxhash64("root", "part").alias("pair"), "doc_id", "leads"))
+    return map_sorted_groups(asked.join(texts, "doc_id").select("pair", "doc_id", "leads", "text"), "pair",
+                             _similar_to_leader, _LINKS, "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -196,13 +235,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                               "a bigint, b bigint")
 
     near = connected_components(alike).withColumnRenamed("node", "doc_id")
-    near = near.join(members.select("doc_id", "n_shingles"), "doc_id")
-    sizes = near.groupBy("root").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / TEXT_BLOCK), F.ceil(F.sum("n_shingles") / TEXT_BLOCK_SHINGLES)).alias("blocks"))
-    near = near.join(sizes, "root").select("root", "doc_id", "blocks")
-    compared = _in_block_pairs(near.join(texts, "doc_id"), "root", F.col("blocks"))
+    near = durable(near.join(members.select("doc_id", "n_shingles"), "doc_id"))
+    large = near.groupBy("root").agg(_text_blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
+    led = durable(_leader_links(near, large, texts))
+    settled = led.select(F.col("b").alias("doc_id")).union(large.select("root")).distinct().withColumn("settled", F.lit(True))
+    near = near.join(settled, "doc_id", "left").withColumn("settled", F.col("settled").isNotNull())
+    sizes = near.groupBy("root").agg(_text_blocks(~F.col("settled")).alias("blocks"),
+                                     _text_blocks(F.col("settled")).alias("settled_blocks")).where("blocks > 0")
+    near = near.join(sizes, "root").select("root", "doc_id", "settled", "blocks", "settled_blocks")
+    compared = _in_block_pairs(near, "root", F.col("blocks"), F.col("settled"), F.col("settled_blocks")).join(texts, "doc_id")
     links = map_sorted_groups(compared.select("pair", "doc_id", "text"), "pair", _similar_sets, _LINKS,
-                              "a bigint, b bigint")
+                              "a bigint, b bigint").unionByName(led)
 
     component = connected_components(links).withColumnRenamed("node", "first_id")
     classes = (members.select("set_key", F.col("doc_id").alias("first_id")).join(component, "first_id", "left")
