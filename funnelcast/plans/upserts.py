@@ -7,10 +7,11 @@ batch merged twice, or re-merged after a stop, changes nothing. The state keeps
 keys the mart does not show: visitors seen on later steps before their home row,
 and contaminated users, who must stay out when a later batch repeats one arm.
 
-Each merge starts from the newest complete state and stores the next, so a batch that is
-merged again, however old, finds its rows already counted. The profile and country lookups, read whole, are reduced
-to one row per user once per run and stored beside the state, so a batch costs a
-pass over the state and the batch, not over the lookups.
+A merge reduces the batch to its users' states and stores those as changes on top of the state
+so far, so it writes about as much as has arrived, however large the state is. A batch that is
+merged again, however old, finds its rows already counted. Reading the mart merges the state with
+its latest changes. The profile and country lookups, read whole, are reduced to one row per user
+once per run and stored beside the state.
 """
 
 from __future__ import annotations
@@ -22,13 +23,9 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
-from funnelcast.sources.marts import is_stored, read_stored, write_and_reload
+from funnelcast.sources.marts import merge_changes, write_and_reload
 from funnelcast.sources.tables import STEP_FLAGS, STEP_NAMES
 
-JOURNEY_STATE_SCHEMA = "user_id bigint, " + ", ".join(f"{f} boolean" for f in STEP_FLAGS)
-EXPOSURE_STATE_SCHEMA = ("user_id bigint, arm_lo int, arm_hi int, "
-                         "first struct<ts_missing: boolean, event_timestamp: timestamp_ntz, converted: int>")
-
 
 def journey_state(steps_long: DataFrame) -> DataFrame:
     """Per visitor, one flag per step seen so far (entry step not required yet)."""
@@ -36,9 +33,8 @@ def journey_state(steps_long: DataFrame) -> DataFrame:
         *[F.bool_or(F.col("step") == F.lit(s)).alias(f) for s, f in zip(STEP_NAMES, STEP_FLAGS)])
 
 
-def merge_journey_state(state: DataFrame, batch_steps: DataFrame) -> DataFrame:
-    return (state.unionByName(journey_state(batch_steps)).groupBy("user_id")
-            .agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS]))
+def merged_journey_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("user_id").agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS])
 
 
 def journey_from_state(state: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -51,9 +47,9 @@ def exposure_state(exposures: DataFrame) -> DataFrame:
     return A.exposure_summary(A.valid_assignments(exposures)).select("user_id", "arm_lo", "arm_hi", "first")
 
 
-def merge_exposure_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    return (state.unionByName(exposure_state(batch)).groupBy("user_id")
-            .agg(F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"), F.min("first").alias("first")))
+def merged_exposure_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("user_id").agg(
+        F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"), F.min("first").alias("first"))
 
 
 def results_from_state(state: DataFrame, country_lookup: DataFrame) -> DataFrame:
@@ -62,10 +58,6 @@ def results_from_state(state: DataFrame, country_lookup: DataFrame) -> DataFrame
     return A.experiment_results(A.attach_country(A.first_exposure(clean), country_lookup))
 
 
-def _latest(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    return read_stored(spark, store, "state") if is_stored(spark, store, "state") else spark.createDataFrame([], schema)
-
-
 def store_profile_lookup(spark: SparkSession, store: str, users: DataFrame) -> DataFrame:
     return write_and_reload(spark, FN.profile_per_user(users), store, "profile_lookup")
 
@@ -76,41 +68,37 @@ def store_country_lookup(spark: SparkSession, store: str, countries: DataFrame)
 
 def merge_journey_batch(spark: SparkSession, store: str, batch_steps: DataFrame,
                         profiles: DataFrame) -> DataFrame:
-    """Merge a batch of ``(step, user_id)`` rows and rewrite the stored journey.
+    """Merge a batch of ``(step, user_id)`` rows into the stored journey and return it as it is now.
 
     ``profiles`` is the one-row-per-user lookup from ``store_profile_lookup``.
     """
-    state = write_and_reload(spark, merge_journey_state(_latest(spark, store, JOURNEY_STATE_SCHEMA), batch_steps),
-                             store, "state")
-    return write_and_reload(spark, journey_from_state(state, profiles), store, "user_journey")
+    return journey_from_state(merge_changes(journey_state(batch_steps), store, "state", merged_journey_states), profiles)
 
 
 def merge_exposure_batch(spark: SparkSession, store: str, batch: DataFrame,
                          country_lookup: DataFrame) -> DataFrame:
-    """Merge a batch of staged exposures and rewrite the stored experiment results.
+    """Merge a batch of staged exposures into the stored results and return them as they are now.
 
     ``country_lookup`` is the one-row-per-user lookup from ``store_country_lookup``.
     """
-    state = write_and_reload(spark, merge_exposure_state(_latest(spark, store, EXPOSURE_STATE_SCHEMA), batch),
-                             store, "state")
-    return write_and_reload(spark, results_from_state(state, country_lookup), store, "experiment_results")
+    return results_from_state(merge_changes(exposure_state(batch), store, "state", merged_exposure_states), country_lookup)
 
 
 def apply_journey_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
                           users: DataFrame) -> DataFrame:
-    """Merge every batch in order, starting from an empty journey; ``users`` are staged profiles."""
+    """Merge every batch in order and store the resulting table ``user_journey``; ``users`` are staged profiles."""
     profiles = store_profile_lookup(spark, store, users)
     out = None
     for batch in batches:
         out = merge_journey_batch(spark, store, batch, profiles)
-    return out
+    return write_and_reload(spark, out, store, "user_journey")
 
 
 def apply_exposure_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
                            countries: DataFrame) -> DataFrame:
-    """Merge every batch in order, starting from an empty mart; ``countries`` is the staged lookup."""
+    """Merge every batch in order and store the resulting table ``experiment_results``; ``countries`` is the staged lookup."""
     lookup = store_country_lookup(spark, store, countries)
     out = None
     for batch in batches:
         out = merge_exposure_batch(spark, store, batch, lookup)
-    return out
+    return write_and_reload(spark, out, store, "experiment_results")

@@ -2,12 +2,13 @@
 
 Pattern: a streaming ``groupBy(key).agg(...)`` with combinable aggregates keeps the
 per-key state in Spark's checkpointed state store. Each micro-batch emits, in update
-mode, the keys whose state changed; ``foreachBatch`` merges them into the stored ``state``
-table, which always holds each key once, and stores the tables derived from it. A batch
-replayed after a restart carries whole states, so merging it again changes nothing. No
-watermark is set: rows count however late they arrive, NULL timestamps included.
+mode, the keys whose state changed; ``foreachBatch`` stores them as changes on top of the
+``state`` table, and stores the tables derived from it. A batch replayed after a restart
+carries whole states, so merging it again changes nothing. No watermark is set: rows count
+however late they arrive, NULL timestamps included.
 
-Each micro-batch rewrites the state table; set the trigger interval accordingly.
+A micro-batch writes only the states that it changed, but derived tables are written whole;
+set the trigger interval accordingly.
 
 At scale, use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so per-user state lives off-heap.
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import staging as ST
-from funnelcast.sources.marts import is_stored, read_stored, write_and_reload, write_table
+from funnelcast.sources.marts import merge_changes, read_merged, write_table
 from funnelcast.sources.tables import SCHEMAS, STEP_FLAGS, STEP_NAMES
 
 
@@ -36,6 +37,18 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trig
     return reader.parquet(source_dir)
 
 
+def _latest(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's states, the one written last."""
+    values = [c for c in states.columns if c not in keys and c != "_written"]
+    return (states.groupBy(*keys).agg(F.max_by(F.struct(*values), "_written").alias("_state"))
+            .select(*keys, "_state.*"))
+
+
+def current_state(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame:
+    """The state that a stream keeps under ``store``, each key once."""
+    return read_merged(spark, store, "state", lambda states: _latest(states, keys))
+
+
 def keyed_state_stream(updates: DataFrame, keys: Sequence[str], aggs: Sequence[Column], store: str,
                        checkpoint_dir: str, available_now: bool = False,
                        derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> StreamingQuery:
@@ -47,13 +60,7 @@ def keyed_state_stream(updates: DataFrame, keys: Sequence[str], aggs: Sequence[C
     changes = updates.groupBy(*keys).agg(*aggs)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_new", F.lit(True))
-        if is_stored(spark, store, "state"):
-            rows = rows.unionByName(read_stored(spark, store, "state").withColumn("_new", F.lit(False)))
-        values = [c for c in batch.columns if c not in keys]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_state"))
-        state = write_and_reload(spark, latest.select(*keys, "_state.*"), store, "state")
+        state = merge_changes(batch, store, "state", lambda states: _latest(states, keys))
         for name, table in (derived or {}).items():
             write_table(table(state), store, name)
 
@@ -94,7 +101,7 @@ def _first(state: DataFrame) -> DataFrame:
 
 def arm_conversion_from_state(spark: SparkSession, store: str) -> DataFrame:
     """Current clean users, conversions and rate per arm."""
-    return (_first(read_stored(spark, store, "state")).groupBy("experiment_group")
+    return (_first(current_state(spark, store, ["user_id"])).groupBy("experiment_group")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("converted").cast("bigint").alias("conversions"))
             .select("experiment_group", "n", "conversions",
                     F.try_divide(F.col("conversions").cast("double"), F.col("n")).alias("rate")))
@@ -115,23 +122,26 @@ def start_journey_state(spark: SparkSession, step_dirs: dict[str, str], store: s
 
 
 def funnel_counts_from_state(spark: SparkSession, store: str) -> DataFrame:
-    state = read_stored(spark, store, "state")
+    state = current_state(spark, store, ["user_id"])
     return FN.funnel_step_counts(state.where(F.col(STEP_FLAGS[0])))
 
 
 # --- daily exposures -----------------------------------------------------------------------
 
+DAILY_KEYS = ["day", "group", "user_id"]
+
+
 def start_daily_exposures(spark: SparkSession, source_dir: str, store: str, checkpoint_dir: str,
                           files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Keep raw row counts per (day, group label, user); late rows land in their own day."""
     raw = read_stream(spark, source_dir, "ab_exposures", files_per_trigger).select(
         F.to_date("timestamp").alias("day"), F.col("group"), F.col("user_id"))
-    return keyed_state_stream(raw, ["day", "group", "user_id"], [F.count(F.lit(1)).alias("rows")],
+    return keyed_state_stream(raw, DAILY_KEYS, [F.count(F.lit(1)).alias("rows")],
                               store, checkpoint_dir, available_now=available_now)
 
 
 def daily_exposures_from_state(spark: SparkSession, store: str) -> DataFrame:
     """Exposures (repeats counted) and distinct non-NULL users per (day, group)."""
-    state = read_stored(spark, store, "state")
+    state = current_state(spark, store, DAILY_KEYS)
     return state.groupBy("day", "group").agg(F.sum("rows").cast("bigint").alias("exposures"),
                                              F.count("user_id").cast("bigint").alias("users"))

@@ -1,10 +1,12 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelcast import jobs
 from funnelcast.operators.staging import stage_countries, stage_exposures, stage_steps, stage_users
 from funnelcast.plans import upserts
+from funnelcast.sources import marts
 from funnelcast.sources.marts import read_stored
 from funnelcast.sources.tables import read_table, step_tables
 from funnelcast.streaming import streams
@@ -43,6 +45,34 @@ def test_exposure_merge_removes_new_contamination_and_takes_earlier_rows(spark):
     assert rows(again) == rows(out)
 
 
+def test_merges_write_what_arrived_and_fold_changes(spark, monkeypatch):
+    monkeypatch.setattr(marts, "MOST_CHANGES", 3)
+    store = tempfile.mkdtemp(prefix="changes-")
+
+    def largest(df):
+        return df.groupBy("k").agg(F.max("n").alias("n"))
+
+    def merge(rows):
+        return rows_of(marts.merge_changes(spark.createDataFrame(rows, "k int, n int"), store, "t", largest))
+
+    def rows_of(df):
+        return {r.k: r.n for r in df.collect()}
+
+    def parts():
+        return [name[0] for name, done in marts._versions(spark, f"{store}/t") if done]
+
+    assert merge([(1, 5), (2, 1)]) == {1: 5, 2: 1}
+    assert merge([(2, 3), (None, 0)]) == {1: 5, 2: 3, None: 0}
+    assert merge([]) == {1: 5, 2: 3, None: 0} and parts() == ["c", "c", "c"]
+    with pytest.raises(Exception, match="stop"):
+        marts.merge_changes(spark.range(1).select(F.lit(1).alias("k"), F.raise_error(F.lit("stop")).cast("int").alias("n")),
+                            store, "t", largest)
+    assert merge([(1, 4), (3, 3)]) == {1: 5, 2: 3, 3: 3, None: 0} and parts() == ["c"] * 4 + ["v"]
+    assert rows_of(read_stored(spark, store, "t")) == {1: 5, 2: 3, 3: 3, None: 0}
+    assert merge([(3, 9)]) == {1: 5, 2: 3, 3: 9, None: 0}
+    assert rows_of(marts.read_merged(spark.newSession(), store, "t", largest))[3] == 9
+
+
 def test_streams_survive_restart(spark):
     root = write_root(spark, {**funnel_tables(), "ab_exposures": EXPOSURES, "user_countries": COUNTRIES})
     run = tempfile.mkdtemp(prefix="stream-")
