@@ -175,13 +175,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that
     document. A text without words (or null) has an empty set and links with nothing.
-    Rows that repeat a ``doc_id`` are told apart only by their texts. Further columns of
-    ``documents`` are ignored.
+    Rows that repeat a ``doc_id`` are told apart only by their texts. A row without an id is
+    never kept; its component is that of documents with the same shingles, or null. Further
+    columns of ``documents`` are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = durable(map_batches(
         texts, _describe, "doc_id bigint, n_shingles bigint, set_key binary, postings array<bigint>"))
-    members = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+    members = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "postings")).alias("first"), F.max("n_shingles").alias("n_shingles"))
     members = members.select("set_key", "n_shingles", "first.doc_id", "first.postings")
 
@@ -209,4 +210,4 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .select("set_key", F.coalesce("root", "first_id").alias("component_id")))
     return (described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))

@@ -147,6 +147,13 @@ def test_near_duplicates_of_nothing(spark):
     assert found_components(documents(spark, [None, ""])) == {0: (0, 0, True), 1: (0, 1, True)}
 
 
+def test_copies_stay_linked_beside_rows_without_id(spark):
+    rows = [(None, "a b c d e f"), (5, "a b c d e f"), (7, "A b c d e f"), (None, "alone"), (9, "other words")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.component_id or 0, r.kept) for r in found)) == [
+        (0, 0, False), (0, 5, False), (5, 5, True), (7, 5, False), (9, 9, True)]
+
+
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     return path, Tokenizer.from_file(path)
