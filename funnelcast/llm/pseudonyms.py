@@ -23,7 +23,7 @@ CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PHONE = r"(?<![\w+])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?!\w)"
 TOKEN = (r"(?<![\w+/-])(?=[\w+/-]{16})"
-         r"(?<=(?:token|secret|password|passwd|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\w+/-]++")
+         r"(?<=(?i:token|secret|password|passwd|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\w+/-]++")
 # Access keys that their first four characters give away.
 ACCESS_KEY = r"(?<!\w)(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36})(?!\w)"
 _ALL = "|".join((EMAIL, IPV4, DATE, CARD, SSN, PHONE, ACCESS_KEY, TOKEN))
