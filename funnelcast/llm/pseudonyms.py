@@ -21,7 +21,11 @@ IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\d/-]|\.\d)"
 CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
-PHONE = r"(?<![\w+])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?!\w)"
+# Ten digits as 3-3-4, or a plus sign and 8 to 15 digits, also in groups.
+PHONE = (r"(?<![\w+])(?:(?:\+1[ .-]?|\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         r"|\+\d{11,15}|\+(?!0\.)\d(?:\)?[ .-]?\(?\d){7,14})(?!\w)")
+# The country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 TOKEN = (r"(?<![\w+/-])(?=[\w+/-]{16})"
          r"(?<=(?i:token|secret|password|passwd|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\w+/-]++")
 # Access keys that their first four characters give away.
@@ -120,9 +124,10 @@ def _date(key: str, value: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    """The last ten digits are permuted and a country code before them stays."""
+    """A country code stays and the digits after it are permuted; without a plus sign these are the last ten."""
     digits = F.regexp_replace(value, r"\D", "")
-    keep = F.greatest(F.length(digits) - 10, F.lit(0))
+    keep = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY_CODE, 0))).otherwise(
+        F.greatest(F.length(digits) - 10, F.lit(0)))
     return _refilled(value, F.concat(F.substr(digits, F.lit(1), keep), _permuted_symbols(
         key, "phone", F.substr(digits, keep + 1))))
 
