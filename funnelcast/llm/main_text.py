@@ -2,9 +2,9 @@
 
 Menus, forms, adverts and the like are dropped first. Every remaining block element then
 gets a density: its characters per tag, raised or lowered by the share of them in links. The
-element whose children's densities add up to the most holds the article. The least dense
-element on the way from the body down to it sets a threshold, and other parts of the page
-that reach it (further sections of the same article) belong to the text too.
+element whose children's densities add up to the most lies in the article, which is kept whole.
+The least dense element on the way from the body down to it sets a threshold, and other parts of
+the page that reach it (further sections of the same article) belong to the text too.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising ban
     navigation menu breadcrumb breadcrumbs sidebar aside footer masthead comment comments reply replies respond disqus cookie
     cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup share sharing social related
     recommended recommendations pagination pager toolbar widget widgets search login complementary contentinfo""".split())
+# What an article consists of when no element is named after it.
+CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p ul ol dl blockquote pre figure table section".split())
 # A start tag that ends an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -137,6 +139,14 @@ def _elements(root: _Element) -> list[_Element]:
     return found
 
 
+def _around(element: _Element) -> list[_Element]:
+    """``element`` and all elements around it, from the inside out."""
+    path = [element]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
 def _set_densities(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         for name in ("chars", "tags", "link_chars", "link_tags"):
@@ -151,6 +161,38 @@ def _set_densities(elements: list[_Element]) -> None:
                                             0.0 if e.link_chars == e.chars else 1.0)
 
 
+def _is_content(element: _Element) -> bool:
+    """Whether it consists of headings, paragraphs, lists and the like that aren't mostly links."""
+    pending = [element]
+    while pending:
+        part = pending.pop()
+        if isinstance(part, str):
+            if not part.isspace():
+                return False
+        elif 2 * part.link_chars > part.chars:
+            return False
+        elif part.tag not in CONTENT:
+            pending.extend(part.content)
+    return True
+
+
+def _whole_article(path: list[_Element]) -> _Element:
+    """The article around the densest element, which ``path`` starts with and leads to the body.
+
+    Without an article or main element it reaches as far as all neighbours are headings,
+    paragraphs, lists and the like that aren't mostly links.
+    """
+    for tag in ("article", "main"):
+        if named := [e for e in path if e.tag == tag]:
+            return named[-1]
+    whole = path[0]
+    for outer in path[1:]:
+        if not all(isinstance(x, str) or x is whole or not x.chars or _is_content(x) for x in outer.content):
+            break
+        whole = outer
+    return whole
+
+
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, one to a line; empty without any."""
     root = _parse(page or "")
@@ -160,10 +202,9 @@ def main_text(page: str | None) -> str:
         return ""
     best = max(elements, key=lambda e: sum(x.density for x in e.content if isinstance(x, _Element))
                + (e.density if any(isinstance(x, str) and not x.isspace() for x in e.content) else 0))
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _around(best)
     threshold = min(e.density for e in path)
+    best = _whole_article(path)
     blocks: list[str] = []
 
     # Page order without recursion: pages can nest deeper than Python's stack.
