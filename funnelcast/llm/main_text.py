@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
-Menus, forms, adverts and the like are dropped first. Every remaining block element then
-gets a density: its characters per tag, raised or lowered by the share of them in links. The
-element whose children's densities add up to the most lies in the article, which is kept whole.
-The least dense element on the way from the body down to it sets a threshold, and other parts of
-the page that reach it (further sections of the same article) belong to the text too.
+Menus, forms, adverts and the like are dropped first, unless only a name or a form marks what
+holds most of the text. Every remaining block element then gets a density: its characters per
+tag, raised or lowered by the share of them in links. The element whose children's densities
+add up to the most lies in the article, which is kept whole. The least dense element on the way
+from the body down to it sets a threshold, and other parts of the page that reach it (further
+sections of the same article) belong to the text too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -30,7 +32,7 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
-DROPPED = frozenset("head nav footer aside form script style noscript template button select textarea title iframe object "
+DROPPED = frozenset("head nav footer aside script style noscript template button select textarea title iframe object "
                     "svg canvas audio video map menu dialog xmp noembed noframes".split())
 # Words in a class, id or role that mark what isn't the article.
 DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar
@@ -43,6 +45,7 @@ CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p ul ol dl blockquote pre figure table se
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("html body table ul ol dl td th article section main div blockquote".split())
+COUNTS = ("chars", "tags", "link_chars", "link_tags")
 
 
 @dataclass(eq=False)
@@ -55,19 +58,29 @@ class _Element:
     link_chars: int = 0
     link_tags: int = 0
     density: float = 0.0
+    marks: frozenset = frozenset()  # words that speak against the element
+    named: bool = False  # one of them is a whole name, not a part of one
+    plain: int = 0  # characters outside links, with all elements inside
 
 
 def _dropped(tag: str, rest: str, within: set[str]) -> bool:
     if tag in DROPPED or tag == "header" and not within & {"article", "main"}:
         return True
-    if not rest or tag in ("html", "body", "article", "main"):
-        return False
+    return bool(rest) and tag not in ("article", "main") and bool(_HIDDEN.search(rest))
+
+
+def _marks(tag: str, rest: str) -> tuple[frozenset, bool]:
+    """The words in an element's names that mark what isn't the article, and whether one is a whole name."""
+    if tag == "form":
+        return frozenset({"form"}), True
+    if not rest or tag in ("article", "main"):
+        return frozenset(), False
     names = " ".join(" ".join(filter(None, hint)) for hint in _HINTS.findall(rest)).lower()
-    return bool(DROPPED_NAMES & set(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(rest))
+    return DROPPED_NAMES & set(re.split(r"[^a-z]+", names)), bool(DROPPED_NAMES & set(names.split()))
 
 
 def _parse(page: str) -> _Element:
-    """The page's block elements, without dropped ones; inline elements dissolve into text."""
+    """The page's block elements, without dropped ones; inline elements dissolve into text unless marked."""
     root = _Element("body", None)
     open_tags: list[tuple[str, _Element]] = [("body", root)]
     at, links, skipped = 0, 0, 0  # skipped: depth of the open tags from which on all is dropped
@@ -117,16 +130,18 @@ def _parse(page: str) -> _Element:
         parent = open_tags[-1][1]
         if not skipped and _dropped(tag, found["rest"], {t for t, _ in open_tags}):
             skipped = len(open_tags) + 1
-        if skipped or tag in INLINE:
+        marks, named = (frozenset(), False) if skipped else _marks(tag, found["rest"])
+        if skipped or tag in INLINE and not marks:
             open_tags.append((tag, parent))
             if not skipped:
                 parent.tags += 1
                 parent.link_tags += tag == "a"
             links += tag == "a"
         else:
-            element = _Element(tag, parent)
+            element = _Element(tag, parent, marks=marks, named=named, link_tags=int(tag == "a"))
             parent.content.append(element)
             open_tags.append((tag, element))
+            links += tag == "a"
     text(page[at:])
     return root
 
@@ -147,9 +162,54 @@ def _around(element: _Element) -> list[_Element]:
     return path
 
 
+def _drop_marked(root: _Element) -> None:
+    """Drop marked elements, except where the marks can't be right.
+
+    That is so for what lies around the page's article, for an element with most of its text,
+    and for words that are mere parts of names all over that text.
+    """
+    elements = _elements(root)
+    if not any(e.marks for e in elements):
+        return
+    for e in reversed(elements):
+        e.plain += e.chars - e.link_chars
+        if e.parent:
+            e.parent.plain += e.plain
+    largest = [max((e for e in elements if e.tag == tag), key=lambda e: e.plain, default=root) for tag in ("article", "main")]
+    core = next((e for e in largest if 4 * e.plain >= root.plain), root)
+    around, inside = set(_around(core)), set(_elements(core))
+    covered: Counter = Counter()  # text by word, each counted at the innermost elements that have it
+    below: dict[_Element, frozenset] = {}
+    for e in reversed(elements):
+        words = below.get(e, frozenset())
+        if e in inside:
+            for word in e.marks - words:
+                covered[word] += e.plain
+        if e.parent and (e.marks or words):
+            below[e.parent] = below.get(e.parent, frozenset()) | words | e.marks
+
+    def stays(e: _Element) -> bool:
+        return not e.marks or e in around or e in inside and (
+            2 * e.plain > core.plain or not e.named and all(2 * covered[word] > core.plain for word in e.marks))
+
+    for e in reversed(elements):
+        content: list = []
+        for item in e.content:
+            if isinstance(item, str) or item.tag not in INLINE and stays(item):
+                content.append(item)
+            elif stays(item):
+                content.extend(item.content)
+                for inner in item.content:
+                    if isinstance(inner, _Element):
+                        inner.parent = e
+                for name in COUNTS:
+                    setattr(e, name, getattr(e, name) + getattr(item, name))
+        e.content = content
+
+
 def _set_densities(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
-        for name in ("chars", "tags", "link_chars", "link_tags"):
+        for name in COUNTS:
             setattr(element.parent, name, getattr(element.parent, name) + getattr(element, name))
     body = elements[0]
     for e in elements:
@@ -196,6 +256,7 @@ def _whole_article(path: list[_Element]) -> _Element:
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, one to a line; empty without any."""
     root = _parse(page or "")
+    _drop_marked(root)
     elements = _elements(root)
     _set_densities(elements)
     if not root.chars:
