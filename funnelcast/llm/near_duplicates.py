@@ -73,16 +73,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     counts, keys, values = [], [], []
-    for shingles in shingle_sets(batch.column("text").to_pylist()):
+    names = zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(), strict=True)
+    for name, shingles in zip(names, shingle_sets(batch.column("text").to_pylist()), strict=True):
         counts.append(len(shingles))
-        keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+        # Only rows that repeat wholly share an empty set.
+        keys.append(hashlib.blake2b(shingles.tobytes() or repr(name).encode(), digest_size=16).digest())
         values.append(signature(shingles))
     coordinate = np.arange(COORDINATES, dtype=np.int64) << 32
     flat = (np.array(values, dtype=np.int64).reshape(-1, COORDINATES) + coordinate).ravel()
     postings = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, COORDINATES, dtype=np.int32)), flat)
     return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), postings],
-        ["doc_id", "n_shingles", "set_key", "postings"])
+        [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), postings],
+        ["doc_id", "text_key", "n_shingles", "set_key", "postings"])
 
 
 def _in_block_pairs(df: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -91,7 +93,7 @@ def _in_block_pairs(df: DataFrame, key: str, blocks: Column) -> DataFrame:
     Adds ``side`` (the row's block) and ``pair``, the key of the group to compare.
     """
     dealt = df.withColumn("n_blocks", blocks.cast("int")).withColumn(
-        "side", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
+        "side", F.pmod(F.xxhash64("member"), F.col("n_blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     return dealt.withColumn("other", other).withColumn(
         "pair", F.xxhash64(key, F.least("side", "other"), F.greatest("side", "other"))).drop("other", "n_blocks")
@@ -99,19 +101,19 @@ def _in_block_pairs(df: DataFrame, key: str, blocks: Column) -> DataFrame:
 
 def _rarest_postings(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Post each member under its rarest shared values, with one byte of every shared coordinate."""
-    docs, tokens, sizes, sketches = [], [], [], []
-    for doc, shared in zip(batch.column("doc_id").to_pylist(), batch.column("shared").to_pylist(), strict=True):
+    members, tokens, sizes, sketches = [], [], [], []
+    for member, shared in zip(batch.column("member").to_pylist(), batch.column("shared").to_pylist(), strict=True):
         sketch = np.zeros(COORDINATES, dtype=np.uint8)
         for item in shared:
             sketch[item["posting"] >> 32] = 1 + (item["posting"] & 0xFFFFFFFF) % 255
         for item in shared[:len(shared) - MIN_MATCHES + 1]:
-            docs.append(doc)
+            members.append(member)
             tokens.append(item["posting"])
             sizes.append(item["members"])
             sketches.append(sketch.tobytes())
     return pa.RecordBatch.from_arrays(
-        [pa.array(docs, pa.int64()), pa.array(tokens, pa.int64()), pa.array(sizes, pa.int64()),
-         pa.array(sketches, pa.binary())], ["doc_id", "posting", "members", "sketch"])
+        [pa.array(members, pa.int64()), pa.array(tokens, pa.int64()), pa.array(sizes, pa.int64()),
+         pa.array(sketches, pa.binary())], ["member", "posting", "members", "sketch"])
 
 
 class _Forest:
@@ -138,7 +140,7 @@ def _similar_signatures(group: pa.Table) -> dict | None:
     """Spanning links among members of one posting list that agree in enough coordinates."""
     if group.num_rows < 2:
         return None
-    ids = group.column("doc_id").to_numpy()
+    ids = group.column("member").to_numpy()
     sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
     forest = _Forest(len(ids))
     for x in range(len(ids) - 1):
@@ -152,7 +154,7 @@ def _similar_sets(group: pa.Table) -> dict | None:
     """Spanning links among texts of one group whose full shingle sets are similar enough."""
     if group.num_rows < 2:
         return None
-    ids = group.column("doc_id").to_numpy()
+    ids = group.column("member").to_numpy()
     sets = list(shingle_sets(group.column("text").to_pylist()))
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -170,44 +172,65 @@ def _similar_sets(group: pa.Table) -> dict | None:
     return forest.columns(ids)
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def _text_rows(documents: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with ``id_key`` and ``text_key``, which tell all rows apart but those that repeat an id and its text."""
+    return documents.select(*columns, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id_key"),
+                            F.xxhash64("text", F.col("doc_id").isNull()).alias("text_key"))
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that
-    document. A text without words (or null) has an empty set and links with nothing.
-    Rows that repeat a ``doc_id`` are told apart only by their texts. A row without an id is
-    never kept; its component is that of documents with the same shingles, or null. Further
-    columns of ``documents`` are ignored.
+
+def _classes(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, first`` for every row.
+
+    ``first`` marks one row of each component: that with the smallest id, or any if none has one.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = _text_rows(documents, "text", F.col("doc_id").cast("bigint").alias("doc_id"))
     described = durable(map_batches(
-        texts, _describe, "doc_id bigint, n_shingles bigint, set_key binary, postings array<bigint>"))
-    members = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "postings")).alias("first"), F.max("n_shingles").alias("n_shingles"))
-    members = members.select("set_key", "n_shingles", "first.doc_id", "first.postings")
-
-    posted = members.select("doc_id", F.explode("postings").alias("posting"))
+        texts.select("doc_id", "text_key", "text"), _describe,
+        "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, postings array<bigint>")
+        .withColumn("row", F.monotonically_increasing_id()))
+    # One row stands for all with its set, and its number for the set.
+    members = described.groupBy("set_key").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "text_key", "n_shingles", "postings")).alias("first"))
+    members = members.select("set_key", F.col("first.row").alias("member"), "first.doc_id", "first.text_key", "first.n_shingles",
+                             "first.postings")
+
+    posted = members.where("n_shingles > 0").select("member", F.explode("postings").alias("posting"))
     shared = posted.groupBy("posting").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rarest = (posted.join(shared, "posting").groupBy("doc_id")
+    rarest = (posted.join(shared, "posting").groupBy("member")
               .agg(F.sort_array(F.collect_list(F.struct("members", "posting"))).alias("shared"))
               .where(F.size("shared") >= MIN_MATCHES))
-    lists = map_batches(rarest, _rarest_postings, "doc_id bigint, posting bigint, members bigint, sketch binary")
+    lists = map_batches(rarest, _rarest_postings, "member bigint, posting bigint, members bigint, sketch binary")
     lists = _in_block_pairs(lists, "posting", F.ceil(F.col("members") / LIST_BLOCK))
-    alike = map_sorted_groups(lists.select("pair", "doc_id", "sketch"), "pair", _similar_signatures, _LINKS,
+    alike = map_sorted_groups(lists.select("pair", "member", "sketch"), "pair", _similar_signatures, _LINKS,
                               "a bigint, b bigint")
 
-    near = connected_components(alike).withColumnRenamed("node", "doc_id")
-    near = near.join(members.select("doc_id", "n_shingles"), "doc_id")
+    near = connected_components(alike).withColumnRenamed("node", "member")
+    near = near.join(members.select("member", F.coalesce("doc_id", F.lit(0)).alias("id_key"), "text_key", "n_shingles"), "member")
     sizes = near.groupBy("root").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / TEXT_BLOCK), F.ceil(F.sum("n_shingles") / TEXT_BLOCK_SHINGLES)).alias("blocks"))
-    near = near.join(sizes, "root").select("root", "doc_id", "blocks")
-    compared = _in_block_pairs(near.join(texts, "doc_id"), "root", F.col("blocks"))
-    links = map_sorted_groups(compared.select("pair", "doc_id", "text"), "pair", _similar_sets, _LINKS,
+    near = near.join(sizes, "root").select("root", "member", "id_key", "text_key", "blocks")
+    found = near.join(texts.select("id_key", "text_key", "text"), ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
+    compared = _in_block_pairs(found, "root", F.col("blocks"))
+    links = map_sorted_groups(compared.select("pair", "member", "text"), "pair", _similar_sets, _LINKS,
                               "a bigint, b bigint")
 
-    component = connected_components(links).withColumnRenamed("node", "first_id")
-    classes = (members.select("set_key", F.col("doc_id").alias("first_id")).join(component, "first_id", "left")
-               .select("set_key", F.coalesce("root", "first_id").alias("component_id")))
-    return (described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
+    component = connected_components(links).withColumnRenamed("node", "member").join(members.select("member", "doc_id"), "member")
+    firsts = component.groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "member")).alias("first"))
+    component = component.join(firsts, "root").select("member", "first")
+    classes = members.select("set_key", "member", "doc_id").join(component, "member", "left").select(
+        "set_key", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce("first.member", "member").alias("first_row"))
+    return described.select("doc_id", "text_key", "n_shingles", "set_key", "row").join(classes, "set_key").select(
+        "doc_id", "text_key", "n_shingles", "component_id", (F.col("row") == F.col("first_row")).alias("first"))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks one row
+    with it. A text without words (or null) has an empty set and links with nothing.
+    Rows that repeat a ``doc_id`` are told apart only by their texts. A row without an id is
+    never marked as kept, since nothing names it; its component is null if no row in it has an
+    id. Further columns of ``documents`` are ignored.
+    """
+    return _classes(documents).select("doc_id", "n_shingles", "component_id", (F.col("first") & F.col("doc_id").isNotNull()).alias("kept"))

@@ -154,6 +154,18 @@ def test_copies_stay_linked_beside_rows_without_id(spark):
         (0, 0, False), (0, 5, False), (5, 5, True), (7, 5, False), (9, 9, True)]
 
 
+def test_repeated_ids_with_different_texts(spark):
+    """Near copies stay linked whatever other texts their ids have, also null and empty ones."""
+    words = [[f"w{i}-{j}" for j in range(200)] for i in range(12)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(words)] + [(100 + i, " ".join([*w[:-4], "x"])) for i, w in enumerate(words)]
+    rows += [(100 + i, " ".join([*words[(i + 1) % 12][:-3], "y"])) for i in range(12)] + [(0, None), (0, ""), (1, None), (100, " "), (100, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found if r.n_shingles) == sorted(
+        [(i, i) for i in range(12)] + [(100 + i, i) for i in range(12)] + [(100 + i, (i + 1) % 12) for i in range(12)])
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found if not r.n_shingles) == [
+        (0, 0, True), (0, 0, True), (1, 1, True), (100, 100, True), (100, 100, True)]
+
+
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     return path, Tokenizer.from_file(path)
