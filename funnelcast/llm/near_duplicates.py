@@ -234,3 +234,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     id. Further columns of ``documents`` are ignored.
     """
     return _classes(documents).select("doc_id", "n_shingles", "component_id", (F.col("first") & F.col("doc_id").isNotNull()).alias("kept"))
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each group of near duplicates.
+
+    It is the row with the smallest id. Rows without an id stay if no row of their group has one,
+    one for each group.
+    """
+    first = _classes(documents).where("first").select(F.coalesce("doc_id", F.lit(0)).alias("id_key"), "text_key")
+    rows = _text_rows(documents, *documents.columns)
+    return (rows.join(first, ["id_key", "text_key"], "left_semi").dropDuplicates(["id_key", "text_key"])
+            .select(*documents.columns))

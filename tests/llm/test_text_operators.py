@@ -166,6 +166,19 @@ def test_repeated_ids_with_different_texts(spark):
         (0, 0, True), (0, 0, True), (1, 1, True), (100, 100, True), (100, 100, True)]
 
 
+def test_distinct_documents_keep_one_whole_row_a_group(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(5, text, "a"), (5, text, "b"), (7, text + " x", "c"), (None, text, "d"), (None, "alone", "e"), (None, "alone", "f"),
+            (None, "Alone", "g"), (0, "other words", "h"), (None, "other words", "i"), (9, None, "j"), (9, None, "k"), (None, None, "l")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = near_duplicates.distinct_documents(docs)
+    assert found.columns == docs.columns
+    found = [tuple(r) for r in found.collect()]
+    assert all(r in rows for r in found)
+    assert sorted((r[0] or -1, (r[1] or "").lower()) for r in found) == [(-1, ""), (-1, "alone"), (-1, "other words"), (5, text), (9, "")]
+    assert (0, "other words", "h") in found
+
+
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     return path, Tokenizer.from_file(path)
