@@ -45,10 +45,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``valid_to`` is null while nothing follows. Of entries for one name at one instant, the
     smallest action in alphabetical order counts. Rows with a null are left out, and a
-    ``remove`` entry ends an interval without starting one.
+    ``remove`` entry ends an interval without starting one. Hosts are the same in any case, paths aren't.
     """
+    host = F.substring_index("name", "/", 1)
+    name = F.concat(F.lower(host), F.substr("name", F.length(host) + 1))
     changes = (entries.where("name IS NOT NULL AND action IS NOT NULL AND listed_at IS NOT NULL")
-               .groupBy(F.lower("name").alias("name"), "listed_at").agg(F.min("action").alias("action"))
+               .groupBy(name.alias("name"), "listed_at").agg(F.min("action").alias("action"))
                .withColumn("month", _month("listed_at")))
     # The next change is in the same month or is the first of the next month with any.
     firsts = changes.groupBy("name", "month").agg(F.min("listed_at").alias("first"))
