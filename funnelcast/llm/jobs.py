@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import (decontamination, main_text, near_duplicates, neighbours, packing, pseudonyms, quality, sharding,
-                            token_counts)
+from funnelcast.llm import (decontamination, main_text, near_duplicates, neighbours, packing, pseudonyms, quality,
+                            secret_scan, sharding, token_counts)
 from funnelcast.llm.tasks import durable
 
 SHARDS = 24
@@ -82,3 +82,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.page_texts(read(spark, root, "pages"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where secrets lie in every document, and how many of each form that gives them away."""
+    found = secret_scan.secret_spans(read(spark, root, "documents"))
+
+    def of_kind(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda s: s.kind != secret_scan.RANDOM)
+    return found.select(
+        "doc_id", *map(of_kind, (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)),
+        F.sha2(secret_scan.spans_text(by_form), 256).alias("base_sha256"), secret_scan.spans_text("spans").alias("spans"))
