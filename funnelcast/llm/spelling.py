@@ -82,24 +82,21 @@ def near_words(words: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
     insert = F.when(F.col("letter") != _END, F.col("position"))
     # Of two words that replace each other's letter, one finds the other.
     replace = F.when((F.col("letter") > own_letter) & (own_letter != _END), F.col("position") + 1)
+    # Where in the word a state goes on behind an edge: after its own letter, or at both places of an edit.
+    places = F.when(own, F.array(F.col("position") + 1)).otherwise(F.array_compact(F.array(insert, replace)))
+    follows = F.when(own, (F.col("edits") == 1) | (F.col("words") > 1)).otherwise((F.col("edits") == 0) & may_edit)
+    # Beyond its first letter, the way to the child has to match the word.
+    further = F.char_length("child") - F.char_length("node") - 1
+    matches = F.when(further > 0, F.col("word").substr(F.col("place") + 1, further)
+                     == F.col("child").substr(F.char_length("node") + 2, further)) \
+        .otherwise(F.array_contains("following", _letter("word", "place")))
 
     found = []
     while not states.isEmpty():
-        on_own_path, edited = states.where("edits = 0"), states.where("edits = 1")
-        edges = _edges(on_own_path)
-        followed = on_own_path.join(edges, "node")
-        steps = (followed.where(own & (F.col("words") > 1)).withColumn("position", F.char_length("node") + 1)
-                 .unionByName(followed.where(~own & may_edit)
-                              .withColumn("position", F.explode(F.array_compact(F.array(insert, replace)))).withColumn("edits", F.lit(1)))
-                 .unionByName(edited.withColumn("letter", own_letter).join(edges, ["node", "letter"])
-                              .withColumn("position", F.col("position") + 1)))
-        # Beyond its first letter, the way to the child has to match the word.
-        further = F.char_length("child") - F.char_length("node") - 1
-        matches = F.when(further > 0, F.col("word").substr(F.col("position") + 1, further)
-                         == F.col("child").substr(F.char_length("node") + 2, further)) \
-            .otherwise(F.array_contains("following", own_letter))
+        steps = states.join(_edges(states.where("edits = 0")), "node").where(follows).withColumn("place", F.explode(places))
         reached = durable(steps.where(matches).select(
-            "word", (F.col("position") + further).alias("position"), F.col("child").alias("node"), "edits", "words"))
+            "word", (F.col("place") + further).alias("position"), F.col("child").alias("node"),
+            F.when(own, F.col("edits")).otherwise(1).alias("edits"), "words"))
         found.append(reached.where("words = 1").select("word", F.col("node").alias("near")))
         states = reached.where("words > 1").drop("words")
 
@@ -110,7 +107,7 @@ def near_words(words: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
     if not found:
         return words.select("word", F.col("word").alias("near"))
     pairs = reduce(DataFrame.union, found).select(bare("word"), bare("near"))
-    return pairs.union(pairs.select("near", "word")).distinct()
+    return pairs.select(F.inline(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))).distinct()
 
 
 def _followed_to_the_last(forms: DataFrame) -> DataFrame:
