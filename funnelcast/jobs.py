@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions import expressions as X
 from funnelcast.operators import assignment as A
+from funnelcast.operators import behaviour as B
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import inference as I
 from funnelcast.operators import quality as Q
 from funnelcast.operators import segments as SG
 from funnelcast.operators import staging as ST
+from funnelcast.operators.blocklist import blocked_captures
 from funnelcast.plans import builds, daily
 from funnelcast.session import warehouse_dir, work_dir
 from funnelcast.sources.marts import write_and_reload
-from funnelcast.sources.tables import STEP_NAMES, read_table, step_tables
+from funnelcast.sources.tables import STEP_NAMES, read_table, read_tables, step_tables
 
 # --- shared inputs ---------------------------------------------------------------------------
 
@@ -300,6 +302,26 @@ def cohort_filter(spark, root):
     return A.cohort_filter(_results(spark, root), arm="treatment", country="US")
 
 
+def crawler_users(spark, root):
+    """Users of the raw log who are active in twelve or more hours of a day, with their sessions."""
+    return B.crawler_users(staged_exposures(spark, root))
+
+
+def conversion_delay(spark, root):
+    """Share of users converted by days since first exposure, per arm."""
+    return B.conversion_delay(staged_exposures(spark, root))
+
+
+def dropoff_drivers(spark, root):
+    """How much device and gender each matter for the payment drop-off, the other held fixed."""
+    return B.dropoff_drivers(_journey(spark, root))
+
+
+def url_capture_filter(spark, root):
+    """Which page captures were on the block list when they were fetched."""
+    return blocked_captures(read_table(spark, root, "page_captures"), read_table(spark, root, "url_list_entries"))
+
+
 def cleaning_attrition(spark, root):
     """Rows and users lost at each cleaning stage."""
     return A.cleaning_attrition(_full_summary(spark, root))
@@ -535,18 +557,13 @@ def relations(spark, root, materialize: bool = False) -> dict[str, DataFrame]:
     and marts share, are computed once, written as tables under the shared folder and
     read back, so the checks start from files instead of recomputing them.
     """
-    steps = step_tables(spark, root)
-    rels = {f"stg_funnel_{name}": ST.stage_step(steps[name]) for name in STEP_NAMES}
-    journey = _journey(spark, root)
-    enriched = _enriched(spark, root)
+    rels = builds.staging_relations(read_tables(spark, root))
+    journey, enriched = builds.journey_relation(rels), builds.experiment_relation(rels)
     if materialize:
         scratch = work_dir(spark, "relations", root)
         journey = write_and_reload(spark, journey, scratch, "int_user_journey")
         enriched = write_and_reload(spark, enriched, scratch, "int_experiment")
     rels.update({
-        "stg_users": staged_users(spark, root),
-        "stg_experiment": staged_exposures(spark, root),
-        "stg_countries": staged_countries(spark, root),
         "int_user_journey": journey,
         "int_experiment": enriched,
         "mart_funnel_metrics": FN.funnel_metrics(FN.funnel_step_counts(journey)),
@@ -558,12 +575,12 @@ def relations(spark, root, materialize: bool = False) -> dict[str, DataFrame]:
 
 def check_not_null(spark, root):
     """NULL counts of the 29 declared not-null columns."""
-    return Q.check_not_null(relations(spark, root))
+    return Q.check_not_null(relations(spark, root, materialize=True))
 
 
 def check_unique(spark, root):
     """Repeated-value counts of the 10 declared unique columns."""
-    return Q.check_unique(relations(spark, root))
+    return Q.check_unique(relations(spark, root, materialize=True))
 
 
 def check_accepted_values(spark, root):
@@ -588,6 +605,11 @@ def cumulative_daily_readout(spark, root):
     return daily.cumulative_daily_readout(staged_exposures(spark, root))
 
 
+def experiment_monitor(spark, root):
+    """What may be concluded on each day of the test, however often it is looked at."""
+    return daily.experiment_monitor(daily.cumulative_totals(staged_exposures(spark, root)))
+
+
 def contamination_by_day(spark, root):
     """Active and newly contaminated users per day."""
     return daily.contamination_by_day(valid_assignments(spark, root))

@@ -113,6 +113,18 @@ def abs_lift_pp() -> Column:
     return (pt() - pc()) * F.lit(100.0)
 
 
+def rounded_lift_pp(digits: int = 3) -> Column:
+    """The absolute lift in points, rounded half away from zero.
+
+    Whole numbers only, since the difference of two rates may fall short of an exact half.
+    """
+    nc, nt, xc, xt = (_c(n).cast("decimal(18,0)") for n in ("nc", "nt", "xc", "xt"))
+    steps = (xt * nc - xc * nt) * F.lit(100 * 10 ** digits)
+    users = F.nullif(nc * nt, F.lit(0))
+    nearest = F.call_function("div", F.abs(steps) * 2 + users, users * 2)
+    return F.signum(steps.cast("double")) * nearest / F.lit(10.0 ** digits)
+
+
 def rel_lift_pct() -> Column:
     return F.try_divide(pt() - pc(), pc()) * F.lit(100.0)
 
@@ -204,7 +216,7 @@ def subgroup_effects(results: DataFrame, dim: str = "country", values: Sequence[
             .select(F.col(dim), F.col("nc").alias("n_control"), F.col("nt").alias("n_treatment"),
                     round_half_away(percent(_c("xc"), _c("nc")), 3).alias("cr_control_pct"),
                     round_half_away(percent(_c("xt"), _c("nt")), 3).alias("cr_treatment_pct"),
-                    round_half_away(abs_lift_pp(), 3).alias("lift_pp"),
+                    rounded_lift_pp(3).alias("lift_pp"),
                     p_value().alias("p_raw"))
             .select(dim, "n_control", "n_treatment", "cr_control_pct", "cr_treatment_pct", "lift_pp",
                     round_half_away("p_raw", 4).alias("p_value"),

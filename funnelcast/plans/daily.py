@@ -16,14 +16,16 @@ drop-out day; a running sum over the few day rows gives every day's totals.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.functions.expressions import percent
+from funnelcast.functions.expressions import percent, ratio
 from funnelcast.operators.assignment import ARM_PAGES, arm_index, is_valid
-from funnelcast.operators.inference import abs_lift_pp, p_value, srm_columns, z_stat
+from funnelcast.operators.inference import (ALPHA, PRACTICAL_THRESHOLD_PP, abs_lift_pp, p_value, pc, pooled_rate, pt, srm_columns,
+                                             z_stat)
 
 
 def daily_srm_check(first: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
@@ -78,6 +80,43 @@ def cumulative_daily_readout(exposures: DataFrame, pairs: Sequence[tuple[str, st
             .select("day", "nc", "nt", "xc", "xt", "z", p_value().alias("p_value"), "abs_lift_pp"))
 
 
+def _log_factorial(n: Column) -> Column:
+    return F.try_reflect(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("logGamma"), n.cast("double") + 1.0).cast("double")
+
+
+def experiment_monitor(totals: DataFrame, alpha: float = ALPHA, expected_lift_pp: float = PRACTICAL_THRESHOLD_PP) -> DataFrame:
+    """What may be concluded on each day of a running test, however often it has been looked at.
+
+    ``totals`` has ``day, nc, nt, xc, xt`` as of the end of each day. Two likelihood ratios weigh
+    the evidence: one for a split other than 50/50, with every split equally likely beforehand,
+    and one for a difference in conversion, with lifts around ``expected_lift_pp`` in size. Under
+    no effect such a ratio ever exceeds ``1 / alpha`` with a chance of at most ``alpha``, so the
+    largest one so far gives a p-value that holds on all days together. The split comes first: a
+    broken one makes the test ``INVALID``. Then ``GO`` and ``NO-GO`` follow the sign of a proven
+    lift, and without proof the test has to ``CONTINUE``.
+    """
+    nc, nt = F.col("nc"), F.col("nt")
+    users = nc + nt
+    log_split = users * F.lit(math.log(2)) + _log_factorial(nc) + _log_factorial(nt) - _log_factorial(users + 1)
+    rate, w = pooled_rate(), F.lit((expected_lift_pp / 100) ** 2)
+    v = rate * (1 - rate) * (ratio(F.lit(1), nc) + ratio(F.lit(1), nt))
+    gap = pt() - pc()
+    log_lift = F.when(v > 0, F.log(v / (v + w)) / 2 + gap * gap * w / (2 * v * (v + w))).otherwise(F.lit(0.0))
+    # One row per day: a window without a partition is fine on these few rows.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def p(log_ratio: str) -> Column:
+        return F.exp(-F.greatest(F.max(log_ratio).over(so_far), F.lit(0.0)))
+
+    decision = (F.when(F.col("p_split") < alpha, "INVALID").when(F.col("p_lift") >= alpha, "CONTINUE")
+                .when(F.col("abs_lift_pp") > 0, "GO").otherwise("NO-GO"))
+    return (totals.select("day", "nc", "nt", "xc", "xt", abs_lift_pp().alias("abs_lift_pp"), log_split.alias("log_split"),
+                          log_lift.alias("log_lift"))
+            .withColumns({"p_split": p("log_split"), "p_lift": p("log_lift")})
+            .select("day", "nc", "nt", "xc", "xt", "abs_lift_pp", "log_split", "log_lift", "p_split", "p_lift",
+                    decision.alias("decision")))
+
+
 def contamination_by_day(valid: DataFrame, pairs: Sequence[tuple[str, str]] = ARM_PAGES) -> DataFrame:
     """Per day of valid exposures: active users and those seen in a second arm for the first time.
 

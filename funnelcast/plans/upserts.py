@@ -1,4 +1,4 @@
-"""Incremental upkeep of the stored journey and experiment results, batch by batch.
+"""Incremental upkeep of the journey and experiment results, batch by batch.
 
 Both keep a per-key state whose merge is a semilattice join (``bool_or`` of flags,
 ``min``/``max`` of arm indexes, ``min`` of the ordering struct): merging is
@@ -7,10 +7,9 @@ batch merged twice, or re-merged after a stop, changes nothing. The state keeps
 keys the mart does not show: visitors seen on later steps before their home row,
 and contaminated users, who must stay out when a later batch repeats one arm.
 
-A merge reduces the batch to its users' states and stores those as changes on top of the state
-so far, so it writes about as much as has arrived, however large the state is. A batch that is
-merged again, however old, finds its rows already counted. Reading the mart merges the state with
-its latest changes. The profile and country lookups, read whole, are reduced to one row per user
+A merge reduces the batch to its users' states and appends those to the table ``state``, so it
+writes about as much as has arrived. The marts are read from that table with one ``groupBy``
+over the users. The profile and country lookups, read whole, are reduced to one row per user
 once per run and stored beside the state.
 """
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
-from funnelcast.sources.marts import merge_changes, write_and_reload
+from funnelcast.sources.marts import append_batch, read_batches, write_and_reload
 from funnelcast.sources.tables import STEP_FLAGS, STEP_NAMES
 
 
@@ -33,31 +32,11 @@ def journey_state(steps_long: DataFrame) -> DataFrame:
         *[F.bool_or(F.col("step") == F.lit(s)).alias(f) for s, f in zip(STEP_NAMES, STEP_FLAGS)])
 
 
-def merged_journey_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("user_id").agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS])
-
-
-def journey_from_state(state: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The journey table: visitors whose entry step has arrived, with their profile lookup."""
-    return FN.attach_profile(state.where(F.col(STEP_FLAGS[0])), profiles)
-
-
 def exposure_state(exposures: DataFrame) -> DataFrame:
     """Per user over valid rows: lowest and highest arm index and the first exposure so far."""
     return A.exposure_summary(A.valid_assignments(exposures)).select("user_id", "arm_lo", "arm_hi", "first")
 
 
-def merged_exposure_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("user_id").agg(
-        F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"), F.min("first").alias("first"))
-
-
-def results_from_state(state: DataFrame, country_lookup: DataFrame) -> DataFrame:
-    """The experiment results mart from the merged state and the one-row-per-user country lookup."""
-    clean = state.select("user_id", F.lit(1).alias("valid_rows"), "arm_lo", "arm_hi", "first")
-    return A.experiment_results(A.attach_country(A.first_exposure(clean), country_lookup))
-
-
 def store_profile_lookup(spark: SparkSession, store: str, users: DataFrame) -> DataFrame:
     return write_and_reload(spark, FN.profile_per_user(users), store, "profile_lookup")
 
@@ -66,39 +45,48 @@ def store_country_lookup(spark: SparkSession, store: str, countries: DataFrame)
     return write_and_reload(spark, A.country_per_user(countries), store, "country_lookup")
 
 
-def merge_journey_batch(spark: SparkSession, store: str, batch_steps: DataFrame,
-                        profiles: DataFrame) -> DataFrame:
-    """Merge a batch of ``(step, user_id)`` rows into the stored journey and return it as it is now.
+def merge_journey_batch(store: str, batch: int, steps: DataFrame) -> None:
+    """Merge a batch of ``(step, user_id)`` rows into the stored state."""
+    append_batch(journey_state(steps), store, "state", batch)
+
+
+def current_journey(spark: SparkSession, store: str, profiles: DataFrame) -> DataFrame:
+    """The journey table after all batches so far: visitors whose entry step has arrived, with their profile.
 
     ``profiles`` is the one-row-per-user lookup from ``store_profile_lookup``.
     """
-    return journey_from_state(merge_changes(journey_state(batch_steps), store, "state", merged_journey_states), profiles)
+    state = read_batches(spark, store, "state").groupBy("user_id").agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS])
+    return FN.attach_profile(state.where(F.col(STEP_FLAGS[0])), profiles)
+
+
+def merge_exposure_batch(store: str, batch: int, exposures: DataFrame) -> None:
+    """Merge a batch of staged exposures into the stored state."""
+    append_batch(exposure_state(exposures), store, "state", batch)
 
 
-def merge_exposure_batch(spark: SparkSession, store: str, batch: DataFrame,
-                         country_lookup: DataFrame) -> DataFrame:
-    """Merge a batch of staged exposures into the stored results and return them as they are now.
+def current_results(spark: SparkSession, store: str, country_lookup: DataFrame) -> DataFrame:
+    """The experiment results after all batches so far.
 
     ``country_lookup`` is the one-row-per-user lookup from ``store_country_lookup``.
     """
-    return results_from_state(merge_changes(exposure_state(batch), store, "state", merged_exposure_states), country_lookup)
+    state = read_batches(spark, store, "state").groupBy("user_id").agg(
+        F.lit(1).alias("valid_rows"), F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"), F.min("first").alias("first"))
+    return A.experiment_results(A.attach_country(A.first_exposure(state), country_lookup))
 
 
 def apply_journey_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
                           users: DataFrame) -> DataFrame:
     """Merge every batch in order and store the resulting table ``user_journey``; ``users`` are staged profiles."""
     profiles = store_profile_lookup(spark, store, users)
-    out = None
-    for batch in batches:
-        out = merge_journey_batch(spark, store, batch, profiles)
-    return write_and_reload(spark, out, store, "user_journey")
+    for number, batch in enumerate(batches):
+        merge_journey_batch(store, number, batch)
+    return write_and_reload(spark, current_journey(spark, store, profiles), store, "user_journey")
 
 
 def apply_exposure_batches(spark: SparkSession, store: str, batches: Sequence[DataFrame],
                            countries: DataFrame) -> DataFrame:
     """Merge every batch in order and store the resulting table ``experiment_results``; ``countries`` is the staged lookup."""
     lookup = store_country_lookup(spark, store, countries)
-    out = None
-    for batch in batches:
-        out = merge_exposure_batch(spark, store, batch, lookup)
-    return write_and_reload(spark, out, store, "experiment_results")
+    for number, batch in enumerate(batches):
+        merge_exposure_batch(store, number, batch)
+    return write_and_reload(spark, current_results(spark, store, lookup), store, "experiment_results")

@@ -1,4 +1,4 @@
-"""Stored tables: marts and intermediate relations as complete Parquet versions.
+"""Stored tables: marts and intermediate relations as complete Parquet versions, and batches.
 
 Every write makes a new version folder, and a table's content is its newest version that was
 written to the end. A failed write therefore leaves the earlier content in place, and results
@@ -6,26 +6,18 @@ that were read from an earlier version stay readable after a rebuild. Versions t
 reads any more can be deleted at any time. Reading a table back after writing it also cuts
 the lineage, so later steps start from durable files.
 
-A table that is kept current by merging may also hold changes: small folders, numbered in one
-sequence with the versions, that count on top of the newest version before them. A merge then
-writes what arrived instead of the whole table, and every so often the changes are folded into
-a new version.
+What arrives batch by batch is appended to one Parquet table, partitioned by batch.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-# Complete versions start with v, changes with c.
-_VERSION = re.compile(r"[vc](\d{8})-\w+")
-# Changes that a table collects before they become part of a new version.
-MOST_CHANGES = 16
+_VERSION = re.compile(r"v(\d{8})-\w+")
 
 
 def table_dir(warehouse: str, name: str) -> str:
@@ -33,34 +25,29 @@ def table_dir(warehouse: str, name: str) -> str:
 
 
 def _versions(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
-    """Folders of versions and changes in the order of writing, each with whether it is complete."""
+    """Version folders in the order of writing, each with whether it is complete."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not store.exists(path):
         return []
-    names = filter(_VERSION.fullmatch, (s.getPath().getName() for s in store.listStatus(path)))
-    return [(name, store.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")))
-            for name in sorted(names, key=lambda name: name[1:])]
+    names = sorted(filter(_VERSION.fullmatch, (s.getPath().getName() for s in store.listStatus(path))))
+    return [(name, store.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS"))) for name in names]
 
 
-def _write(df: DataFrame, warehouse: str, name: str, kind: str) -> str:
+def write_table(df: DataFrame, warehouse: str, name: str) -> str:
+    """Replace table ``name`` under ``warehouse`` with ``df``; returns the new version's folder."""
     folder = table_dir(warehouse, name)
     versions = _versions(df.sparkSession, folder)
     number = int(_VERSION.fullmatch(versions[-1][0])[1]) + 1 if versions else 1
-    path = f"{folder}/{kind}{number:08d}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return path
 
 
-def write_table(df: DataFrame, warehouse: str, name: str) -> str:
-    """Replace table ``name`` under ``warehouse`` with ``df``; returns the new version's folder."""
-    return _write(df, warehouse, name, "v")
-
-
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read the newest complete version of a stored table."""
     folder = table_dir(warehouse, name)
-    complete = [version for version, done in _versions(spark, folder) if done and version[0] == "v"]
+    complete = [version for version, done in _versions(spark, folder) if done]
     if not complete:
         raise FileNotFoundError(f"no complete version of {name} in {folder}")
     return spark.read.parquet(f"{folder}/{complete[-1]}")
@@ -70,34 +57,15 @@ def write_and_reload(spark: SparkSession, df: DataFrame, warehouse: str, name: s
     return spark.read.parquet(write_table(df, warehouse, name))
 
 
-def _current_parts(spark: SparkSession, warehouse: str, name: str) -> list[str]:
-    """The newest complete version, if there is one, and the complete changes after it."""
-    folder = table_dir(warehouse, name)
-    done = [part for part, complete in _versions(spark, folder) if complete]
-    start = max((i for i, part in enumerate(done) if part[0] == "v"), default=0)
-    return [f"{folder}/{part}" for part in done[start:]]
+def append_batch(df: DataFrame, warehouse: str, name: str, batch: int) -> None:
+    """Add ``df`` to the table ``name`` as part of ``batch``.
 
+    A batch that is added again, say after a stop, lies there twice, so readers have to reduce
+    the rows in a way that repeats don't change.
+    """
+    df.withColumn("batch", F.lit(batch).cast("bigint")).write.partitionBy("batch").mode("append").parquet(table_dir(warehouse, name))
 
-def read_merged(spark: SparkSession, warehouse: str, name: str, merge: Callable[[DataFrame], DataFrame],
-                schema: StructType | None = None) -> DataFrame:
-    """The current rows of a table with changes.
 
-    ``merge`` reduces the rows of the version and its changes to one per key; their column
-    ``_written`` grows in the order of writing. A known ``schema`` saves looking into the files.
-    """
-    parts = _current_parts(spark, warehouse, name)
-    if not parts:
-        raise FileNotFoundError(f"nothing complete of {name} in {table_dir(warehouse, name)}")
-    written = F.regexp_extract("_metadata.file_path", r"/[vc](\d{8})-\w+/[^/]+$", 1).cast("int")
-    reader = spark.read.schema(schema) if schema else spark.read
-    return merge(reader.parquet(*parts).withColumn("_written", written))
-
-
-def merge_changes(changes: DataFrame, warehouse: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Store ``changes`` on top of a table and return its current rows, see ``read_merged``."""
-    spark = changes.sparkSession
-    _write(changes, warehouse, name, "c")
-    current = read_merged(spark, warehouse, name, merge, changes.schema)
-    if len(_current_parts(spark, warehouse, name)) > MOST_CHANGES:
-        return write_and_reload(spark, current, warehouse, name)
-    return current
+def read_batches(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """All rows added to the table ``name``, with their ``batch``."""
+    return spark.read.parquet(table_dir(warehouse, name))

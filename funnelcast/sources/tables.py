@@ -1,8 +1,8 @@
 """Declared schemas of the raw inputs and a reader that enforces them.
 
 The funnel study has four step tables (one row per visitor who reached the page) and
-a profile table; the experiment has an exposure log and a country lookup. Ids are
-64-bit. Reading with a declared schema lets Parquet prune columns and push filters
+a profile table; the experiment has an exposure log and a country lookup. Page captures and
+the history of a block list stand apart. Ids are 64-bit. Reading with a declared schema lets Parquet prune columns and push filters
 into the scan, and fails loudly when a file's types drift.
 """
 
@@ -32,6 +32,8 @@ SCHEMAS = {
     "ab_exposures": ("user_id BIGINT, timestamp TIMESTAMP_NTZ, `group` STRING, "
                      "landing_page STRING, converted INT"),
     "user_countries": "user_id BIGINT, country STRING",
+    "page_captures": "capture_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ",
+    "url_list_entries": "name STRING, action STRING, listed_at TIMESTAMP_NTZ",
 }
 
 FUNNEL_TABLES = STEP_TABLES + ("user_profiles",)
@@ -44,11 +46,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table under ``root`` with its declared schema; a missing column is an error."""
+    """Read one raw table under ``root``; a missing column or one of another type is an error."""
     path, declared = table_path(root, name), T.StructType.fromDDL(SCHEMAS[name])
-    if missing := set(declared.names) - set(spark.read.parquet(path).columns):
+    table = spark.read.parquet(path)
+    if missing := set(declared.names) - set(table.columns):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return spark.read.schema(declared).parquet(path)
+    if wrong := [c.name for c in declared if table.schema[c.name].dataType != c.dataType]:
+        raise TypeError(f"{path} has columns of other types than declared: {wrong}")
+    return table.select(*[f"`{c}`" for c in declared.names])
 
 
 def read_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> dict[str, DataFrame]:

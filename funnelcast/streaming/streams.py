@@ -2,13 +2,11 @@
 
 Pattern: a streaming ``groupBy(key).agg(...)`` with combinable aggregates keeps the
 per-key state in Spark's checkpointed state store. Each micro-batch emits, in update
-mode, the keys whose state changed; ``foreachBatch`` stores them as changes on top of the
-``state`` table, and stores the tables derived from it. A batch replayed after a restart
-carries whole states, so merging it again changes nothing. No watermark is set: rows count
-however late they arrive, NULL timestamps included.
-
-A micro-batch writes only the states that it changed, but derived tables are written whole;
-set the trigger interval accordingly.
+mode, the keys whose state changed; ``foreachBatch`` appends them to the table ``state``. Reports
+read that table and take each key's latest state, so they are current after every
+micro-batch, while a micro-batch writes only what it changed. A batch replayed after a restart
+carries whole states under the same number, so its repeats change nothing. No watermark is
+set: rows count however late they arrive, NULL timestamps included.
 
 At scale, use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so per-user state lives off-heap.
@@ -16,7 +14,7 @@ At scale, use the RocksDB state store provider
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelcast.operators import assignment as A
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import staging as ST
-from funnelcast.sources.marts import merge_changes, read_merged, write_table
+from funnelcast.sources.marts import append_batch, read_batches
 from funnelcast.sources.tables import SCHEMAS, STEP_FLAGS, STEP_NAMES
 
 
@@ -37,34 +35,20 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trig
     return reader.parquet(source_dir)
 
 
-def _latest(states: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of each key's states, the one written last."""
-    values = [c for c in states.columns if c not in keys and c != "_written"]
-    return (states.groupBy(*keys).agg(F.max_by(F.struct(*values), "_written").alias("_state"))
-            .select(*keys, "_state.*"))
-
-
 def current_state(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame:
-    """The state that a stream keeps under ``store``, each key once."""
-    return read_merged(spark, store, "state", lambda states: _latest(states, keys))
+    """The latest state of each key that a stream keeps under ``store``."""
+    states = read_batches(spark, store, "state")
+    values = [c for c in states.columns if c not in (*keys, "batch")]
+    return (states.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_state"))
+            .select(*keys, "_state.*"))
 
 
 def keyed_state_stream(updates: DataFrame, keys: Sequence[str], aggs: Sequence[Column], store: str,
-                       checkpoint_dir: str, available_now: bool = False,
-                       derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> StreamingQuery:
-    """Start a query keeping ``aggs`` per ``keys`` in the table ``state`` under ``store``.
-
-    ``derived`` names further tables that are stored after every micro-batch, each made from
-    the state.
-    """
+                       checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Start a query keeping ``aggs`` per ``keys`` in the table ``state`` under ``store``."""
     changes = updates.groupBy(*keys).agg(*aggs)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        state = merge_changes(batch, store, "state", lambda states: _latest(states, keys))
-        for name, table in (derived or {}).items():
-            write_table(table(state), store, name)
-
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, number: append_batch(batch, store, "state", number)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -80,28 +64,25 @@ def exposure_state_aggs() -> list[Column]:
 
 
 def start_exposure_state(spark: SparkSession, source_dir: str, store: str, checkpoint_dir: str,
-                         files_per_trigger: int | None = None, available_now: bool = False,
-                         countries: DataFrame | None = None) -> StreamingQuery:
-    """Keep, per user, the arms seen on valid rows and the first valid exposure.
-
-    With ``countries`` the table ``experiment_results`` is stored too and equals, after every
-    micro-batch, the results of all rows so far.
-    """
+                         files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
+    """Keep, per user, the arms seen on valid rows and the first valid exposure."""
     valid = A.valid_assignments(ST.stage_exposures(read_stream(spark, source_dir, "ab_exposures", files_per_trigger)))
-    derived = {} if countries is None else {
-        "experiment_results": lambda state: A.experiment_results(A.country_enrichment(_first(state), countries))}
-    return keyed_state_stream(valid, ["user_id"], exposure_state_aggs(), store, checkpoint_dir,
-                              available_now=available_now, derived=derived)
+    return keyed_state_stream(valid, ["user_id"], exposure_state_aggs(), store, checkpoint_dir, available_now=available_now)
 
 
-def _first(state: DataFrame) -> DataFrame:
+def _first(spark: SparkSession, store: str) -> DataFrame:
     """The first exposures of the users whose stored state is clean."""
-    return A.first_exposure(state.withColumn("valid_rows", F.lit(1)))
+    return A.first_exposure(current_state(spark, store, ["user_id"]).withColumn("valid_rows", F.lit(1)))
+
+
+def experiment_results_from_state(spark: SparkSession, store: str, countries: DataFrame) -> DataFrame:
+    """The experiment results of all rows so far; ``countries`` is the staged lookup."""
+    return A.experiment_results(A.country_enrichment(_first(spark, store), countries))
 
 
 def arm_conversion_from_state(spark: SparkSession, store: str) -> DataFrame:
     """Current clean users, conversions and rate per arm."""
-    return (_first(current_state(spark, store, ["user_id"])).groupBy("experiment_group")
+    return (_first(spark, store).groupBy("experiment_group")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("converted").cast("bigint").alias("conversions"))
             .select("experiment_group", "n", "conversions",
                     F.try_divide(F.col("conversions").cast("double"), F.col("n")).alias("rate")))

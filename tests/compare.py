@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
-from funnelcast.sources.tables import RAW_TABLES, table_path
+from funnelcast.sources.tables import SCHEMAS, table_path
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in filter(lambda name: os.path.exists(table_path(root, name)), SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from funnelcast import jobs
 from funnelcast.operators.staging import stage_countries, stage_exposures, stage_steps, stage_users
 from funnelcast.plans import upserts
-from funnelcast.sources import marts
-from funnelcast.sources.marts import read_stored
+from funnelcast.sources.marts import append_batch, read_batches
 from funnelcast.sources.tables import read_table, step_tables
 from funnelcast.streaming import streams
 from tests.builders import COUNTRIES, EXPOSURES, funnel_tables, ts, write_root
@@ -37,40 +36,22 @@ def test_exposure_merge_removes_new_contamination_and_takes_earlier_rows(spark):
     early = staged.where(F.col("event_timestamp") < F.lit(ts("2017-01-06 00:00:00")))
     store = tempfile.mkdtemp(prefix="exp-")
     lookup = upserts.store_country_lookup(spark, store, countries)
-    after_first = {r.user_id for r in upserts.merge_exposure_batch(spark, store, late_first, lookup).collect()}
+    upserts.merge_exposure_batch(store, 0, late_first)
+    after_first = {r.user_id for r in upserts.current_results(spark, store, lookup).collect()}
     assert 4 in after_first  # only the treatment row of user 4 seen so far
     out = upserts.apply_exposure_batches(spark, store, [late_first, early, early], countries)
     assert rows(out) == rows(jobs.experiment_results(spark, root))
-    again = upserts.merge_exposure_batch(spark, store, late_first, lookup)
-    assert rows(again) == rows(out)
+    upserts.merge_exposure_batch(store, 1, early)
+    assert rows(upserts.current_results(spark, store, lookup)) == rows(out)
 
 
-def test_merges_write_what_arrived_and_fold_changes(spark, monkeypatch):
-    monkeypatch.setattr(marts, "MOST_CHANGES", 3)
-    store = tempfile.mkdtemp(prefix="changes-")
-
-    def largest(df):
-        return df.groupBy("k").agg(F.max("n").alias("n"))
-
-    def merge(rows):
-        return rows_of(marts.merge_changes(spark.createDataFrame(rows, "k int, n int"), store, "t", largest))
-
-    def rows_of(df):
-        return {r.k: r.n for r in df.collect()}
-
-    def parts():
-        return [name[0] for name, done in marts._versions(spark, f"{store}/t") if done]
-
-    assert merge([(1, 5), (2, 1)]) == {1: 5, 2: 1}
-    assert merge([(2, 3), (None, 0)]) == {1: 5, 2: 3, None: 0}
-    assert merge([]) == {1: 5, 2: 3, None: 0} and parts() == ["c", "c", "c"]
+def test_a_failed_batch_leaves_the_others(spark):
+    store = tempfile.mkdtemp(prefix="batches-")
+    append_batch(spark.range(3), store, "t", 0)
     with pytest.raises(Exception, match="stop"):
-        marts.merge_changes(spark.range(1).select(F.lit(1).alias("k"), F.raise_error(F.lit("stop")).cast("int").alias("n")),
-                            store, "t", largest)
-    assert merge([(1, 4), (3, 3)]) == {1: 5, 2: 3, 3: 3, None: 0} and parts() == ["c"] * 4 + ["v"]
-    assert rows_of(read_stored(spark, store, "t")) == {1: 5, 2: 3, 3: 3, None: 0}
-    assert merge([(3, 9)]) == {1: 5, 2: 3, 3: 9, None: 0}
-    assert rows_of(marts.read_merged(spark.newSession(), store, "t", largest))[3] == 9
+        append_batch(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).alias("id")), store, "t", 1)
+    append_batch(spark.range(2), store, "t", 1)
+    assert sorted(tuple(r) for r in read_batches(spark, store, "t").collect()) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
 
 
 def test_streams_survive_restart(spark):
@@ -81,11 +62,11 @@ def test_streams_survive_restart(spark):
     so_far = {"a": F.col("user_id") <= 4, "b": F.col("user_id") > 4}
     for part, users in so_far.items():
         exposures.where(users).write.parquet(f"{run}/src/{part}")
-        streams.start_exposure_state(spark, f"{run}/src/*", f"{run}/changes", f"{run}/ckpt", 1, available_now=True,
-                                     countries=countries).awaitTermination()
+        streams.start_exposure_state(spark, f"{run}/src/*", f"{run}/changes", f"{run}/ckpt", 1,
+                                     available_now=True).awaitTermination()
         seen = write_root(spark, {"user_countries": COUNTRIES, "ab_exposures": [
             tuple(r) for r in spark.read.parquet(f"{run}/src/*").collect()]})
-        assert rows(read_stored(spark, f"{run}/changes", "experiment_results")) == rows(jobs.experiment_results(spark, seen))
+        assert rows(streams.experiment_results_from_state(spark, f"{run}/changes", countries)) == rows(jobs.experiment_results(spark, seen))
     assert rows(streams.arm_conversion_from_state(spark, f"{run}/changes")) == rows(jobs.arm_conversion(spark, root))
 
     dirs = {}

@@ -38,6 +38,22 @@ def test_quality_counts_on_failing_input(spark):
     assert report[("mart_experiment_results", "experiment_group", "accepted_values")] == 0
 
 
+def test_nulls_are_counted_in_every_relation(spark):
+    tables = funnel_tables()
+    # made-up rows without ids or labels for the test
+    tables["home_page_visits"] += [(None, "home_page")] * 2
+    tables["search_page_visits"] += [(None, "search_page")]
+    tables["user_profiles"] += [(8, None, None, None), (9, None, "Mobile", None), (None, None, None, "Male")]
+    exposures = EXPOSURES + [(None, None, "control", "old_page", 0), (8, None, None, "old_page", 1), (9, None, None, None, 1)]
+    root = write_root(spark, {**tables, "ab_exposures": exposures, "user_countries": COUNTRIES + [(6, None), (None, None)]})
+    counts = {(r.relation, r.column_name): r.failures for r in jobs.check_not_null(spark, root).collect()}
+    assert len(counts) == 29 and {k: n for k, n in counts.items() if n} == {
+        ("stg_funnel_home", "user_id"): 2, ("stg_funnel_search", "user_id"): 1, ("stg_users", "user_id"): 1,
+        ("stg_users", "device"): 2, ("stg_users", "gender"): 2, ("stg_experiment", "user_id"): 1,
+        ("stg_experiment", "experiment_group"): 2, ("stg_countries", "user_id"): 1, ("stg_countries", "country"): 2,
+        ("int_user_journey", "user_id"): 1}
+
+
 def test_warehouse_build_blocks_failing_marts_and_keeps_old_copy(spark):
     clean = write_root(spark, {**funnel_tables(), "ab_exposures": EXPOSURES,
                                "user_countries": COUNTRIES + [(6, "UK"), (7, "US"), (3, "US")]})
@@ -94,6 +110,23 @@ def test_csv_round_trip_and_failures(spark):
         read_exposures_csv(spark, bad_value).select("group").collect()
 
 
+def test_csv_keeps_every_text(spark):
+    raw = tempfile.mkdtemp(prefix="csv-")
+    texts = ["a\nb", "a\r\nb", "a\rb", 'say "hi"', 'x",y', '"', "\\N", "\\", 'back\\"slash', "", " ", " x ", "a,b", "NULL", "é", None]
+    src = spark.createDataFrame(list(enumerate(texts)), "user_id bigint, country string")
+    write_csv(src, f"{raw}/user_countries")
+    assert dict(tuple(r) for r in read_csv_table(spark, raw, "user_countries").collect()) == dict(enumerate(texts))
+
+
+def test_csv_written_by_hand(spark):
+    raw = tempfile.mkdtemp(prefix="csv-")
+    os.makedirs(f"{raw}/user_countries")
+    with open(f"{raw}/user_countries/part.csv", "w") as f:
+        f.write('user_id,country\n1,"say ""hi"""\n2,"x"",y"\n3,"two\nlines"\n4,\n5,""\n6,\\N\n"7",US\n')
+    assert dict(tuple(r) for r in read_csv_table(spark, raw, "user_countries").collect()) == {
+        1: 'say "hi"', 2: 'x",y', 3: "two\nlines", 4: None, 5: "", 6: "\\N", 7: "US"}
+
+
 def test_csv_columns_in_another_order(spark):
     raw = tempfile.mkdtemp(prefix="csv-")
     os.makedirs(f"{raw}/user_countries")
@@ -109,6 +142,13 @@ def test_parquet_without_a_column_fails(spark):
         jobs.read_table(spark, root, "user_countries")
 
 
+def test_parquet_with_another_type_fails(spark):
+    root = tempfile.mkdtemp(prefix="retyped-")
+    spark.range(3).selectExpr("CAST(id AS STRING) AS user_id", "'US' AS country").write.parquet(f"{root}/user_countries.parquet")
+    with pytest.raises(TypeError, match="user_id"):
+        jobs.read_table(spark, root, "user_countries")
+
+
 def test_stored_tables_survive_sessions_failures_and_rebuilds(spark):
     warehouse = tempfile.mkdtemp(prefix="wh-")
     write_table(spark.range(3), warehouse, "mart")
@@ -126,8 +166,24 @@ def test_analysis_reads_stored_marts_only(spark):
     with pytest.raises(FileNotFoundError):
         builds.funnel_analysis_report(spark, warehouse)
     builds.funnel_mart_build(spark, root, warehouse)
-    sections = {r.section for r in builds.funnel_analysis_report(spark, warehouse).collect()}
-    assert sections == {"transition", "device_rollup", "gender_rollup", "metrics_long", "bottleneck"}
+    rows = builds.funnel_analysis_report(spark, warehouse).collect()
+    figures = {(r.section, r.segment, r.variable): r.value for r in rows}
+    assert len(figures) == len(rows)
+    # Eight visitors reach home, four of them search, three pay and one confirms.
+    assert {k[1:]: v for k, v in figures.items() if k[0] == "transition"} == {
+        ("Home → Search", "users_lost"): 4.0, ("Home → Search", "drop_off_pct"): 50.0,
+        ("Search → Payment", "users_lost"): 1.0, ("Search → Payment", "drop_off_pct"): 25.0,
+        ("Payment → Confirm", "users_lost"): 2.0, ("Payment → Confirm", "drop_off_pct"): 66.67}
+    assert {k[1:]: v for k, v in figures.items() if k[0] == "bottleneck"} == {
+        ("Payment → Confirm", "users_lost"): 2.0, ("Payment → Confirm", "drop_off_pct"): 66.67}
+    # Desktop: visitors 1, 2, 3 and 7; 1 and 2 pay and 1 confirms. Male: 1, 2 and 5, who all pay.
+    assert {k[2]: v for k, v in figures.items() if k[:2] == ("device_rollup", "desktop")} == {
+        "home_users": 4.0, "search_users": 3.0, "payment_users": 2.0, "confirmation_users": 1.0, "payment_reach_pct": 50.0,
+        "purchase_rate_pct": 25.0, "payment_dropoff_pct": 50.0}
+    assert {k[2]: v for k, v in figures.items() if k[:2] == ("gender_rollup", "male")} == {
+        "home_users": 3.0, "payment_users": 3.0, "confirmation_users": 1.0, "payment_reach_pct": 100.0, "purchase_rate_pct": 33.33,
+        "payment_dropoff_pct": 66.67}
+    assert figures["metrics_long", "device:mobile", "payment_dropoff_pct"] == 100.0
 
 
 def test_csv_tables_of_every_kind(spark):
