@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,24 @@ from funnelcast.llm.tasks import durable, map_batches
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Distinct words whose ids a task keeps before it starts afresh.
-KEPT_WORDS = 400_000
+# Distinct word parts whose ids a task keeps before it starts afresh.
+KEPT_PARTS = 600_000
 
-
-# A word of Latin letters, then marks: the tokenizer always parts these two and nothing else.
-_PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!#$%&*,.:;?|-]*)")
+# The tokenizer always divides Latin letters, single digits and marks from each other, and
+# nothing else. Quotes and angle brackets may belong to contractions and special tokens.
+_MARKS = r"""!"#$%&()*+,\-./:;=?@\[\\\]^_`{|}~"""
+_PLAIN = rf"A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff{_MARKS}"
+_PLAIN_TEXT = re.compile(rf"[{_PLAIN} \n]*")
+_PARTS = re.compile(rf"[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[{_MARKS}]+")
+_OTHER_WORD = re.compile(rf"((?<![^ \n])[{_PLAIN}]*+[^{_PLAIN} \n][^ \n]*)")
 
 
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins across spaces or line breaks.
 
-    Each distinct word is encoded once. Plain words are taken apart into letters and marks,
-    which recur more often, and new parts are encoded together as one text: the last token of
-    each part is marked as a word's end in the vocabulary.
+    Texts are taken apart into runs of letters, digits and marks, and each distinct part is
+    encoded once. New parts are encoded together as one text: the last token of each part is
+    marked as a word's end in the vocabulary. Words with any other character are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -46,37 +51,34 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.ids: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of new words."""
-        plain = []
-        for word in words:
-            if found := _PLAIN_WORD.fullmatch(word.lower()):
-                plain.append((word, *found.groups()))
-            else:
-                self.ids[word] = self._ids(word).tobytes()
-        new = list({part for _, *parts in plain for part in parts}.difference(self.parts))
+        # The fast form leaves out where each token lies in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        """Keep the ids of new parts."""
         if new:
             ids = self._ids(" ".join(new))
             stops = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
             data = ids.tobytes()
-            self.parts.update((part, data[a:b]) for part, a, b in zip(new, stops[:-1], stops[1:], strict=True))
-        self.ids.update((word, self.parts[letters] + self.parts[marks]) for word, letters, marks in plain)
+            self.parts.update(zip(new, [data[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for kept in (self.ids, self.parts):
-            if len(kept) > KEPT_WORDS:
-                kept.clear()
-        self.parts[""] = b""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(list(set().union(*words).difference(self.ids)))
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        if len(self.parts) > KEPT_PARTS:
+            self.parts.clear()
+        # Plain stretches and other words take turns; most texts are one plain stretch.
+        stretches = [[text] if _PLAIN_TEXT.fullmatch(text) else _OTHER_WORD.split(text) for text in texts]
+        parts = [[_PARTS.findall(plain.lower()) for plain in stretch[::2]] for stretch in stretches]
+        self._learn(list(set().union(*chain.from_iterable(parts)).difference(self.parts)))
+        encoded = []
+        for stretch, plain in zip(stretches, parts, strict=True):
+            found = [b"".join(map(self.parts.__getitem__, part)) for part in plain]
+            others = [self._ids(word).tobytes() for word in stretch[1::2]]
+            encoded.append(b"".join(chain.from_iterable(zip(found, [*others, b""], strict=True))))
+        return encoded
 
 
 _encoders: dict[str, WordEncoder] = {}
