@@ -35,8 +35,7 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by pseudonyms and lengths brought up to date."""
-    key = spark.conf.get(jobs.PSEUDONYM_KEY_SETTING, jobs.TRIAL_KEY)
-    return pseudonyms.pseudonymised(docs, key).withColumn("n_chars", F.char_length("text")).select(*docs.columns)
+    return pseudonyms.pseudonymised(docs, jobs.pseudonym_key(spark)).withColumn("n_chars", F.char_length("text")).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from funnelcast.llm import (decontamination, main_text, near_duplicates, neighbours, packing, pseudonyms, quality,
                             secret_scan, sharding, token_counts)
 from funnelcast.llm.tasks import durable
+from funnelcast.session import warehouse_dir
+from funnelcast.sources.marts import read_stored, write_and_reload
 
 SHARDS = 24
+SLOT_MAP = "document_slot_map"
 PSEUDONYM_KEY_SETTING = "spark.funnelcast.pseudonymKey"
 # Only for trials: pseudonyms under a published key can be turned back.
 TRIAL_KEY = "trial"
@@ -30,9 +33,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in ``spark.funnelcast.pseudonymKey``; only a local session may do without one."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {PSEUDONYM_KEY_SETTING} to a secret of your own")
+    return key or TRIAL_KEY
+
+
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced under the key in ``spark.funnelcast.pseudonymKey``."""
-    changed = pseudonyms.pseudonymised(read(spark, root, "documents"), spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY))
+    changed = pseudonyms.pseudonymised(read(spark, root, "documents"), pseudonym_key(spark))
     return changed.withColumn("n_chars", F.char_length("text"))
 
 
@@ -43,10 +54,21 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard and place of every document, with shards near equal in bytes."""
-    documents = read(spark, root, "documents")
-    slot_map = durable(sharding.new_map(sharding.slot_loads(documents), SHARDS))
-    return sharding.sharded(documents, slot_map).select(
+    """The shard and place of every document, with shards near equal in bytes.
+
+    The map of slots is stored beside the marts of ``root``. A later run starts from it and moves
+    only the slots that new documents have made too heavy.
+    """
+    portions = durable(sharding.slotted(read(spark, root, "documents")))
+    store = warehouse_dir(spark, root)
+    try:
+        known = read_stored(spark, store, SLOT_MAP)
+    except FileNotFoundError:
+        known = None
+    slot_map = sharding.updated_map(known, durable(sharding.slot_loads(portions)), SHARDS)
+    if slot_map is not known:
+        slot_map = write_and_reload(spark, slot_map, store, SLOT_MAP)
+    return sharding.sharded(portions, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -63,8 +64,8 @@ class _Element:
     plain: int = 0  # characters outside links, with all elements inside
 
 
-def _dropped(tag: str, rest: str, within: set[str]) -> bool:
-    if tag in DROPPED or tag == "header" and not within & {"article", "main"}:
+def _dropped(tag: str, rest: str, in_article: bool) -> bool:
+    if tag in DROPPED or tag == "header" and not in_article:
         return True
     return bool(rest) and tag not in ("article", "main") and bool(_HIDDEN.search(rest))
 
@@ -83,8 +84,16 @@ def _parse(page: str) -> _Element:
     """The page's block elements, without dropped ones; inline elements dissolve into text unless marked."""
     root = _Element("body", None)
     open_tags: list[tuple[str, _Element]] = [("body", root)]
+    depths: dict[str, list[int]] = defaultdict(list)  # where each tag is open, so that no tag searches all others
     at, links, skipped = 0, 0, 0  # skipped: depth of the open tags from which on all is dropped
 
+    def innermost(tags: Iterable[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths.get(tag)), default=0)
+
+    def put(tag: str, element: _Element) -> None:
+        depths[tag].append(len(open_tags))
+        open_tags.append((tag, element))
+
     def text(piece: str) -> None:
         if not skipped and piece:
             element = open_tags[-1][1]
@@ -95,7 +104,9 @@ def _parse(page: str) -> _Element:
 
     def close(depth: int) -> None:
         nonlocal links, skipped
-        links -= sum(tag == "a" for tag, _ in open_tags[depth:])
+        for tag, _ in open_tags[depth:]:
+            depths[tag].pop()
+            links -= tag == "a"
         del open_tags[depth:]
         if skipped > depth:
             skipped = 0
@@ -107,8 +118,7 @@ def _parse(page: str) -> _Element:
         if not tag or tag in ("html", "body"):
             continue
         if found["end"]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-            if depth:
+            if depth := innermost((tag,)):
                 close(depth)
             continue
         if tag == "br":
@@ -121,18 +131,14 @@ def _parse(page: str) -> _Element:
             at = end.end()
             continue
         shut = CLOSES.get(tag, () if tag in INLINE else {"p"})
-        for depth in range(len(open_tags) - 1, 0, -1):
-            if open_tags[depth][0] in shut:
-                close(depth)
-                break
-            if open_tags[depth][0] in SCOPES:
-                break
+        if (depth := innermost(shut)) and depth >= innermost(SCOPES):
+            close(depth)
         parent = open_tags[-1][1]
-        if not skipped and _dropped(tag, found["rest"], {t for t, _ in open_tags}):
+        if not skipped and _dropped(tag, found["rest"], bool(innermost(("article", "main")))):
             skipped = len(open_tags) + 1
         marks, named = (frozenset(), False) if skipped else _marks(tag, found["rest"])
         if skipped or tag in INLINE and not marks:
-            open_tags.append((tag, parent))
+            put(tag, parent)
             if not skipped:
                 parent.tags += 1
                 parent.link_tags += tag == "a"
@@ -140,7 +146,7 @@ def _parse(page: str) -> _Element:
         else:
             element = _Element(tag, parent, marks=marks, named=named, link_tags=int(tag == "a"))
             parent.content.append(element)
-            open_tags.append((tag, element))
+            put(tag, element)
             links += tag == "a"
     text(page[at:])
     return root
@@ -193,18 +199,24 @@ def _drop_marked(root: _Element) -> None:
             2 * e.plain > core.plain or not e.named and all(2 * covered[word] > core.plain for word in e.marks))
 
     for e in reversed(elements):
-        content: list = []
+        content: deque = deque()
         for item in e.content:
             if isinstance(item, str) or item.tag not in INLINE and stays(item):
                 content.append(item)
             elif stays(item):
-                content.extend(item.content)
-                for inner in item.content:
-                    if isinstance(inner, _Element):
-                        inner.parent = e
+                # The shorter part moves, so that deeply nested elements dissolve in little time.
+                if len(item.content) > len(content):
+                    item.content.extendleft(reversed(content))
+                    content = item.content
+                else:
+                    content.extend(item.content)
                 for name in COUNTS:
                     setattr(e, name, getattr(e, name) + getattr(item, name))
         e.content = content
+    for e in _elements(root):
+        for item in e.content:
+            if isinstance(item, _Element):
+                item.parent = e
 
 
 def _set_densities(elements: list[_Element]) -> None:
@@ -266,6 +278,7 @@ def main_text(page: str | None) -> str:
     path = _around(best)
     threshold = min(e.density for e in path)
     best = _whole_article(path)
+    around = set(path)
     blocks: list[str] = []
 
     # Page order without recursion: pages can nest deeper than Python's stack.
@@ -285,7 +298,7 @@ def main_text(page: str | None) -> str:
                 parts.append((line, keep))
             inline = []
             if item is not None:
-                parts.append((item, keep or item is best or item not in path and item.density >= threshold))
+                parts.append((item, keep or item is best or item not in around and item.density >= threshold))
         pending.extend(reversed(parts))
     return "\n".join(blocks)
 

@@ -227,13 +227,14 @@ def _classes(documents: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks one row
-    with it. A text without words (or null) has an empty set and links with nothing.
-    Rows that repeat a ``doc_id`` are told apart only by their texts. A row without an id is
-    never marked as kept, since nothing names it; its component is null if no row in it has an
-    id. Further columns of ``documents`` are ignored.
+    ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks the rows
+    with that id, all of them where it repeats. A text without words (or null) has an empty set
+    and links with nothing. Rows that repeat a ``doc_id`` are told apart only by their texts. A row
+    without an id is never marked as kept, since nothing names it; its component is null if no
+    row in it has an id. Further columns of ``documents`` are ignored.
     """
-    return _classes(documents).select("doc_id", "n_shingles", "component_id", (F.col("first") & F.col("doc_id").isNotNull()).alias("kept"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return _classes(documents).select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ TOKEN = (r"(?<![\w+/-])(?=[\w+/-]{16})"
          r"(?<=(?i:token|secret|password|passwd|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)[\w+/-]++")
 # Access keys that their first four characters give away.
 ACCESS_KEY = r"(?<!\w)(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36})(?!\w)"
-_ALL = "|".join((EMAIL, IPV4, DATE, CARD, SSN, PHONE, ACCESS_KEY, TOKEN))
+# International bank account numbers, written together or in groups of four.
+IBAN = r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)"
+_ALL = "|".join((EMAIL, IPV4, DATE, CARD, SSN, IBAN, PHONE, ACCESS_KEY, TOKEN))
 # Every text with a value to replace has one of these.
 _HINT = "[0-9@=:]|A[KS]IA|gh[oprsu]_"
 # Leading digits of card issuers.
@@ -105,6 +107,44 @@ def _card(key: str, value: Column) -> Column:
     return F.when(valid, _refilled(value, F.concat(body, check.cast("string")))).otherwise(value)
 
 
+def _ssn(key: str, value: Column) -> Column:
+    """Social security numbers permute among the valid ones: 898 areas, 99 groups and 9,999 serial numbers."""
+    area, group, serial = (part.cast("bigint") for part in (
+        F.substr(value, F.lit(1), F.lit(3)), F.substr(value, F.lit(5), F.lit(2)), F.substr(value, F.lit(8), F.lit(4))))
+    # Area 666 is never given out.
+    place = area - 1 - (area > 666).cast("int")
+    new = _permuted_number(key, "ssn", (place * 99 + group - 1) * 9999 + serial - 1, 898 * 99, 9999)
+    place = F.floor(new / (99 * 9999))
+    return F.format_string("%03d-%02d-%04d", place + 1 + (place >= 665).cast("int"), F.floor(new / 9999) % 99 + 1, new % 9999 + 1)
+
+
+def _mod97(symbols: Column) -> Column:
+    """The remainder by 97 of an account number's symbols, with A to Z standing for 10 to 35."""
+    def add(done, c):
+        code = F.ascii(c)
+        return F.when(code <= 57, (done * 10 + code - 48) % 97).otherwise((done * 100 + code - 55) % 97)
+    return F.aggregate(F.split(symbols, "(?!^)(?!$)"), F.lit(0), add)
+
+
+def _iban(key: str, value: Column) -> Column:
+    """The country stays, the account is permuted and the check digits follow from both."""
+    symbols = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.substr(symbols, F.lit(1), F.lit(2)), F.substr(symbols, F.lit(5))
+    new = _permuted_symbols(key, "iban", account)
+    check = F.lpad((98 - _mod97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+    valid = _mod97(F.concat(account, country, F.substr(symbols, F.lit(3), F.lit(2)))) == 1
+    return F.when(valid, _refilled(value, F.concat(country, check, new))).otherwise(value)
+
+
+def _email(key: str, value: Column) -> Column:
+    """The name is permuted without regard to case, which then returns to its places; the host stays."""
+    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    new = _any_symbols(key, "email", F.lower(name))
+    cased = F.zip_with(F.split(name, "(?!^)(?!$)"), F.split(new, "(?!^)(?!$)"),
+                       lambda old, c: F.when(old.rlike("[A-Z]"), F.upper(c)).otherwise(c))
+    return F.concat(F.array_join(cased, ""), F.lit("@"), host)
+
+
 def _ipv4(key: str, value: Column) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("bigint"), lambda n, octet: n * 256 + octet.cast("bigint"))
     new = _permuted_number(key, "ipv4", number, 1 << 16, 1 << 16)
@@ -138,14 +178,12 @@ def _any_symbols(key: str, kind: str, value: Column) -> Column:
 
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one found value, by its kind."""
-    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
-    return (F.when(value.contains("@"), F.concat(_any_symbols(key, "email", name), F.lit("@"), host))
+    return (F.when(value.contains("@"), _email(key, value))
             .when(whole(IPV4), _ipv4(key, value)).when(whole(DATE), _date(key, value))
-            .when(whole(CARD), _card(key, value)).when(whole(SSN), _any_symbols(key, "ssn", value))
+            .when(whole(CARD), _card(key, value)).when(whole(SSN), _ssn(key, value)).when(whole(IBAN), _iban(key, value))
             .when(whole(PHONE), _phone(key, value))
             .when(whole(ACCESS_KEY), F.concat(F.substr(value, F.lit(1), F.lit(4)), _any_symbols(key, "access", F.substr(value, F.lit(5)))))
             .otherwise(_any_symbols(key, "token", value)))

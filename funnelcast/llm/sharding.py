@@ -1,8 +1,11 @@
 """Sharding by fixed virtual slots.
 
-A document belongs for good to one of a few thousand slots, by a hash of its id. A small,
-versioned map says which shard holds each slot. Shards are balanced by editing the map, so
+A document belongs for good to one of a few thousand slots, by a hash of its id and text. A
+small, versioned map says which shard holds each slot. Shards are balanced by editing the map, so
 documents move only with their slots. There are as many map rows as slots at any corpus size.
+
+Rows that are wholly equal are counted first and dealt out in portions, each with a slot of its
+own, so a row that repeats without end still spreads over all shards.
 """
 
 from __future__ import annotations
@@ -11,10 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
-
-
-def slot_of(doc_id: str = "doc_id", slots: int = SLOTS) -> Column:
-    return F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(slots)).cast("int")
+# Copies of one row that stay together.
+PORTION = 1024
 
 
 def record_bytes(text: str = "text") -> Column:
@@ -22,11 +23,21 @@ def record_bytes(text: str = "text") -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("bigint")
 
 
-def slot_loads(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
+def slotted(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``doc_id, size, text_crc32, portion, copies, slot``: all rows, up to ``PORTION`` equal ones in each."""
+    rows = documents.select("doc_id", record_bytes().alias("size"),
+                            F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"))
+    portion = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / PORTION)))
+    counted = rows.groupBy("doc_id", "size", "text_crc32").agg(F.count(F.lit(1)).alias("n")).withColumn("portion", portion)
+    return counted.select(
+        "doc_id", "size", "text_crc32", "portion", F.least(F.lit(PORTION), F.col("n") - F.col("portion") * PORTION).alias("copies"),
+        F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text_crc32", "portion"), F.lit(slots)).cast("int").alias("slot"))
+
+
+def slot_loads(portions: DataFrame, slots: int = SLOTS) -> DataFrame:
     """``slot, n_rows, n_bytes`` for every slot, empty ones included."""
-    loads = documents.groupBy(slot_of(slots=slots).alias("slot")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(record_bytes()).alias("n_bytes"))
-    every = documents.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    loads = portions.groupBy("slot").agg(F.sum("copies").alias("n_rows"), F.sum(F.col("size") * F.col("copies")).alias("n_bytes"))
+    every = portions.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
     return every.join(loads, "slot", "left").fillna(0, ["n_rows", "n_bytes"])
 
 
@@ -74,21 +85,31 @@ def store_map(slot_map: DataFrame, folder: str) -> None:
     slot_map.write.partitionBy("version").mode("append").parquet(folder)
 
 
-def sharded(documents: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
+def updated_map(old: DataFrame | None, loads: DataFrame, shards: int) -> DataFrame:
+    """The map to use for ``loads``: the old one if it still holds, its next version, or a first one."""
+    if old is None:
+        return new_map(loads, shards)
+    same = old.join(loads, ["slot", "n_rows", "n_bytes"]).agg(F.count(F.lit(1)), F.max("shard")).first()
+    if same[0] == old.count() == loads.count() and same[1] == shards - 1:
+        return old
+    return rebalanced_map(old, loads, shards)
+
+
+def sharded(portions: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``doc_id, size, text_crc32, shard, position, virtual_slot, map_version`` of every document.
 
+    ``portions`` are the documents as ``slotted`` gives them, and the map has to count the same ones.
     ``position`` numbers a shard's documents from 0 without gaps: each slot starts where the
-    one before it in the shard ends, so numbering never brings a whole shard together. The map
-    must count the same documents. A null text is empty; further columns are ignored.
+    one before it in the shard ends, so numbering never brings a whole shard together. A null
+    text is empty and a document without an id is placed by its text.
     """
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slot_map.select(F.col("slot").alias("virtual_slot"), "shard", F.col("version").alias("map_version"),
+    starts = slot_map.select("slot", "shard", F.col("version").alias("map_version"),
                              F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("start"))
-    rows = documents.select(
-        "doc_id", record_bytes().alias("size"),
-        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), slot_of(slots=slots).alias("virtual_slot"))
-    within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
+    within = Window.partitionBy("slot").orderBy("doc_id", "text_crc32", "size", "portion")
+    place = F.sum("copies").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("copies")
+    first = F.col("start") + F.col("place")
     # One row per slot: small at any corpus size.
-    return (rows.withColumn("place", F.row_number().over(within) - 1).join(F.broadcast(starts), "virtual_slot")
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("place")).alias("position"),
-                    "virtual_slot", "map_version"))
+    return (portions.withColumn("place", place).join(F.broadcast(starts), "slot")
+            .select("doc_id", "size", "text_crc32", "shard", F.explode(F.sequence(first, first + F.col("copies") - 1)).alias("position"),
+                    F.col("slot").alias("virtual_slot"), "map_version"))

@@ -24,16 +24,28 @@ def url_host(url: str = "url") -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def covering_names(url: str = "url") -> Column:
-    """All list names that would cover a URL: its host's suffixes and its host with each start of its path."""
+def _start_keys(steps: Column) -> Column:
+    """A key for each start of ``steps``, made from the key before it, so that long paths cost no more than their length."""
+    return F.aggregate(steps, F.array().cast("array<string>"), lambda keys, step: F.concat(
+        keys, F.array(F.md5(F.concat_ws("/", F.try_element_at(keys, F.lit(-1)), step)))))
+
+
+def name_key(name: str = "name") -> Column:
+    """The key of a list name."""
+    return F.element_at(_start_keys(F.split(name, "/")), -1)
+
+
+def covering_keys(url: str = "url", deepest: str | None = None) -> Column:
+    """The keys of all list names that would cover a URL: its host's suffixes and its host with each start of its path.
+
+    The column ``deepest`` says how many steps, the host included, a list name has at most.
+    """
     labels = F.split(url_host(url), r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+                        lambda i: F.md5(F.array_join(F.slice(labels, i, F.size(labels)), ".")))
     path = F.regexp_extract(F.trim(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)", 1)
-    steps = F.filter(F.split(path, "/"), lambda s: s != "")
-    paths = F.transform(F.filter(F.sequence(F.lit(0), F.size(steps)), lambda i: i > 0),
-                        lambda i: F.concat(url_host(url), F.lit("/"), F.array_join(F.slice(steps, 1, i), "/")))
-    return F.array_distinct(F.concat(hosts, paths))
+    steps = F.concat(F.array(url_host(url)), F.filter(F.split(path, "/"), lambda s: s != ""))
+    return F.array_union(hosts, _start_keys(F.slice(steps, F.lit(1), F.col(deepest)) if deepest else steps))
 
 
 def _month(at: str | Column) -> Column:
@@ -73,10 +85,12 @@ def filtered_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = validity_intervals(entries)
     until = F.least(F.coalesce("valid_to", F.lit(last).cast("timestamp")), F.lit(last).cast("timestamp"))
     by_month = intervals.where(F.col("valid_from") <= F.lit(last).cast("timestamp")).withColumn(
-        "month", F.explode(F.sequence(_month("valid_from"), _month(until)))).withColumnRenamed("name", "matched_name")
-    asked = captures.select("page_id", "url", "fetched_at", _month("fetched_at").alias("month"),
-                            F.explode_outer(covering_names()).alias("covering"))
-    active = ((F.col("covering") == F.col("matched_name")) & (asked["month"] == by_month["month"])
+        "month", F.explode(F.sequence(_month("valid_from"), _month(until)))).withColumn("name_key", name_key()) \
+        .withColumnRenamed("name", "matched_name")
+    deepest = F.coalesce(entries.agg(F.max(F.size(F.split("name", "/")))).scalar(), F.lit(1))
+    asked = (captures.select("page_id", "url", "fetched_at", _month("fetched_at").alias("month"), deepest.alias("deepest"))
+             .withColumn("covering", F.explode_outer(covering_keys(deepest="deepest"))))
+    active = ((F.col("covering") == F.col("name_key")) & (asked["month"] == by_month["month"])
               & (F.col("valid_from") <= F.col("fetched_at"))
               & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
     match = F.when(F.col("matched_name").isNotNull(), F.struct(
