@@ -124,6 +124,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, pass_bytes: int =
     these three names.
     """
     session = documents.sparkSession
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-total // pass_bytes))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
@@ -132,7 +133,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, pass_bytes: int =
         "hit_spans": F.array().cast("array<struct<start:bigint,end:bigint>>"),
         "hit_items": F.array().cast("array<string>")})
     for i in range(passes):
-        items = benchmark.where(part == i).select(F.col("item_id").cast("string"), "text").collect()
+        items = benchmark.where(part == i).collect()
         found = _search_pass(found, session.sparkContext.broadcast([tuple(row) for row in items]))
     return found
 

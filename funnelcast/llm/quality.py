@@ -124,7 +124,7 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROW
     """Fit on up to ``most_rows`` labelled documents that aren't held out.
 
     ``labels`` gives ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null in either are
-    left out. Only the inputs of those documents reach the driver.
+    left out. Only the inputs of those documents reach the driver, one for each id.
     """
     known = (labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
              .where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
@@ -136,7 +136,8 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROW
             [batch.column("doc_id"), batch.column("quality"), pa.array([i.tobytes() for i, _ in inputs], pa.binary()),
              pa.array([x.tobytes() for _, x in inputs], pa.binary())], ["doc_id", "quality", "inputs", "x"])
 
-    rows = documents.select("doc_id", "text").join(known, "doc_id").select("doc_id", "quality", "text")
+    rows = (documents.select("doc_id", "text").join(known, "doc_id").groupBy("doc_id")
+            .agg(F.min(F.struct("text", "quality")).alias("first")).select("doc_id", "first.quality", "first.text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = map_batches(rows, describe, f"doc_id {kind}, quality int, inputs binary, x binary").collect()
     found.sort(key=lambda r: (r.doc_id, r.quality, bytes(r.x)))
