@@ -2,25 +2,34 @@
 
 A byte-level tokenizer first splits a text into pre-tokens (a word with the space before
 it, or a run of spaces) and then cuts each into pieces on its own. So the pieces of each
-distinct pre-token are counted once, and a text's tokens are the sum over its pre-token
-frequencies. Tasks keep the counts of the pre-tokens they have met; nothing is shuffled,
-since the frequencies of all documents are about as large as the documents.
+distinct pre-token in the corpus are counted once, and a text's tokens are the sum over its
+pre-token frequencies.
+
+Most frequencies belong to few pre-tokens. The piece counts of those go to every task, in a table
+of bounded size; only the frequencies of all others are shuffled to meet theirs. So no pre-token
+that occurs all over the corpus gathers its documents in one task.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import repeat
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelcast.llm.tasks import map_batches
+from funnelcast.llm.tasks import durable, map_batches
 
-# Distinct pre-tokens whose counts a task keeps before it starts afresh.
-KEPT_COUNTS = 500_000
+# Distinct pre-tokens that a task gathers before it passes their frequencies on.
+GATHERED = 200_000
+# Pre-tokens whose piece counts every task gets, and their greatest length: 3 MB of letters at most.
+FREQUENT = 50_000
+FREQUENT_CHARS = 60
 
 # White space as Unicode defines it. The tokenizer divides the other characters further,
 # but never joins across these borders.
@@ -28,39 +37,52 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PRE_TOKENS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
-class PieceCounter:
-    """Counts the tokens of texts as the tokenizer in ``path`` gives them, without added ones."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        self.pieces: dict[str, int] = {}
-
-    def count(self, texts: list[str]) -> list[int]:
-        frequencies, totals = [], []
-        for text in texts:
-            parts = [text]
-            totals.append(0)
-            if self.special and self.special.search(text):  # each is one token and ends the text before it
-                parts = self.special.split(text)
-                totals[-1] = len(parts) - 1
-            frequencies.append(Counter(t for part in parts for t in _PRE_TOKENS.findall(part)) if len(parts) > 1
-                               else Counter(_PRE_TOKENS.findall(text)))
-        if len(self.pieces) > KEPT_COUNTS:
-            self.pieces.clear()
-        new = list(set().union(*frequencies).difference(self.pieces))
-        for i in range(0, len(new), 10_000):
-            encoded = self.tokenizer.encode_batch(new[i:i + 10_000], add_special_tokens=False)
-            self.pieces.update(zip(new[i:i + 10_000], map(len, encoded), strict=True))
-        pieces = self.pieces
-        return [total + sum([n * pieces[t] for t, n in f.items()])
-                for total, f in zip(totals, frequencies, strict=True)]
-
-
-_counters: dict[str, PieceCounter] = {}
+def _load(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _special(path: str) -> str:
+    """A pattern of the strings that the tokenizer takes as one token each; they end the text before them."""
+    strings = {token.content for token in _load(path).get_added_tokens_decoder().values()}
+    return "|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
+
+
+def _frequencies(text: str, special: str) -> tuple[Counter, int]:
+    """How often each pre-token occurs in ``text``, and the number of special strings."""
+    parts = re.split(special, text) if special else [text]
+    counts = Counter(_PRE_TOKENS.findall(parts[0]))
+    for part in parts[1:]:
+        counts.update(_PRE_TOKENS.findall(part))
+    return counts, len(parts) - 1
+
+
+def piece_counts(texts: DataFrame, tokenizer: str, special: str) -> DataFrame:
+    """``token, n, pieces``: each distinct pre-token of ``text``, its occurrences, and the tokens it is cut into."""
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def gathered() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["token", "n"])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(_frequencies(text.as_py(), special)[0])
+                if len(counts) > GATHERED:
+                    yield gathered()
+                    counts.clear()
+        yield gathered()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _load(tokenizer)
+        for batch in batches:
+            pieces = map(len, encoder.encode_batch(batch.column("token").to_pylist(), add_special_tokens=False))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["token", "n", "pieces"])
+
+    found = texts.where("text IS NOT NULL").select("text").mapInArrow(gather, "token string, n bigint")
+    return found.groupBy("token").agg(F.sum("n").alias("n")).mapInArrow(cut, "token string, n bigint, pieces bigint")
 
 
 def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -70,15 +92,31 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024) -> Dat
     text counts as empty: no bytes, no tokens. Repeated rows are counted each; further
     columns are ignored.
     """
+    special = _special(tokenizer)
+    pieces = durable(piece_counts(documents, tokenizer, special))
+    top = (pieces.where(F.char_length("token") <= FREQUENT_CHARS).orderBy(F.desc("n"), "token").limit(FREQUENT)
+           .select("token", "pieces").toArrow())
+    frequent = dict(zip(top["token"].to_pylist(), top["pieces"].to_pylist(), strict=True))
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if tokenizer not in _counters:
-            _counters[tokenizer] = PieceCounter(tokenizer)
-        counter = _counters[tokenizer]
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        tokens = [n for i in range(0, len(texts), 500) for n in counter.count(texts[i:i + 500])]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())],
-                                          ["doc_id", "n_bytes", "n_tokens"])
+        totals, tokens, times = [], [], []
+        for text in batch.column("text"):
+            counts, total = _frequencies(text.as_py() or "", special)
+            totals.append(total + sum(map(mul, counts.values(), map(frequent.get, counts, repeat(0)))))
+            others = list(counts.keys() - frequent.keys())
+            tokens.append(others)
+            times.append([counts[token] for token in others])
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64()),
+             pa.array(tokens, pa.list_(pa.string())), pa.array(times, pa.list_(pa.int64()))],
+            ["doc_id", "n_bytes", "n_tokens", "token", "n"])
 
     rows = documents.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_tokens bigint"
-    return map_batches(rows, count, schema).withColumn("over_limit", F.col("n_tokens") > limit)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    counted = durable(map_batches(rows, count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, token array<string>, n array<bigint>")
+                      .withColumn("row", F.monotonically_increasing_id()))
+    others = (counted.select("row", F.inline(F.arrays_zip("token", "n"))).join(pieces.select("token", "pieces"), "token")
+              .select("row", (F.col("n") * F.col("pieces")).alias("n_tokens")))
+    return (counted.select("row", "doc_id", "n_bytes", "n_tokens").unionByName(others, allowMissingColumns=True)
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -184,13 +184,17 @@ def tokenizer(name):
     return path, Tokenizer.from_file(path)
 
 
-def test_token_counts_equal_the_tokenizer(spark, odd):
+@pytest.mark.parametrize("frequent, gathered", [(token_counts.FREQUENT, token_counts.GATHERED), (20, 50)])
+def test_token_counts_equal_the_tokenizer(spark, odd, monkeypatch, frequent, gathered):
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)
+    monkeypatch.setattr(token_counts, "GATHERED", gathered)
     path, own = tokenizer("byte_bpe_50k.json")
     for df in (odd, documents(spark, ODD_TEXTS)):
         rows = Counter((i, len((t or "").encode()), len(own.encode(t or "", add_special_tokens=False).ids)) for i, t in texts_of(df))
         found = token_counts.token_counts(df, path).collect()
         assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in found) == rows
         assert all(r.over_limit == (r.n_tokens > 1024) for r in found)
+    assert token_counts.token_counts(odd.where("false"), path).count() == 0
 
 
 def check_packing(df, capacity=2048):
