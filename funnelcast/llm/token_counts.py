@@ -5,9 +5,10 @@ it, or a run of spaces) and then cuts each into pieces on its own. So the pieces
 distinct pre-token in the corpus are counted once, and a text's tokens are the sum over its
 pre-token frequencies.
 
-Most frequencies belong to few pre-tokens. The piece counts of those go to every task, in a table
-of bounded size; only the frequencies of all others are shuffled to meet theirs. So no pre-token
-that occurs all over the corpus gathers its documents in one task.
+Most frequencies belong to few pre-tokens. A sample tells which, and their piece counts go to every
+task in a table of bounded size. Only the frequencies of all others are shuffled to where their
+pre-token is cut. So no pre-token that occurs all over the corpus gathers its documents in one task,
+and what the sample misses costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from itertools import repeat
 from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,13 @@ from tokenizers import Tokenizer
 
 from funnelcast.llm.tasks import durable, map_batches
 
-# Distinct pre-tokens that a task gathers before it passes their frequencies on.
-GATHERED = 200_000
-# Pre-tokens whose piece counts every task gets, and their greatest length: 3 MB of letters at most.
+# Documents from which frequent pre-tokens are taken.
+SAMPLE_ROWS = 20_000
+# Pre-tokens whose piece counts every task gets, and their greatest length: 50 million characters at the very most.
 FREQUENT = 50_000
-FREQUENT_CHARS = 60
+FREQUENT_CHARS = 1_000
+# Longer ones may occur anywhere too, so each is cut in up to as many tasks.
+LONG_PARTS = 64
 
 # White space as Unicode defines it. The tokenizer divides the other characters further,
 # but never joins across these borders.
@@ -59,30 +63,41 @@ def _frequencies(text: str, special: str) -> tuple[Counter, int]:
     return counts, len(parts) - 1
 
 
-def piece_counts(texts: DataFrame, tokenizer: str, special: str) -> DataFrame:
-    """``token, n, pieces``: each distinct pre-token of ``text``, its occurrences, and the tokens it is cut into."""
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent_pieces(texts: DataFrame, encoder: Tokenizer, special: str) -> dict[str, int]:
+    """The most frequent pre-tokens of a sample with the number of tokens that each is cut into."""
+    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts: Counter = Counter()
+        for text in batch.column("text"):
+            counts.update(_frequencies(text.as_py(), special)[0])
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["token", "n"])
 
-        def gathered() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["token", "n"])
+    share = min(1.0, SAMPLE_ROWS / max(texts.count(), 1))
+    sample = texts.sample(share, seed=0).where("text IS NOT NULL")
+    top = (map_batches(sample, gather, "token string, n bigint").where(F.char_length("token") <= FREQUENT_CHARS)
+           .groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(FREQUENT).select("token").toArrow())
+    tokens = top["token"].to_pylist()
+    return dict(zip(tokens, map(len, encoder.encode_batch(tokens, add_special_tokens=False)), strict=True))
 
-        for batch in batches:
-            for text in batch.column("text"):
-                counts.update(_frequencies(text.as_py(), special)[0])
-                if len(counts) > GATHERED:
-                    yield gathered()
-                    counts.clear()
-        yield gathered()
 
+def _tokens_of(frequencies: DataFrame, tokenizer: str) -> DataFrame:
+    """``row, n_tokens`` for each of ``row, token, n``; equal pre-tokens meet and are cut once."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _load(tokenizer)
+        last, last_pieces = None, 0
         for batch in batches:
-            pieces = map(len, encoder.encode_batch(batch.column("token").to_pylist(), add_special_tokens=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["token", "n", "pieces"])
+            if not batch.num_rows:
+                continue
+            tokens = batch.column("token").dictionary_encode()
+            distinct = tokens.dictionary.to_pylist()
+            pieces = [last_pieces] if distinct[0] == last else []  # sorted, so only this one was met before
+            pieces += map(len, encoder.encode_batch(distinct[len(pieces):], add_special_tokens=False))
+            last, last_pieces = distinct[-1], pieces[-1]
+            totals = np.array(pieces, dtype=np.int64)[tokens.indices.to_numpy()] * batch.column("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(totals)], ["row", "n_tokens"])
 
-    found = texts.where("text IS NOT NULL").select("text").mapInArrow(gather, "token string, n bigint")
-    return found.groupBy("token").agg(F.sum("n").alias("n")).mapInArrow(cut, "token string, n bigint, pieces bigint")
+    part = F.when(F.char_length("token") > FREQUENT_CHARS, F.col("row") % LONG_PARTS).otherwise(0)
+    return (frequencies.select("row", "token", "n").repartition("token", part).sortWithinPartitions("token")
+            .mapInArrow(cut, "row bigint, n_tokens bigint"))
 
 
 def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -93,17 +108,14 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024) -> Dat
     columns are ignored.
     """
     special = _special(tokenizer)
-    pieces = durable(piece_counts(documents, tokenizer, special))
-    top = (pieces.where(F.char_length("token") <= FREQUENT_CHARS).orderBy(F.desc("n"), "token").limit(FREQUENT)
-           .select("token", "pieces").toArrow())
-    frequent = dict(zip(top["token"].to_pylist(), top["pieces"].to_pylist(), strict=True))
+    frequent = _frequent_pieces(documents.select("text"), _load(tokenizer), special)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         totals, tokens, times = [], [], []
         for text in batch.column("text"):
             counts, total = _frequencies(text.as_py() or "", special)
             totals.append(total + sum(map(mul, counts.values(), map(frequent.get, counts, repeat(0)))))
-            others = list(counts.keys() - frequent.keys())
+            others = [token for token in counts if token not in frequent]
             tokens.append(others)
             times.append([counts[token] for token in others])
         return pa.RecordBatch.from_arrays(
@@ -115,8 +127,7 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024) -> Dat
     kind = rows.schema["doc_id"].dataType.simpleString()
     counted = durable(map_batches(rows, count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, token array<string>, n array<bigint>")
                       .withColumn("row", F.monotonically_increasing_id()))
-    others = (counted.select("row", F.inline(F.arrays_zip("token", "n"))).join(pieces.select("token", "pieces"), "token")
-              .select("row", (F.col("n") * F.col("pieces")).alias("n_tokens")))
+    others = _tokens_of(counted.select("row", F.inline(F.arrays_zip("token", "n"))), tokenizer)
     return (counted.select("row", "doc_id", "n_bytes", "n_tokens").unionByName(others, allowMissingColumns=True)
             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

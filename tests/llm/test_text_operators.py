@@ -184,10 +184,10 @@ def tokenizer(name):
     return path, Tokenizer.from_file(path)
 
 
-@pytest.mark.parametrize("frequent, gathered", [(token_counts.FREQUENT, token_counts.GATHERED), (20, 50)])
-def test_token_counts_equal_the_tokenizer(spark, odd, monkeypatch, frequent, gathered):
+@pytest.mark.parametrize("frequent, chars", [(token_counts.FREQUENT, token_counts.FREQUENT_CHARS), (20, 5)])
+def test_token_counts_equal_the_tokenizer(spark, odd, monkeypatch, frequent, chars):
     monkeypatch.setattr(token_counts, "FREQUENT", frequent)
-    monkeypatch.setattr(token_counts, "GATHERED", gathered)
+    monkeypatch.setattr(token_counts, "FREQUENT_CHARS", chars)
     path, own = tokenizer("byte_bpe_50k.json")
     for df in (odd, documents(spark, ODD_TEXTS)):
         rows = Counter((i, len((t or "").encode()), len(own.encode(t or "", add_special_tokens=False).ids)) for i, t in texts_of(df))
