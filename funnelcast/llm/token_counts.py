@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import repeat
 from operator import mul
 
@@ -28,10 +29,10 @@ from tokenizers import Tokenizer
 from funnelcast.llm.tasks import durable, map_batches
 
 # Documents from which frequent pre-tokens are taken.
-SAMPLE_ROWS = 20_000
-# Pre-tokens whose piece counts every task gets, and their greatest length: 50 million characters at the very most.
-FREQUENT = 50_000
-FREQUENT_CHARS = 1_000
+SAMPLE_ROWS = 50_000
+# Pre-tokens whose piece counts every task gets, and their greatest length: 25 million characters at the very most.
+FREQUENT = 250_000
+FREQUENT_CHARS = 100
 # Longer ones may occur anywhere too, so each is cut in up to as many tasks.
 LONG_PARTS = 64
 
@@ -41,6 +42,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PRE_TOKENS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+@cache
 def _load(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -48,6 +50,12 @@ def _load(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _pieces(tokenizer: Tokenizer, tokens: list[str]) -> list[int]:
+    """How many tokens each pre-token is cut into; a thousand at a time, since their encodings take room."""
+    return [len(encoding) for i in range(0, len(tokens), 1000)
+            for encoding in tokenizer.encode_batch(tokens[i:i + 1000], add_special_tokens=False)]
+
+
 def _special(path: str) -> str:
     """A pattern of the strings that the tokenizer takes as one token each; they end the text before them."""
     strings = {token.content for token in _load(path).get_added_tokens_decoder().values()}
@@ -76,7 +84,7 @@ def _frequent_pieces(texts: DataFrame, encoder: Tokenizer, special: str) -> dict
     top = (map_batches(sample, gather, "token string, n bigint").where(F.char_length("token") <= FREQUENT_CHARS)
            .groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(FREQUENT).select("token").toArrow())
     tokens = top["token"].to_pylist()
-    return dict(zip(tokens, map(len, encoder.encode_batch(tokens, add_special_tokens=False)), strict=True))
+    return dict(zip(tokens, _pieces(encoder, tokens), strict=True))
 
 
 def _tokens_of(frequencies: DataFrame, tokenizer: str) -> DataFrame:
@@ -90,7 +98,7 @@ def _tokens_of(frequencies: DataFrame, tokenizer: str) -> DataFrame:
             tokens = batch.column("token").dictionary_encode()
             distinct = tokens.dictionary.to_pylist()
             pieces = [last_pieces] if distinct[0] == last else []  # sorted, so only this one was met before
-            pieces += map(len, encoder.encode_batch(distinct[len(pieces):], add_special_tokens=False))
+            pieces += _pieces(encoder, distinct[len(pieces):])
             last, last_pieces = distinct[-1], pieces[-1]
             totals = np.array(pieces, dtype=np.int64)[tokens.indices.to_numpy()] * batch.column("n").to_numpy()
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(totals)], ["row", "n_tokens"])
