@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.tasks import durable
+from funnelcast.llm.tasks import durable, look_up
 
 
-def _jump(parent: DataFrame) -> DataFrame:
-    """Each node's parent replaced by that parent's own parent."""
-    above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-    return (parent.join(above, "parent", "left")
-            .select("node", F.coalesce("grandparent", "parent").alias("parent")))
+def _to_tops(parent: DataFrame) -> DataFrame:
+    """Each node's parent replaced by the top of its tree, by following parents' parents until none moves."""
+    moved = True
+    while moved:
+        above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        jumped = durable(look_up(parent, above, "parent").select(
+            "node", F.col("grandparent").alias("parent"), (F.col("grandparent") != F.col("parent")).alias("moved")))
+        parent, moved = jumped.select("node", "parent"), not jumped.where("moved").isEmpty()
+    return parent
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``; ``root`` is its component's smallest node.
 
-    Each round hangs every node under its smallest neighbour, follows parents twice, and
-    keeps the links between different parents. Chains shrink at least fourfold a round and
-    stars vanish in one, so rounds grow with the logarithm of the longest chain. Nulls and
-    self-links are ignored; an empty table gives an empty result.
+    Each round hangs every node under its smallest neighbour, moves all nodes to the tops of
+    these trees, and keeps the links between different tops. A top has a neighbour that is none,
+    so at most half of the nodes are left after a round, and a tree takes as many steps as its
+    depth has binary digits. The nodes under one parent are spread over all tasks, however many
+    they are. Nulls and self-links are ignored; an empty table gives an empty result.
     """
     links = durable(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                     .distinct())
@@ -29,14 +34,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while roots is None or not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         parent = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("parent"))
-        parent = durable(_jump(_jump(parent)))
+        parent = _to_tops(durable(parent))
         if roots is None:
             roots = parent.withColumnRenamed("parent", "root")
         else:
             step = parent.withColumnRenamed("node", "root")
-            roots = roots.join(step, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
+            roots = durable(look_up(roots, step, "root", "left")
+                            .select("node", F.coalesce("parent", "root").alias("root")))
         of_a = parent.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         of_b = parent.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        links = durable(links.join(of_a, "a").join(of_b, "b").where("pa != pb")
+        links = durable(look_up(look_up(links, of_a, "a"), of_b, "b").where("pa != pb")
                         .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct())
     return roots

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.components import connected_components
-from funnelcast.llm.tasks import durable, map_batches, map_sorted_groups
+from funnelcast.llm.tasks import durable, look_up, map_batches, map_sorted_groups
 from funnelcast.llm.wordhash import mix, word_hashes, word_table
 
 SHINGLE_WORDS = 5
@@ -208,7 +208,7 @@ def _classes(documents: DataFrame) -> DataFrame:
     near = near.join(members.select("member", F.coalesce("doc_id", F.lit(0)).alias("id_key"), "text_key", "n_shingles"), "member")
     sizes = near.groupBy("root").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / TEXT_BLOCK), F.ceil(F.sum("n_shingles") / TEXT_BLOCK_SHINGLES)).alias("blocks"))
-    near = near.join(sizes, "root").select("root", "member", "id_key", "text_key", "blocks")
+    near = look_up(near, sizes, "root").select("root", "member", "id_key", "text_key", "blocks")
     found = near.join(texts.select("id_key", "text_key", "text"), ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
     compared = _in_block_pairs(found, "root", F.col("blocks"))
     links = map_sorted_groups(compared.select("pair", "member", "text"), "pair", _similar_sets, _LINKS,
@@ -217,7 +217,7 @@ def _classes(documents: DataFrame) -> DataFrame:
     component = connected_components(links).withColumnRenamed("node", "member").join(members.select("member", "doc_id"), "member")
     firsts = component.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "member")).alias("first"))
-    component = component.join(firsts, "root").select("member", "first")
+    component = look_up(component, firsts, "root").select("member", "first")
     classes = members.select("set_key", "member", "doc_id").join(component, "member", "left").select(
         "set_key", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce("first.member", "member").alias("first_row"))
     return described.select("doc_id", "text_key", "n_shingles", "set_key", "row").join(classes, "set_key").select(

@@ -1,0 +1,47 @@
+"""Connected components and lookups of frequent keys, against plain loops."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from funnelcast.llm.components import connected_components
+from funnelcast.llm.tasks import look_up
+
+
+def smallest_reachable(links):
+    root = {}
+
+    def find(x):
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    for a, b in links:
+        if a != b:
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+    return {x: find(x) for x in root}
+
+
+@pytest.mark.parametrize("links", [
+    [(0, i) for i in range(1, 400)] + [(1000 + i, 999) for i in range(1, 400)] + [(5, 5)],       # two hubs
+    [(i, i + 1) for i in range(60)] + [(200 - i, 199 - i) for i in range(60)],                   # two chains
+    [tuple(random.Random(7).sample(range(i, i + 40), 2)) for i in range(0, 900, 3)] * 2,         # repeated links
+], ids=["hubs", "chains", "random"])
+def test_components_match_a_plain_search(spark, links):
+    rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.root for r in rows} == smallest_reachable(links) and len(rows) == len({r.node for r in rows})
+
+
+def test_no_links_give_no_components(spark):
+    assert connected_components(spark.createDataFrame([(1, 1), (None, 2)], "a long, b long")).count() == 0
+
+
+def test_lookup_equals_a_join_and_spreads_one_key(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("key"))
+    table = spark.createDataFrame([(1, "hot"), (20, "rare"), (7, "unused")], "key long, name string")
+    for how in ("inner", "left"):
+        found = look_up(rows, table, "key", how).select("id", "key", "name")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, rows.join(table, "key", how).select(
+            "id", "key", "name").collect()), key=str)
