@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.tasks import durable, look_up
+from funnelcast.llm.tasks import look_up, stored
 
 
 def _to_tops(parent: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def _to_tops(parent: DataFrame) -> DataFrame:
     moved = True
     while moved:
         above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        jumped = durable(look_up(parent, above, "parent").select(
+        jumped = stored(look_up(parent, above, "parent").select(
             "node", F.col("grandparent").alias("parent"), (F.col("grandparent") != F.col("parent")).alias("moved")))
         parent, moved = jumped.select("node", "parent"), not jumped.where("moved").isEmpty()
     return parent
@@ -28,21 +28,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     depth has binary digits. The nodes under one parent are spread over all tasks, however many
     they are. Nulls and self-links are ignored; an empty table gives an empty result.
     """
-    links = durable(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                    .distinct())
+    links = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                   .distinct())
     roots = None
     while roots is None or not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         parent = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("parent"))
-        parent = _to_tops(durable(parent))
+        parent = _to_tops(stored(parent))
         if roots is None:
             roots = parent.withColumnRenamed("parent", "root")
         else:
             step = parent.withColumnRenamed("node", "root")
-            roots = durable(look_up(roots, step, "root", "left")
-                            .select("node", F.coalesce("parent", "root").alias("root")))
+            roots = stored(look_up(roots, step, "root", "left")
+                           .select("node", F.coalesce("parent", "root").alias("root")))
         of_a = parent.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         of_b = parent.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        links = durable(look_up(look_up(links, of_a, "a"), of_b, "b").where("pa != pb")
-                        .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct())
+        links = stored(look_up(look_up(links, of_a, "a"), of_b, "b").where("pa != pb")
+                       .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct())
     return roots
