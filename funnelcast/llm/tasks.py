@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,31 +33,6 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet into the shared folder and read back.
-
-    Unlike a checkpoint, which keeps the size estimated for its plan, the table brings its real size.
-    Steps that join their own results need that: their estimates multiply at each step until planning
-    takes longer than the work.
-    """
-    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined with ``table``, which has at most one row for each ``key``.
-
-    Rows that share a key are dealt into as many lots as a shuffle has partitions, and the
-    table's row is copied only to lots that exist. So a key that most rows share fills no single task,
-    and the copies never outnumber ``rows``.
-    """
-    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("lot", F.pmod(F.xxhash64(*rows.columns), F.lit(lots)))
-    copies = table.join(dealt.select(key, "lot").distinct(), key)
-    return dealt.join(copies, [key, "lot"], how).drop("lot")
-
-
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``."""
     return df.mapInArrow(lambda batches: (function(batch) for batch in batches), schema)
