@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``; ``root`` is its component's smallest node.
 
     Each round hangs every node under its smallest neighbour, follows parents twice, and
-    keeps the links between different parents. Chains shrink at least fourfold a round and
-    stars vanish in one, so rounds grow with the logarithm of the longest chain. Nulls and
-    self-links are ignored; an empty table gives an empty result.
+    keeps the links between different parents. Stars vanish in one round.
+    A chain along which ids rise loses about four nodes a round, so long ones take many rounds.
+    Nulls and self-links are ignored; an empty table gives an empty result.
     """
     links = durable(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                     .distinct())
