@@ -116,6 +116,7 @@ def test_document_secrets_report_spans(spark, root):
 
 
 def test_pseudonyms_need_a_key_on_a_cluster():
+    """Without a key of its own, a cluster session gets a random one, never the published one."""
     class Conf:
         @staticmethod
         def get(name, default):
@@ -127,5 +128,11 @@ def test_pseudonyms_need_a_key_on_a_cluster():
         class sparkContext:
             master = "spark://host:7077"
 
-    with pytest.raises(RuntimeError, match="pseudonymKey"):
-        jobs.pseudonym_key(Session)
+    jobs._passing_key.cache_clear()
+    with pytest.warns(UserWarning, match="pseudonymKey"):
+        key = jobs.pseudonym_key(Session)
+    assert re.fullmatch("[0-9a-f]{64}", key)
+    assert jobs.pseudonym_key(Session) == key
+    jobs._passing_key.cache_clear()
+    with pytest.warns(UserWarning, match="pseudonymKey"):
+        assert jobs.pseudonym_key(Session) != key
