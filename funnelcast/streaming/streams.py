@@ -1,15 +1,11 @@
 """Streaming upkeep of per-key state, with exactly-once results across restarts.
 
-Pattern: a streaming ``groupBy(key).agg(...)`` with combinable aggregates keeps the
-per-key state in Spark's checkpointed state store. Each micro-batch emits, in update
-mode, the keys whose state changed; ``foreachBatch`` appends them to the table ``state``. Reports
-read that table and take each key's latest state, so they are current after every
-micro-batch, while a micro-batch writes only what it changed. A batch replayed after a restart
-carries whole states under the same number, so its repeats change nothing. No watermark is
-set: rows count however late they arrive, NULL timestamps included.
-
-At scale, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so per-user state lives off-heap.
+Each micro-batch is reduced to one partial state per key, which ``foreachBatch`` appends to the
+table ``state``. Reports merge the partial states of each key, so they are current after every
+micro-batch. A micro-batch reads and writes only what arrived: no state is held in memory between
+batches, however many keys there are. The checkpoint keeps the progress; a batch replayed after a
+restart carries the same partial states under the same number, and merging them twice changes
+nothing. No watermark is set: rows count however late they arrive, NULL timestamps included.
 """
 
 from __future__ import annotations
@@ -35,20 +31,18 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trig
     return reader.parquet(source_dir)
 
 
-def current_state(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame:
-    """The latest state of each key that a stream keeps under ``store``."""
-    states = read_batches(spark, store, "state")
-    values = [c for c in states.columns if c not in (*keys, "batch")]
-    return (states.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_state"))
-            .select(*keys, "_state.*"))
+def current_state(spark: SparkSession, store: str, keys: Sequence[str], merges: Sequence[Column]) -> DataFrame:
+    """The state of each key that a stream keeps under ``store``; ``merges`` combine its partial states."""
+    return read_batches(spark, store, "state").groupBy(*keys).agg(*merges)
 
 
 def keyed_state_stream(updates: DataFrame, keys: Sequence[str], aggs: Sequence[Column], store: str,
                        checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
-    """Start a query keeping ``aggs`` per ``keys`` in the table ``state`` under ``store``."""
-    changes = updates.groupBy(*keys).agg(*aggs)
-    writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda batch, number: append_batch(batch, store, "state", number)))
+    """Start a query adding ``aggs`` per ``keys`` of each micro-batch to the table ``state`` under ``store``."""
+    def add(batch: DataFrame, number: int) -> None:
+        append_batch(batch.groupBy(*keys).agg(*aggs), store, "state", number)
+
+    writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -72,7 +66,8 @@ def start_exposure_state(spark: SparkSession, source_dir: str, store: str, check
 
 def _first(spark: SparkSession, store: str) -> DataFrame:
     """The first exposures of the users whose stored state is clean."""
-    return A.first_exposure(current_state(spark, store, ["user_id"]).withColumn("valid_rows", F.lit(1)))
+    merges = [F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"), F.min("first").alias("first")]
+    return A.first_exposure(current_state(spark, store, ["user_id"], merges).withColumn("valid_rows", F.lit(1)))
 
 
 def experiment_results_from_state(spark: SparkSession, store: str, countries: DataFrame) -> DataFrame:
@@ -103,7 +98,7 @@ def start_journey_state(spark: SparkSession, step_dirs: dict[str, str], store: s
 
 
 def funnel_counts_from_state(spark: SparkSession, store: str) -> DataFrame:
-    state = current_state(spark, store, ["user_id"])
+    state = current_state(spark, store, ["user_id"], [F.max(f).alias(f) for f in STEP_FLAGS])
     return FN.funnel_step_counts(state.where(F.col(STEP_FLAGS[0])))
 
 
@@ -123,6 +118,8 @@ def start_daily_exposures(spark: SparkSession, source_dir: str, store: str, chec
 
 def daily_exposures_from_state(spark: SparkSession, store: str) -> DataFrame:
     """Exposures (repeats counted) and distinct non-NULL users per (day, group)."""
-    state = current_state(spark, store, DAILY_KEYS)
+    # Counts add up over batches, but a replayed batch counts once.
+    per_batch = current_state(spark, store, [*DAILY_KEYS, "batch"], [F.max("rows").alias("rows")])
+    state = per_batch.groupBy(*DAILY_KEYS).agg(F.sum("rows").alias("rows"))
     return state.groupBy("day", "group").agg(F.sum("rows").cast("bigint").alias("exposures"),
                                              F.count("user_id").cast("bigint").alias("users"))

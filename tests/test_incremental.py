@@ -82,3 +82,19 @@ def test_streams_survive_restart(spark):
     daily = {(r.day, r.group): (r.exposures, r.users) for r in streams.daily_exposures_from_state(spark, f"{run}/dchanges").collect()}
     assert sum(e for e, _ in daily.values()) == len(EXPOSURES)
     assert daily[(ts("2017-01-08 00:00:00").date(), "treatment")] == (1, 1)
+
+
+def test_streams_hold_no_state_and_count_a_repeated_batch_once(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    root = write_root(spark, {"ab_exposures": EXPOSURES})
+    read_table(spark, root, "ab_exposures").write.parquet(f"{run}/src/a")
+    query = streams.start_daily_exposures(spark, f"{run}/src/*", f"{run}/store", f"{run}/ckpt", available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    before = rows(streams.daily_exposures_from_state(spark, f"{run}/store"))
+    assert before == rows(jobs.daily_exposures(spark, root))
+    # What a batch leaves that was stopped after its write and runs again.
+    again = spark.createDataFrame(read_batches(spark, f"{run}/store", "state").where("batch = 0").drop("batch").collect(),
+                                  read_batches(spark, f"{run}/store", "state").drop("batch").schema)
+    append_batch(again, f"{run}/store", "state", 0)
+    assert rows(streams.daily_exposures_from_state(spark, f"{run}/store")) == before
