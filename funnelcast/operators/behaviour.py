@@ -29,40 +29,38 @@ def crawler_users(exposures: DataFrame, hours: int = CRAWLER_HOURS, gap_minutes:
     Returns ``user_id, exposures, traffic_pct, sessions, largest_session, longest_minutes,
     contaminated``. A session ends where nothing follows for more than ``gap_minutes``. Rows whose
     times share a slot of that length are in one session, so a user's rows are first reduced to
-    one per slot.
+    one per slot. Few users are active that long, and only their slots are brought into order.
     """
     ts, valid = F.col("event_timestamp"), is_valid()
+    logged = exposures.where(F.col("user_id").isNotNull())
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour(ts))
+    suspects = (logged.groupBy("user_id", F.to_date(ts).alias("day")).agg(F.bit_or(hour_bit).alias("hours"))
+                .where(F.bit_count("hours") >= hours).select("user_id").distinct())
+
     seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
     arm = F.when(valid, arm_index())
-    # Slots of different hours stay apart, so that hours can be counted afterwards.
-    slots = exposures.where(F.col("user_id").isNotNull()).groupBy(
-        "user_id", F.date_trunc("hour", ts).alias("hour"), F.floor(seconds / (60 * gap_minutes)).alias("slot")).agg(
+    slots = logged.groupBy("user_id", F.floor(seconds / (60 * gap_minutes)).alias("slot")).agg(
         F.count(F.lit(1)).alias("rows"), F.min(ts).alias("first"), F.max(ts).alias("last"),
         F.min(arm).alias("arm_lo"), F.max(arm).alias("arm_hi"))
+    # A hash join, since a merge join would sort everybody's slots.
+    slots = slots.join(suspects.hint("shuffle_hash"), "user_id", "left_semi")
 
+    # All steps from here on find a user's rows together already.
     in_time = Window.partitionBy("user_id").orderBy("first")
     before = F.lag("last").over(in_time)
     apart = before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("first")) > gap_minutes * 60_000_000)
-    new_hour = F.lag("hour").over(in_time).isNull() | (F.lag("hour").over(in_time) != F.col("hour"))
     timed = F.col("first").isNotNull()
-    steps = slots.select("*", (timed & apart).cast("int").alias("starts"), (timed & new_hour).cast("int").alias("new_hour"))
-    numbered = steps.withColumn("session", F.when(timed, F.sum("starts").over(in_time)))
-
-    # All steps from here on find a user's rows together already.
-    days = numbered.groupBy("user_id", "session", F.to_date("hour").alias("day")).agg(
-        F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"), F.sum("new_hour").alias("hours"),
-        F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"))
-    days = days.withColumn("hours", F.sum("hours").over(Window.partitionBy("user_id", "day")))
-    sessions = days.groupBy("user_id", "session").agg(
+    steps = slots.withColumn("starts", (timed & apart).cast("int"))
+    sessions = steps.withColumn("session", F.when(timed, F.sum("starts").over(in_time))).groupBy("user_id", "session").agg(
         F.sum("rows").alias("rows"), F.timestamp_diff("MICROSECOND", F.min("first"), F.max("last")).alias("length"),
-        F.max("hours").alias("hours"), F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"))
+        F.min("arm_lo").alias("arm_lo"), F.max("arm_hi").alias("arm_hi"))
     users = sessions.groupBy("user_id").agg(
         F.sum("rows").cast("bigint").alias("exposures"), F.count("session").alias("sessions"),
         F.max(F.when(F.col("session").isNotNull(), F.col("rows"))).cast("bigint").alias("largest_session"),
-        (F.max("length") / 60_000_000).alias("longest_minutes"), F.max("hours").alias("hours"),
+        (F.max("length") / 60_000_000).alias("longest_minutes"),
         F.coalesce(F.min("arm_lo") != F.max("arm_hi"), F.lit(False)).alias("contaminated"))
     everything = exposures.agg(F.count(F.lit(1))).scalar()
-    return users.where(F.col("hours") >= hours).select(
+    return users.select(
         "user_id", "exposures", percent("exposures", everything).alias("traffic_pct"), "sessions", "largest_session",
         "longest_minutes", "contaminated")
 

@@ -27,6 +27,13 @@ def test_crawlers_and_their_sessions(spark):
     assert B.crawler_users(df.where("false")).count() == 0
 
 
+def test_only_suspects_are_brought_into_order(spark):
+    df = jobs.staged_exposures(spark, write_root(spark, {"ab_exposures": log_rows(1, ["2026-03-02 01:10:00"])}))
+    plan = B.crawler_users(df)._jdf.queryExecution().executedPlan().toString()
+    # The join that keeps suspects is read by the window, so it stands below it.
+    assert "SortMergeJoin" not in plan and 0 < plan.index("Window") < plan.index("ShuffledHashJoin")
+
+
 def test_conversion_delay(spark):
     rows = log_rows(1, ["2026-03-02 10:00:00"], converted=1) + log_rows(2, ["2026-03-02 10:00:00"])
     rows += log_rows(2, ["2026-03-04 09:59:59"], converted=1)                        # after one whole day
