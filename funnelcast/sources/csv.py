@@ -62,6 +62,9 @@ def read_exposures_csv(spark: SparkSession, raw_root: str, folder: str = "ab_exp
     return read_csv_table(spark, raw_root, "ab_exposures", folder, timestamp_format)
 
 
-def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
-    """Write ``df`` as headed CSV files that ``read_csv_table`` reads back unchanged."""
-    df.write.mode("overwrite").options(**csv_options(timestamp_format)).csv(path)
+def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT, compression: str = "none") -> None:
+    """Write ``df`` as headed CSV files that ``read_csv_table`` reads back unchanged.
+
+    ``compression`` is one of Spark's codecs, such as ``gzip``; reading tells it from the file names.
+    """
+    df.write.mode("overwrite").options(**csv_options(timestamp_format)).csv(path, compression=compression)

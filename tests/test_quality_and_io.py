@@ -92,6 +92,9 @@ def test_csv_round_trip_and_failures(spark):
     write_csv(src, f"{raw}/ab_exposures")
     back = read_exposures_csv(spark, raw)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, src.collect()))
+    write_csv(src, f"{raw}/packed", compression="gzip")
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{raw}/packed") if name.startswith("part-"))
+    assert sorted(map(repr, read_exposures_csv(spark, raw, "packed").collect())) == sorted(map(repr, src.collect()))
 
     bad_header = tempfile.mkdtemp(prefix="csv-")
     os.makedirs(f"{bad_header}/ab_exposures")
