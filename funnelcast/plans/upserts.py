@@ -55,7 +55,9 @@ def current_journey(spark: SparkSession, store: str, profiles: DataFrame) -> Dat
 
     ``profiles`` is the one-row-per-user lookup from ``store_profile_lookup``.
     """
-    state = read_batches(spark, store, "state").groupBy("user_id").agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS])
+    # Flags take so little room in files that one scan task reads millions of users. They are dealt out
+    # before they are grouped; a user has one row per batch, so none is too large for a task.
+    state = read_batches(spark, store, "state").repartition("user_id").groupBy("user_id").agg(*[F.bool_or(f).alias(f) for f in STEP_FLAGS])
     return FN.attach_profile(state.where(F.col(STEP_FLAGS[0])), profiles)
 
 

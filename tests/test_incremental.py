@@ -26,6 +26,9 @@ def test_journey_merge_in_any_order_and_twice(spark):
     store = tempfile.mkdtemp(prefix="journey-")
     out = upserts.apply_journey_batches(spark, store, batches, users)
     assert rows(out) == rows(jobs.user_journey(spark, root))
+    # Users are dealt out before they are grouped, not gathered in the tasks that read the files.
+    plan = upserts.current_journey(spark, store, upserts.store_profile_lookup(spark, store, users))._jdf.queryExecution()
+    assert "REPARTITION_BY_COL" in plan.executedPlan().toString()
 
 
 def test_exposure_merge_removes_new_contamination_and_takes_earlier_rows(spark):
